@@ -70,21 +70,34 @@ def duck_for(root: str):
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        return round(v, digits)
+def _norm(v):
     if hasattr(v, "as_tuple"):  # Decimal
-        return round(float(v), digits)
+        return float(v)
     return v
 
 
+def _sort_key(row, digits):
+    out = []
+    for x in row:
+        if isinstance(x, float) and not (math.isnan(x) or math.isinf(x)):
+            x = round(x, digits)
+        out.append((x is None, str(type(x)), str(x)))
+    return tuple(out)
+
+
 def normalise(rows, digits=6):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: _sort_key(r, digits))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, con, sql, digits=6):
@@ -92,4 +105,4 @@ def assert_same_rows(spark_df, con, sql, digits=6):
     want = normalise(con.execute(sql).fetchall(), digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
