@@ -9,19 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing spaces and tabs, the blanks seen around landed ids.
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
 # An optionally signed decimal number such as 12, -3, 2.10 or .5.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # An optionally signed whole number, optionally written with a trailing '.0'.
 _WHOLE_TEXT = r"^([+-]?[0-9]+)(\.0)?$"
-_DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def trim_blanks(text: Column) -> Column:
-    """Strip leading and trailing spaces and tabs (``trim`` alone keeps tabs)."""
-    return F.regexp_replace(text, _EDGE_BLANKS, "")
+    """Strip leading and trailing spaces and tabs (plain ``trim`` keeps tabs)."""
+    return F.btrim(text, F.lit(" \t"))
 
 
 def parse_decimal_text(text: Column, decimal_type: str | None = None) -> Column:
@@ -37,8 +35,8 @@ def parse_decimal_text(text: Column, decimal_type: str | None = None) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """bigint from text that is a whole number, optionally written with '.0', else NULL."""
     trimmed = trim_blanks(text)
-    digits = F.regexp_extract(trimmed, _WHOLE_TEXT, 1)
-    return F.when(trimmed.rlike(_WHOLE_TEXT), digits.try_cast("bigint"))
+    # The pattern admits only a '.0' fraction, so the decimal holds a whole number.
+    return F.when(trimmed.rlike(_WHOLE_TEXT), trimmed.try_cast("decimal(21,1)").try_cast("bigint"))
 
 
 def parse_exact_date(text: Column) -> Column:
@@ -52,10 +50,12 @@ def parse_exact_timestamp_ntz(text: Column) -> Column:
     Impossible calendar times (such as 30 February) give NULL.
     """
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIMESTAMP_TEXT, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
     return F.when(
         text.rlike(_TIMESTAMP_TEXT),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)")),
+        F.try_make_timestamp_ntz(
+            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(8,6)")
+        ),
     )

@@ -130,7 +130,7 @@ def clean_lines(typed: DataFrame) -> DataFrame:
         {
             "revenue": F.col("quantity") * F.col("unit_price"),
             "revenue_exact": F.col("quantity_exact") * F.col("unit_price_exact"),
-            "month": F.date_format("invoice_ts", "yyyy-MM"),
+            "month": F.format_string("%04d-%02d", F.year("invoice_ts"), F.month("invoice_ts")),
         }
     )
 
@@ -305,9 +305,10 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     the rank is exact at any partitioning (see :func:`ordinal_rank`).
     """
     measures = customer_measures(clean)
-    n = measures.agg(F.count(F.lit(1))).scalar()
     cid = F.col("customer_id").asc()
     ranked = ordinal_rank(measures, [F.col("recency_days").asc(), cid], "r_rank")
+    # The customer count is read from the checkpointed ranks, not recomputed from the lines.
+    n = ranked.agg(F.max("r_rank")).scalar()
     ranked = ordinal_rank(ranked, [F.col("frequency").asc(), cid], "f_rank")
     ranked = ordinal_rank(ranked, [F.col("monetary_exact").asc(), cid], "m_rank")
     quartiles = ranked.withColumns(

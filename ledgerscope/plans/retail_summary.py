@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import retail as rt
 from ..sources import sinks
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread_thin_scan
 from ..workspace import run_folder
 
 DEFAULT_SOURCE_NAME = "Online retail invoice lines"
@@ -20,7 +20,8 @@ DEFAULT_RUN_TS = "1970-01-01T00:00:00+00:00"
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
-    return rt.require_columns(read_table(spark, root, "invoice_lines"), rt.REQUIRED_COLUMNS, "invoice_lines")
+    raw = rt.require_columns(read_table(spark, root, "invoice_lines"), rt.REQUIRED_COLUMNS, "invoice_lines")
+    return spread_thin_scan(raw)
 
 
 def typed(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread_thin_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the cluster has cores.
+
+    A large table in many files is already read in parallel and is returned
+    untouched; a table landed as one unsplittable file would otherwise be
+    parsed by a single task. Only the planned split count is inspected, so no
+    job runs here.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class MissingColumnsError(ValueError):
     """Raised before any job runs when a required input column is absent."""
 
