@@ -54,13 +54,16 @@ INVALID_REASONS = (
 )
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
+def typed_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Typed invoice lines with exact money columns and the validity flag.
 
     Public columns are those of :func:`coerce_transactions`; ``quantity_exact``
-    and ``unit_price_exact`` keep the landed numbers as exact decimals.
+    and ``unit_price_exact`` keep the landed numbers as exact decimals. With
+    ``keep_raw`` the landed text fields ride along as ``raw_<name>`` (for
+    quarantining invalid lines as they arrived).
     """
     require_columns(raw, REQUIRED_COLUMNS, "invoice lines")
+    passthrough = [F.col(c).alias(f"raw_{c}") for c in raw.columns] if keep_raw else []
     invoice_no = F.coalesce(trim_blanks(F.col("InvoiceNo")), F.lit("nan"))
     stock = F.col("StockCode") if "StockCode" in raw.columns else F.lit(None).cast("string")
     typed = raw.select(
@@ -72,6 +75,7 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         parse_whole_number(F.col("CustomerID")).alias("customer_id"),
         F.col("Country").alias("country"),
         *([F.col("ingested_at")] if "ingested_at" in raw.columns else []),
+        *passthrough,
     )
     return typed.withColumns(
         {

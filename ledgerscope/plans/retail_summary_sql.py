@@ -19,7 +19,7 @@ WITH t AS (
               THEN try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') END AS invoice_ts,
          CASE WHEN regexp_full_match(p_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(p_txt AS DECIMAL(18,8)) END AS p_exact,
          CASE WHEN regexp_full_match(c_txt, '[+-]?[0-9]+(\.0)?') THEN TRY_CAST(regexp_extract(c_txt, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS customer_id,
-         Country AS country
+         Country AS country, ingested_at
   FROM t
 )
 SELECT *, CAST(q_exact AS DOUBLE) AS quantity, CAST(p_exact AS DOUBLE) AS unit_price,

@@ -5,37 +5,11 @@ The company names, ids and amounts below are made up for the tests.
 
 import datetime as dt
 
-from pyspark.sql import types as T
-
 from ledgerscope.operators import filings as fl
 
-OBS = T.StructType(
-    [T.StructField(n, T.StringType()) for n in ("form", "fp", "fy")]
-    + [T.StructField("val", T.DoubleType())]
-    + [T.StructField(n, T.StringType()) for n in ("filed", "end", "accn")]
-)
-ENTRY = T.StructType(
-    [T.StructField(n, T.StringType()) for n in ("taxonomy", "tag", "unit")]
-    + [T.StructField("observations", T.ArrayType(OBS))]
-)
-DOCS = T.StructType(
-    [
-        T.StructField("cik", T.StringType()),
-        T.StructField("entity_name", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("facts", T.ArrayType(ENTRY)),
-    ]
-)
-FILERS = "cik string, ticker string, company_name string, industry string, fiscal_year_end_month int"
-
-
-def o(val, fy="2022", form="10-K", fp="FY", filed="2023-02-01", end="2022-12-31"):
-    return (form, fp, fy, val, filed, end, "a")
-
-
-def full_entries(fy="2022", value=100.0):
-    tags = [t[0] for _, t in fl.METRIC_TAGS]
-    return [("us-gaap", t, "USD", [o(value, fy=fy)]) for t in tags]
+from tests_support import DOCS_SCHEMA as DOCS
+from tests_support import FILERS_DDL as FILERS
+from tests_support import full_entries, o
 
 
 T0 = dt.datetime(2024, 1, 1)
