@@ -68,9 +68,9 @@ def test_monthly_stream_counts_late_lines_in_their_month(spark):
 def test_daily_stream_closes_days_once_and_diverts_late_lines(spark):
     land, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
     arrivals(spark, land, 1, lines(1, 2, ts="2024-03-01 10:00:00", ingested=dt.datetime(2024, 3, 2)))
-    run = lambda: ist.daily_revenue_stream(
-        landed_stream(spark, land), f"{out}/d", f"{out}/closed", f"{out}/late", f"{out}/cp"
-    )
+    def run():
+        ist.daily_revenue_stream(landed_stream(spark, land), f"{out}/d", f"{out}/closed", f"{out}/late", f"{out}/cp")
+
     run()
     arrivals(spark, land, 2, lines(3, 1, ts="2024-03-01 23:00:00", ingested=dt.datetime(2024, 3, 9, 0, 0, 0)))  # on time
     arrivals(spark, land, 3, lines(4, 1, ts="2024-03-12 10:00:00", ingested=dt.datetime(2024, 3, 12, 11)))
@@ -109,7 +109,9 @@ def test_panel_upsert_deletes_years_a_newer_document_drops(spark):
     filers = spark.createDataFrame([("0000000001", "AAAAA", "Listed", "Tech", 12)], FILERS_DDL)
     old = full_entries("2022") + full_entries("2023")
     spark.createDataFrame([("0000000001", "A", dt.datetime(2024, 1, 1), old)], DOCS_SCHEMA).write.parquet(f"{land}/part1")
-    stream = lambda: spark.readStream.schema(DOCS_SCHEMA).parquet(f"{land}/part*")
+    def stream():
+        return spark.readStream.schema(DOCS_SCHEMA).parquet(f"{land}/part*")
+
     ups.panel_upsert_stream(stream(), filers, f"{out}/docs", f"{out}/panel", f"{out}/cp", years=(2022, 2023))
     assert ups.current_panel(spark, f"{out}/panel").count() == 2
     spark.createDataFrame([("0000000001", "A", dt.datetime(2024, 6, 1), full_entries("2023"))], DOCS_SCHEMA).write.parquet(f"{land}/part2")
