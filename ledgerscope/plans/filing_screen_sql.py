@@ -217,3 +217,29 @@ pairs AS (
 SELECT CAST(fiscal_year AS INTEGER) AS fiscal_year, from_level, to_level, count(*) AS companies
 FROM pairs GROUP BY ALL
 """
+
+FINANCIAL_RATIOS_ONLY_SQL = f"""
+SELECT ticker, fiscal_year, debt_ratio, current_ratio, cashflow_to_liabilities, revenue_growth, roe, net_profit_margin
+FROM ({FINANCIAL_RATIOS_SQL})
+"""
+
+SCREEN_COVERAGE_SQL = f"""
+WITH p AS ({FACTS_TO_PANEL_SQL}), s AS ({SCORED_SQL})
+SELECT (SELECT count(*) FROM p) AS panel_rows, (SELECT count(*) FROM s) AS scored_rows,
+       CAST((SELECT max(fiscal_year) FROM s) AS INTEGER) AS latest_year,
+       (SELECT count(*) FROM s WHERE attention_level = 'High watch') AS high_watch_rows
+"""
+
+INGEST_AUDIT_SQL = f"""
+WITH p AS ({FACTS_TO_PANEL_SQL}), r AS ({INGEST_REJECTS_SQL}), m AS ({MISSING_COMPANIES_SQL})
+SELECT (SELECT count(*) FROM filers) AS requested_companies,
+       (SELECT count(*) FROM filers) - (SELECT count(*) FROM m) AS readable_companies,
+       (SELECT count(*) FROM p) AS complete_rows, (SELECT count(*) FROM r) AS rejected_rows,
+       4 AS requested_years
+"""
+
+SCORED_TABLES_PUBLISH_SQL = f"""
+SELECT 'panel_with_ratios' AS table_name, count(*) AS rows FROM ({FINANCIAL_RATIOS_SQL})
+UNION ALL SELECT 'scored', count(*) FROM ({SCORED_SQL})
+UNION ALL SELECT 'watch_list', count(*) FROM ({WATCH_LIST_SQL})
+"""

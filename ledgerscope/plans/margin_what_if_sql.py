@@ -96,3 +96,10 @@ SELECT r.profile_id, r.pct / 100e0 AS best_price_change, r.contribution_profit A
        b.contribution_profit AS baseline_profit
 FROM ranked r JOIN b USING (profile_id) WHERE rn = 1
 """
+
+SCENARIO_EXPORT_SQL = f"""
+SELECT w.profile_id, w.scenario_id, p.market, g.fx_change, g.logistics_change, g.price_change, g.cogs_change,
+       w.orders, w.revenue_cny, w.contribution_profit, w.contribution_margin, w.pressure_level
+FROM ({MARGIN_WHAT_IF_SQL}) w JOIN ({SCENARIO_GRID_SQL}) g USING (profile_id, scenario_id)
+JOIN market_profiles p USING (profile_id)
+"""

@@ -189,3 +189,10 @@ FROM ({CLEAN_LINES_SQL}) GROUP BY stock_code
 HAVING count(*) >= 30 AND count(DISTINCT unit_price) >= 2
 """
 
+
+# Every stock code holding at least 1% of clean lines, with its exact line count.
+APPROX_TOP_PRODUCTS_SQL = f"""
+WITH c AS ({CLEAN_LINES_SQL})
+SELECT stock_code, count(*) AS est_lines FROM c GROUP BY stock_code
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM c)
+"""

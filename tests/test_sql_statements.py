@@ -25,6 +25,13 @@ CASES = [
     (fs.industry_summary, fs_sql.INDUSTRY_SUMMARY_SQL),
     (fs.watch_kpis, fs_sql.WATCH_KPIS_SQL),
     (fs.watch_level_transitions, fs_sql.WATCH_LEVEL_TRANSITIONS_SQL),
+    (fs.financial_ratios, fs_sql.FINANCIAL_RATIOS_ONLY_SQL),
+    (fs.screen_coverage, fs_sql.SCREEN_COVERAGE_SQL),
+    (fs.ingest_audit, fs_sql.INGEST_AUDIT_SQL),
+    (fs.scored_tables_publish, fs_sql.SCORED_TABLES_PUBLISH_SQL),
+    (fs.filing_watch_screen, fs_sql.SCORED_SQL),
+    (rs.approx_top_products, rs_sql.APPROX_TOP_PRODUCTS_SQL),
+    (mw.scenario_export, mw_sql.SCENARIO_EXPORT_SQL),
     (rs.coerce_transactions, rs_sql.COERCE_TRANSACTIONS_SQL),
     (rs.retail_overview, rs_sql.RETAIL_OVERVIEW_SQL),
     (rs.monthly_kpis, rs_sql.MONTHLY_KPIS_SQL),
