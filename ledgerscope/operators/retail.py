@@ -128,9 +128,20 @@ def coerce_transactions(raw: DataFrame) -> DataFrame:
     return typed_lines(raw).select(*COERCED_COLUMNS)
 
 
+def parse_once(df: DataFrame) -> DataFrame:
+    """Materialise computed columns before filtering on them.
+
+    Catalyst pushes a filter below the projection that computes its inputs by
+    substituting the expressions, so every text parser would run once in the
+    filter and again in the projection. Passing the row through a one-element
+    generator keeps the parsed values as plain columns for the filter.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def clean_lines(typed: DataFrame) -> DataFrame:
     """Valid sale lines with line revenue (double and exact) and the calendar month."""
-    return typed.where(F.col("is_valid")).withColumns(
+    return parse_once(typed).where(F.col("is_valid")).withColumns(
         {
             "revenue": F.col("quantity") * F.col("unit_price"),
             "revenue_exact": F.col("quantity_exact") * F.col("unit_price_exact"),
