@@ -50,10 +50,10 @@ def document_status(documents: DataFrame) -> DataFrame:
     Copies of a document share ``(cik, fetched_at)``, so any of them may win the
     tie. A partial aggregate, so a company with many re-fetches stays cheap.
     """
-    latest = F.max_by(
-        F.struct(F.col("entity_name"), F.col("facts").isNotNull().alias("readable")),
-        F.col("fetched_at"),
-    )
+    # ``facts.taxonomy`` is NULL exactly when the list is NULL, and it lets the
+    # scan read one small leaf of the nested facts instead of all of them.
+    readable = F.col("facts.taxonomy").isNotNull()
+    latest = F.max_by(F.struct(F.col("entity_name"), readable.alias("readable")), F.col("fetched_at"))
     return (
         documents.select("cik", "fetched_at", "entity_name", "facts")
         .groupBy("cik")

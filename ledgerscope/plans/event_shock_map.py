@@ -80,7 +80,7 @@ def event_window_export(spark: SparkSession, root: str, out_dir: str | None = No
 
     catalog, events, _, _, _, windows = _core(spark, root)
     path = out_dir or run_folder(spark, "event-windows")
-    sinks.write_csv(ev.window_export_rows(events, catalog, windows), path, partition_by="event_id", mode="overwrite")
+    sinks.write_csv(ev.window_export_rows(events, catalog, windows), path, partition_by="event_id")
     schema = T.StructType(
         [
             T.StructField("event_label", T.StringType()),
@@ -119,17 +119,17 @@ def event_shock_map(
     """
     base = out_dir or run_folder(spark, "event-shock-map")
     catalog, raw, events = _tables(spark, root)
-    sinks.write_csv(raw.select("series_id", "obs_date", "value"), f"{base}/series_text", mode="overwrite")
+    sinks.write_csv(raw.select("series_id", "obs_date", "value"), f"{base}/series_text")
     obs = ev.series_scan(read_series_text(spark, f"{base}/series_text"))
     pairs = ev.event_series_pairs(events, catalog)
     anchors = ev.event_anchor(pairs, obs)
     windows = ev.event_window(anchors, obs, before, after)
     docs = ev.event_documents(events, catalog, ev.event_change(pairs, anchors, windows), windows)
-    sinks.write_parquet(docs, f"{base}/documents_table", mode="overwrite")
+    sinks.write_parquet(docs, f"{base}/documents_table")
     published = spark.read.parquet(f"{base}/documents_table")
     checks = ev.event_output_checks(events, catalog, published, anchors, windows)
     failed = checks.where(~F.col("passed")).select("check_name").collect()
     if failed:
         raise EventChecksFailed("event checks failed: " + ", ".join(r.check_name for r in failed))
-    sinks.write_json(published, f"{base}/documents", mode="overwrite")
+    sinks.write_json(published, f"{base}/documents")
     return published

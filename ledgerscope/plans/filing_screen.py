@@ -85,7 +85,7 @@ def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
 def panel_csv_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None, **params) -> DataFrame:
     """Write the panel as CSV partitioned by fiscal year, then read it back typed."""
     path = out_dir or run_folder(spark, "panel-csv")
-    write_panel_csv(panel(spark, root, **params), path, mode="overwrite")
+    write_panel_csv(panel(spark, root, **params), path)
     return read_panel_csv(spark, path)
 
 
@@ -104,13 +104,13 @@ def filing_panel_ingest(
     base = out_dir or run_folder(spark, "filing-ingest")
     filers, documents = _inputs(spark, root)
     pnl = fl.facts_to_panel(filers, documents, years, url_template, run_ts)
-    write_panel_csv(pnl, f"{base}/panel", mode="overwrite")
+    write_panel_csv(pnl, f"{base}/panel")
     written = read_panel_csv(spark, f"{base}/panel")
     rejects = fl.ingest_rejects(filers, documents, written, years)
     audit = fl.ingest_audit(filers, documents, written, rejects, years)
     # The audit row carries the empty-panel guard, so write it before the rejects.
-    sinks.write_json(audit, f"{base}/audit", mode="overwrite")
-    sinks.write_csv(rejects, f"{base}/rejects", mode="overwrite")
+    sinks.write_json(audit, f"{base}/audit")
+    sinks.write_csv(rejects, f"{base}/rejects")
     return written
 
 
@@ -171,9 +171,9 @@ def analyse_panel(spark: SparkSession, panel_path: str, out_dir: str, table_pref
     with_ratios = sc.financial_ratios(pnl)
     scored_df = sc.watch_score(with_ratios).select(*SCORED_COLUMNS)
     wl = sc.watch_list(scored_df)
-    sinks.write_csv(scored_df, f"{out_dir}/scored", mode="overwrite")
-    sinks.write_csv(wl, f"{out_dir}/watch_list", partition_by="fiscal_year", mode="overwrite")
-    sinks.write_csv(sc.industry_summary(scored_df), f"{out_dir}/industry_summary", mode="overwrite")
+    sinks.write_csv(scored_df, f"{out_dir}/scored")
+    sinks.write_csv(wl, f"{out_dir}/watch_list", partition_by="fiscal_year")
+    sinks.write_csv(sc.industry_summary(scored_df), f"{out_dir}/industry_summary")
     publish_screen_tables(with_ratios, scored_df, wl, table_prefix)
     return read_scored_csv(spark, f"{out_dir}/scored")
 
@@ -214,7 +214,7 @@ def publish_screen_tables(with_ratios: DataFrame, scored_df: DataFrame, wl: Data
 
 def filing_watch_analysis(spark: SparkSession, root: str, out_dir: str | None = None, **params) -> DataFrame:
     base = out_dir or run_folder(spark, "filing-analysis")
-    write_panel_csv(panel(spark, root, **params), f"{base}/panel", mode="overwrite")
+    write_panel_csv(panel(spark, root, **params), f"{base}/panel")
     return analyse_panel(spark, f"{base}/panel", base)
 
 

@@ -57,7 +57,7 @@ def scenario_export(spark: SparkSession, root: str, out_dir: str | None = None)
     """Write the fully quoted export and read it back with its declared schema."""
     grid = _grid(spark, root)
     path = out_dir or run_folder(spark, "scenario-export")
-    sinks.write_csv(sx.export_rows(sx.margin_what_if(grid), grid), path, quote_all=True, mode="overwrite")
+    sinks.write_csv(sx.export_rows(sx.margin_what_if(grid), grid), path, quote_all=True)
     return sinks.read_csv(spark, path, EXPORT_SCHEMA)
 
 
@@ -66,10 +66,10 @@ def margin_what_if(spark: SparkSession, root: str, out_dir: str | None = None) -
     base = out_dir or run_folder(spark, "margin-what-if")
     grid = _grid(spark, root)
     what_if = sx.margin_what_if(grid)
-    sinks.write_parquet(what_if, f"{base}/results", mode="overwrite")
+    sinks.write_parquet(what_if, f"{base}/results")
     results = spark.read.parquet(f"{base}/results")
-    sinks.write_csv(sx.export_rows(results, grid), f"{base}/export", quote_all=True, mode="overwrite")
-    sinks.write_parquet(sx.factor_impacts(grid), f"{base}/factor_impacts", mode="overwrite")
+    sinks.write_csv(sx.export_rows(results, grid), f"{base}/export", quote_all=True)
+    sinks.write_parquet(sx.factor_impacts(grid), f"{base}/factor_impacts")
     return results
 
 

@@ -234,17 +234,17 @@ def retail_operations_summary(
     """
     base = out_dir or run_folder(spark, "retail")
     t = typed(spark, root)  # raises on missing columns before any Spark job
-    sinks.write_parquet(rt.clean_lines(t), f"{base}/clean_lines", mode="overwrite")
+    sinks.write_parquet(rt.clean_lines(t), f"{base}/clean_lines")
     c = spark.read.parquet(f"{base}/clean_lines")
     overview = rt.retail_overview(t)
     monthly = rt.monthly_kpis(c)
     countries = rt.top_countries(c, k)
     rfm_path = f"{base}/customer_rfm"
-    sinks.write_parquet(rt.customer_rfm(c), rfm_path, mode="overwrite")
+    sinks.write_parquet(rt.customer_rfm(c), rfm_path)
     segments = rt.segment_summary(spark.read.parquet(rfm_path))
-    sinks.write_csv(monthly, f"{base}/monthly", mode="overwrite")
-    sinks.write_csv(countries, f"{base}/countries", mode="overwrite")
-    sinks.write_csv(segments, f"{base}/segments", mode="overwrite")
+    sinks.write_csv(monthly, f"{base}/monthly")
+    sinks.write_csv(countries, f"{base}/countries")
+    sinks.write_csv(segments, f"{base}/segments")
     doc = _document(overview, monthly, countries, segments, source_name, run_ts)
-    sinks.write_json(doc, f"{base}/document", mode="overwrite")
+    sinks.write_json(doc, f"{base}/document")
     return spark.read.schema(doc.schema).json(f"{base}/document")

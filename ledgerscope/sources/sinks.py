@@ -1,7 +1,8 @@
 """Writers for published results and readers that load them back.
 
-Writers default to refusing an existing path; a job passes ``mode="overwrite"``
-only for folders it created itself in the same run.
+Writers refuse an existing path unless the caller asks for another mode. The
+jobs always write into folders that do not exist yet (a fresh run folder or
+a new sub-folder of the caller's), so they never remove earlier output.
 """
 
 from __future__ import annotations
