@@ -316,32 +316,44 @@ def rfm_segment() -> Column:
 def customer_rfm(clean: DataFrame) -> DataFrame:
     """RFM measures, their quartiles from table-wide ordinal ranks, and the segment.
 
-    Each measure is ranked ascending over all customers, ties by customer id;
-    the rank is exact at any partitioning (see :func:`ordinal_rank`).
+    Each measure is ranked ascending over all customers, ties by customer id.
+    The three rankings share one range sort: the measures are stacked as
+    (measure, key, customer) rows, ranked once (see :func:`ordinal_rank`), and
+    since each measure holds exactly n rows, measure m occupies global ranks
+    m*n+1 .. (m+1)*n.
     """
     measures = customer_measures(clean)
-    cid = F.col("customer_id").asc()
-    ranked = ordinal_rank(measures, [F.col("recency_days").asc(), cid], "r_rank")
-    # The customer count is read from the checkpointed ranks, not recomputed from the lines.
-    n = ranked.agg(F.max("r_rank")).scalar()
-    ranked = ordinal_rank(ranked, [F.col("frequency").asc(), cid], "f_rank")
-    ranked = ordinal_rank(ranked, [F.col("monetary_exact").asc(), cid], "m_rank")
-    quartiles = ranked.withColumns(
-        {
-            "recency_quartile": quartile_from_rank(F.col("r_rank"), n),
-            "frequency_quartile": quartile_from_rank(F.col("f_rank"), n),
-            "monetary_quartile": quartile_from_rank(F.col("m_rank"), n),
-        }
+    key_type = "decimal(38,14)"
+    carried = ["customer_id", "last_purchase", "recency_days", "frequency", "monetary_exact"]
+    stacked = measures.select(
+        *carried,
+        F.inline(
+            F.array(
+                F.struct(F.lit(0).alias("m"), F.col("recency_days").cast(key_type).alias("key")),
+                F.struct(F.lit(1).alias("m"), F.col("frequency").cast(key_type).alias("key")),
+                F.struct(F.lit(2).alias("m"), F.col("monetary_exact").cast(key_type).alias("key")),
+            )
+        ),
+    )
+    ranked = ordinal_rank(stacked, [F.col("m").asc(), F.col("key").asc(), F.col("customer_id").asc()], "g")
+    # Rows per measure, read from the checkpointed ranks rather than recomputed from the lines.
+    n = ranked.agg(F.count(F.lit(1)) / 3).scalar().cast("bigint")
+    local = F.col("g") - F.col("m") * n
+    quartile = quartile_from_rank(local, n)
+    names = ("recency_quartile", "frequency_quartile", "monetary_quartile")
+    joined = ranked.groupBy("customer_id").agg(
+        *[F.first(c).alias(c) for c in carried[1:]],
+        *[F.max(F.when(F.col("m") == i, quartile)).alias(name) for i, name in enumerate(names)],
     )
-    return quartiles.select(
+    return joined.select(
         "customer_id",
         "last_purchase",
         "recency_days",
         "frequency",
         F.col("monetary_exact").cast("double").alias("monetary"),
-        "recency_quartile",
-        "frequency_quartile",
-        "monetary_quartile",
+        F.col("recency_quartile").cast("int"),
+        F.col("frequency_quartile").cast("int"),
+        F.col("monetary_quartile").cast("int"),
         rfm_segment().alias("segment"),
         "monetary_exact",
     )
@@ -384,20 +396,28 @@ def _month_index(month: Column) -> Column:
 
 
 def cohort_retention(clean: DataFrame) -> DataFrame:
-    """First-purchase-month cohorts and the share of each still buying N months later."""
+    """First-purchase-month cohorts and the share of each still buying N months later.
+
+    A customer has at most one row per active month, so the per-customer
+    window that finds the cohort month is small; cohort sizes are the counts at
+    month 0, spread over one window row per (cohort, month offset).
+    """
     active = clean.select("customer_id", "month").distinct()
-    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
-    offsets = active.join(cohorts, "customer_id").select(
-        "cohort_month", (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).alias("months_since")
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    offsets = active.select(
+        cohort.alias("cohort_month"),
+        (_month_index(F.col("month")) - _month_index(cohort)).alias("months_since"),
     )
     counts = offsets.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
-    return counts.join(sizes, "cohort_month").select(
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return counts.select(
         "cohort_month",
         F.col("months_since").cast("int"),
         F.col("active_customers").cast("bigint"),
-        F.col("cohort_customers").cast("bigint"),
-        round_half_even(F.col("active_customers") / F.col("cohort_customers"), 6).alias("retention"),
+        size.cast("bigint").alias("cohort_customers"),
+        round_half_even(F.col("active_customers") / size, 6).alias("retention"),
     )
 
 
