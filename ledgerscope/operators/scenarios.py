@@ -4,8 +4,8 @@ The margin model is a handful of Column expressions, so evaluating any table
 of (profile, shocks) pairs is one projection. The baseline and the
 single-factor runs are the same expressions with shocks set to zero, so no
 self-join is needed. The full slider grid (12.4 million shock combinations
-per profile) is swept by an Arrow-batched numpy kernel over slices that Spark
-spreads across the cluster, one slice per profile and price step.
+per profile) is judged exactly by an Arrow-batched numpy kernel per profile
+that exploits the model's monotonicity in unit cost (see :func:`grid_sweep`).
 """
 
 from __future__ import annotations
@@ -262,17 +262,23 @@ def grid_sweep(
 ) -> DataFrame:
     """Pressure-level counts and profit range per profile over the full slider grid.
 
-    Each (profile, price step) slice is an independent task input, so the
-    sweep spreads over the cluster however few profiles there are; partial
-    results are summed per profile with a small aggregate.
+    Exact without visiting every combination: for a fixed price and exchange
+    rate shock, revenue is fixed and profit depends on the summed unit cost
+    only, through IEEE operations that are monotone in it. With the unit costs
+    of all (product cost, logistics) pairs sorted, every pressure rule holds
+    on a prefix or a suffix of that order, so a vectorised binary search per
+    rule finds the cut, evaluating the model in double precision at the probed
+    combinations exactly as the row model does. Profiles are independent task
+    inputs spread over the cluster.
     """
     fx_steps, lg_steps, cg_steps = fx_range.steps(), logistics_range.steps(), cogs_range.steps()
+    pr_steps = price_range.steps()
 
-    def sweep_slices(batches):
-        """numpy kernel: for each (profile, price step) row, judge every fx x cogs x logistics combination.
+    def sweep_profiles(batches):
+        """numpy kernel: one output row per profile row.
 
-        Defined inside :func:`grid_sweep` so executors receive it by value and need
-        no copy of this package on their path.
+        Defined inside :func:`grid_sweep` so executors receive it by value and
+        need no copy of this package on their path.
         """
         import numpy as np
         import pandas as pd
@@ -280,58 +286,83 @@ def grid_sweep(
         fx = fx_steps / 100.0
         lg = lg_steps / 100.0
         cg = cg_steps / 100.0
+        pr = pr_steps / 100.0
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                pr = row.pct / 100.0
                 bo, upl, bfx = row.baseline_orders, row.unit_price_local, row.baseline_fx_cny
                 uc, ul, fee, el = row.unit_cogs_cny, row.unit_logistics_cny, row.platform_fee_rate, row.price_elasticity
-                # Baseline profit, evaluated in the same order as the model.
+                # Baseline profit, in the model's order of operations.
                 b_orders = max(0.0, bo * (1.0 - el * 0.0))
                 b_rev = b_orders * (upl * (1.0 + 0.0)) * (bfx * (1.0 + 0.0))
-                b_profit = b_rev - (b_orders * (uc * (1.0 + 0.0) + ul * (1.0 + 0.0)) + b_rev * fee)
-                orders = max(0.0, bo * (1.0 - el * pr))
-                price = upl * (1.0 + pr)
-                revenue = orders * price * (bfx * (1.0 + fx))  # shape (fx,)
-                unit_cost = uc * (1.0 + cg)[:, None] + ul * (1.0 + lg)[None, :]  # (cg, lg)
-                vc = (orders * unit_cost)[None, :, :] + (revenue * fee)[:, None, None]
-                profit = revenue[:, None, None] - vc
-                rev3 = np.broadcast_to(revenue[:, None, None], profit.shape)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    margin = np.where(rev3 != 0, profit / np.where(rev3 != 0, rev3, 1.0), 0.0)
-                    d = (profit - b_profit) / b_profit if b_profit != 0 else np.zeros_like(profit)
-                high = (profit <= 0) | (margin < 0.10) | (d <= -0.30)
-                medium = ~high & ((margin < 0.18) | (d <= -0.15))
+                base = b_rev - (b_orders * (uc * (1.0 + 0.0) + ul * (1.0 + 0.0)) + b_rev * fee)
+                orders = np.maximum(0.0, bo * (1.0 - el * pr))  # (P,)
+                revenue = (orders * (upl * (1.0 + pr)))[:, None] * (bfx * (1.0 + fx))[None, :]  # (P, F)
+                rev_fee = revenue * fee
+                unit_cost = np.sort(((uc * (1.0 + cg))[:, None] + (ul * (1.0 + lg))[None, :]).ravel())
+                n = unit_cost.size
+
+                def profit_at(idx):
+                    return revenue[..., None] - (orders[:, None, None] * unit_cost[idx] + rev_fee[..., None])
+
+                def rules(p):
+                    r = np.broadcast_to(revenue[..., None], p.shape)
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        margin = np.where(r != 0, p / np.where(r != 0, r, 1.0), 0.0)
+                        d = (p - base) / base if base != 0 else np.zeros_like(p)
+                    # Rules 2 and 4 hold on a prefix of the sorted order when the
+                    # baseline is a loss; search for where they stop holding then.
+                    flip = base < 0
+                    return [
+                        p <= 0,
+                        margin < 0.10,
+                        (d <= -0.30) != flip,
+                        margin < 0.18,
+                        (d <= -0.15) != flip,
+                    ]
+
+                shape = revenue.shape + (5,)
+                lo = np.zeros(shape, dtype=np.int64)
+                hi = np.full(shape, n, dtype=np.int64)
+                while (lo < hi).any():
+                    mid = (lo + hi) // 2
+                    safe = np.minimum(mid, n - 1)
+                    hits = np.stack([rule[..., k] for k, rule in enumerate(rules(profit_at(safe)))], axis=-1)
+                    hits &= lo < hi
+                    hi = np.where(hits, mid, hi)
+                    lo = np.where(~hits & (lo < hi), mid + 1, lo)
+                cut = lo  # first sorted position where each rule (or its negation) holds
+                if base < 0:
+                    suffix_h, prefix_h = np.minimum(cut[..., 0], cut[..., 1]), cut[..., 2]
+                    suffix_m, prefix_m = np.minimum(suffix_h, cut[..., 3]), np.maximum(prefix_h, cut[..., 4])
+                else:
+                    suffix_h = np.minimum(np.minimum(cut[..., 0], cut[..., 1]), cut[..., 2])
+                    prefix_h = np.zeros_like(suffix_h)
+                    suffix_m = np.minimum(np.minimum(suffix_h, cut[..., 3]), cut[..., 4])
+                    prefix_m = prefix_h
+
+                def union_size(suffix_start, prefix_len):
+                    return (n - suffix_start) + prefix_len - np.maximum(0, prefix_len - suffix_start)
+
+                high = union_size(suffix_h, prefix_h)
+                high_or_medium = union_size(suffix_m, prefix_m)
+                total = int(revenue.size) * n
                 n_high = int(high.sum())
-                n_medium = int(medium.sum())
+                n_medium = int(high_or_medium.sum()) - n_high
                 out.append(
                     (
                         row.profile_id,
                         n_high,
                         n_medium,
-                        int(profit.size) - n_high - n_medium,
-                        float(profit.min()),
-                        float(profit.max()),
+                        total - n_high - n_medium,
+                        float(profit_at(np.full(revenue.shape + (1,), n - 1)).min()),
+                        float(profit_at(np.zeros(revenue.shape + (1,), dtype=np.int64)).max()),
                     )
                 )
             yield pd.DataFrame(out, columns=["profile_id", "high", "medium", "low", "min_profit", "max_profit"])
 
-    slices = profiles.select(
-        "profile_id",
-        *[F.col(c).cast("double").alias(c) for c in PROFILE_COLUMNS],
-        F.explode(F.sequence(F.lit(price_range.low), F.lit(price_range.high))).alias("pct"),
-    )
-    spark = profiles.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    spread = slices.repartition(parts, "profile_id", "pct")
-    swept = spread.mapInPandas(sweep_slices, schema=SWEEP_SCHEMA)
-    return swept.groupBy("profile_id").agg(
-        F.sum("high").cast("bigint").alias("high"),
-        F.sum("medium").cast("bigint").alias("medium"),
-        F.sum("low").cast("bigint").alias("low"),
-        F.min("min_profit").alias("min_profit"),
-        F.max("max_profit").alias("max_profit"),
-    )
+    inputs = profiles.select("profile_id", *[F.col(c).cast("double").alias(c) for c in PROFILE_COLUMNS])
+    return inputs.mapInPandas(sweep_profiles, schema=SWEEP_SCHEMA)
 
 
 def scenario_range_sweep(profiles: DataFrame) -> DataFrame:
