@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import spread_thin_scan
+
 SHOCKS = ("fx_change", "logistics_change", "price_change", "cogs_change")
 
 PROFILE_COLUMNS = (
@@ -362,7 +364,7 @@ def grid_sweep(
             yield pd.DataFrame(out, columns=["profile_id", "high", "medium", "low", "min_profit", "max_profit"])
 
     inputs = profiles.select("profile_id", *[F.col(c).cast("double").alias(c) for c in PROFILE_COLUMNS])
-    return inputs.mapInPandas(sweep_profiles, schema=SWEEP_SCHEMA)
+    return spread_thin_scan(inputs).mapInPandas(sweep_profiles, schema=SWEEP_SCHEMA)
 
 
 def scenario_range_sweep(profiles: DataFrame) -> DataFrame:
