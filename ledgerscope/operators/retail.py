@@ -516,3 +516,21 @@ def approx_top_products(clean: DataFrame, share: float = 0.01) -> DataFrame:
     return g.where(F.col("est_lines") >= F.lit(share) * n).select(
         "stock_code", F.col("est_lines").cast("bigint")
     )
+
+
+def drill_down(df: DataFrame, column: str, keys) -> DataFrame:
+    """Rows whose ``column`` is one of ``keys`` (a list, or a one-column DataFrame of keys).
+
+    A DataFrame of keys is applied as a semi join, so the keys never pass
+    through the driver.
+    """
+    if isinstance(keys, DataFrame):
+        key_col = keys.columns[0]
+        return df.join(keys.select(F.col(key_col).alias(column)).distinct(), column, "left_semi")
+    return df.where(F.col(column).isin(list(keys)))
+
+
+def top_country_monthly(clean: DataFrame) -> DataFrame:
+    """Monthly KPIs of the country with the most clean revenue (ties by country name)."""
+    best = top_k(country_kpis_exact(clean), [F.col("revenue_exact").desc(), F.col("country").asc()], 1)
+    return country_month_kpis(drill_down(clean, "country", best.select("country")))

@@ -60,6 +60,10 @@ def country_month_kpis(spark: SparkSession, root: str) -> DataFrame:
     return rt.country_month_kpis(clean(spark, root))
 
 
+def top_country_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return rt.top_country_monthly(clean(spark, root))
+
+
 def revenue_vs_peak(spark: SparkSession, root: str) -> DataFrame:
     return rt.revenue_vs_peak(rt.monthly_kpis(clean(spark, root)))
 

@@ -196,3 +196,8 @@ WITH c AS ({CLEAN_LINES_SQL})
 SELECT stock_code, count(*) AS est_lines FROM c GROUP BY stock_code
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM c)
 """
+
+TOP_COUNTRY_MONTHLY_SQL = f"""
+WITH best AS (SELECT country FROM ({_COUNTRY_BASE}) ORDER BY rev DESC, country LIMIT 1)
+SELECT * FROM ({COUNTRY_MONTH_KPIS_SQL}) WHERE country IN (SELECT country FROM best)
+"""

@@ -38,6 +38,7 @@ CASES = [
     (rs.country_kpis, rs_sql.COUNTRY_KPIS_SQL),
     (rs.top_countries, rs_sql.TOP_COUNTRIES_SQL),
     (rs.country_month_kpis, rs_sql.COUNTRY_MONTH_KPIS_SQL),
+    (rs.top_country_monthly, rs_sql.TOP_COUNTRY_MONTHLY_SQL),
     (rs.revenue_vs_peak, rs_sql.REVENUE_VS_PEAK_SQL),
     (rs.cancellation_rates, rs_sql.CANCELLATION_RATES_SQL),
     (rs.product_revenue_top, rs_sql.PRODUCT_REVENUE_TOP_SQL),
