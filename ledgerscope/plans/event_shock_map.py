@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import event_study as ev
 from ..sources import sinks
-from ..sources.tables import SERIES_TEXT_SCHEMA, read_table
+from ..sources.tables import read_table
 from ..workspace import run_folder
 
 
@@ -76,8 +77,6 @@ def event_category_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def event_window_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write labelled window rows as CSV, one folder per event, and read them back."""
-    from pyspark.sql import types as T
-
     catalog, events, _, _, _, windows = _core(spark, root)
     path = out_dir or run_folder(spark, "event-windows")
     sinks.write_csv(ev.window_export_rows(events, catalog, windows), path, partition_by="event_id")
@@ -97,13 +96,25 @@ def event_window_export(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def read_series_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read stacked two-column series CSV files (series_id, date, value) as text, by position."""
+    """Read two-column series text files (date, value) landed one folder per series.
+
+    The files are read by position with a declared all-text schema; the series
+    id comes from the ``series_id=<id>`` folder name.
+    """
+    two_columns = T.StructType(
+        [
+            T.StructField("obs_date", T.StringType()),
+            T.StructField("value", T.StringType()),
+            T.StructField("series_id", T.StringType()),
+        ]
+    )
     return (
-        spark.read.schema(SERIES_TEXT_SCHEMA)
+        spark.read.schema(two_columns)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
         .csv(path)
+        .select("series_id", "obs_date", "value")
     )
 
 
@@ -119,7 +130,7 @@ def event_shock_map(
     """
     base = out_dir or run_folder(spark, "event-shock-map")
     catalog, raw, events = _tables(spark, root)
-    sinks.write_csv(raw.select("series_id", "obs_date", "value"), f"{base}/series_text")
+    sinks.write_csv(raw.select("series_id", "obs_date", "value"), f"{base}/series_text", partition_by="series_id")
     obs = ev.series_scan(read_series_text(spark, f"{base}/series_text"))
     pairs = ev.event_series_pairs(events, catalog)
     anchors = ev.event_anchor(pairs, obs)

@@ -74,12 +74,3 @@ PANEL_SCHEMA = T.StructType(
 )
 
 PANEL_COLUMNS = [f.name for f in PANEL_SCHEMA.fields]
-
-# Raw two-column series text: date and value, both kept as landed text.
-SERIES_TEXT_SCHEMA = T.StructType(
-    [
-        T.StructField("series_id", T.StringType()),
-        T.StructField("obs_date", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
