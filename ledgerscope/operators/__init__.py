@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators for each analytics domain."""

@@ -235,7 +235,13 @@ def event_output_checks(
         F.count_if(F.col("n").isNull()).alias("missing_windows"),
         F.count_if(F.col("n") > 11).alias("oversized"),
     )
-    row = docs.join(present, how="inner")
+    d, p = docs.select(F.struct("*")).scalar(), present.select(F.struct("*")).scalar()
+    row = documents.sparkSession.range(1).select(
+        d["n_docs"].alias("n_docs"),
+        d["bad_moves"].alias("bad_moves"),
+        p["missing_windows"].alias("missing_windows"),
+        p["oversized"].alias("oversized"),
+    )
     checks = F.array(
         F.struct(F.lit("all_events").alias("check_name"), (F.col("n_docs") == n_events).alias("passed")),
         F.struct(F.lit("all_movements").alias("check_name"), (F.col("bad_moves") == 0).alias("passed")),

@@ -162,9 +162,15 @@ def _document(
         F.lit(run_ts).alias("downloaded_at_utc"),
         F.lit(rt.CLEANING_RULES).alias("cleaning_rules"),
     )
-    # Four one-row frames side by side: each is a single aggregate row.
-    doc = ov.join(month_list, how="inner").join(country_list, how="inner").join(seg_list, how="inner")
-    return doc.select(meta.alias("metadata"), "overview", "monthly", "countries", "segments")
+    # Each part is a single aggregate row, placed into the document as a scalar subquery.
+    spark = overview.sparkSession
+    return spark.range(1).select(
+        meta.alias("metadata"),
+        ov.scalar().alias("overview"),
+        month_list.scalar().alias("monthly"),
+        country_list.scalar().alias("countries"),
+        seg_list.scalar().alias("segments"),
+    )
 
 
 def retail_document(
@@ -190,11 +196,18 @@ def output_checks(
     overview: DataFrame, monthly: DataFrame, countries: DataFrame, segments: DataFrame
 ) -> DataFrame:
     """One row per sanity check with whether it holds, from four small results."""
-    o = overview.select("raw_rows", "clean_rows", "revenue", "orders", "customers")
-    m = monthly.agg(F.count(F.lit(1)).alias("months"))
-    c = countries.agg(F.count(F.lit(1)).alias("n_countries"), F.sum("revenue").alias("country_revenue"))
-    s = segments.agg(F.count(F.lit(1)).alias("n_segments"))
-    row = o.join(m, how="inner").join(c, how="inner").join(s, how="inner")
+    o = overview.select(F.struct("raw_rows", "clean_rows", "revenue", "orders", "customers")).scalar()
+    row = overview.sparkSession.range(1).select(
+        o["raw_rows"].alias("raw_rows"),
+        o["clean_rows"].alias("clean_rows"),
+        o["revenue"].alias("revenue"),
+        o["orders"].alias("orders"),
+        o["customers"].alias("customers"),
+        monthly.agg(F.count(F.lit(1))).scalar().alias("months"),
+        countries.agg(F.count(F.lit(1))).scalar().alias("n_countries"),
+        countries.agg(F.sum("revenue")).scalar().alias("country_revenue"),
+        segments.agg(F.count(F.lit(1))).scalar().alias("n_segments"),
+    )
     def check(name: str, cond):
         return F.struct(F.lit(name).alias("check_name"), cond.alias("passed"))
 

@@ -1,0 +1 @@
+"""Table readers, declared schemas and writers for published results."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and versioned snapshot tables for merges."""
