@@ -174,7 +174,7 @@ def analyse_panel(spark: SparkSession, panel_path: str, out_dir: str, table_pref
     sinks.write_csv(scored_df, f"{out_dir}/scored")
     sinks.write_csv(wl, f"{out_dir}/watch_list", partition_by="fiscal_year")
     sinks.write_csv(sc.industry_summary(scored_df), f"{out_dir}/industry_summary")
-    publish_screen_tables(with_ratios, scored_df, wl, table_prefix)
+    publish_screen_tables(with_ratios, scored_df, wl, table_prefix, location=f"{out_dir}/tables")
     return read_scored_csv(spark, f"{out_dir}/scored")
 
 
@@ -197,14 +197,17 @@ def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
 SCREEN_TABLES = ("panel_with_ratios", "scored", "watch_list")
 
 
-def publish_screen_tables(with_ratios: DataFrame, scored_df: DataFrame, wl: DataFrame, prefix: str = "") -> DataFrame:
+def publish_screen_tables(
+    with_ratios: DataFrame, scored_df: DataFrame, wl: DataFrame, prefix: str = "", location: str | None = None
+) -> DataFrame:
     """Replace the panel-with-ratios, scored and watch-list tables; return their row counts read back."""
     spark = scored_df.sparkSession
+    base = location or run_folder(spark, "screen-tables")
     frames = dict(zip(SCREEN_TABLES, (with_ratios, scored_df, wl)))
     counts = None
     for name, frame in frames.items():
         full = f"{prefix}{name}"
-        sinks.replace_table(frame, full)
+        sinks.replace_table(frame, full, f"{base}/{name}")
         c = spark.table(full).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )

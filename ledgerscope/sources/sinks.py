@@ -61,7 +61,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     return path
 
 
-def replace_table(df: DataFrame, name: str) -> str:
-    """Replace a named table whole with ``df``'s rows; a second run leaves the same contents."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+def replace_table(df: DataFrame, name: str, location: str) -> str:
+    """Point the named table at a new copy of ``df``'s rows written to ``location``.
+
+    The table is replaced whole in the catalog; its data goes to a new folder
+    each time, so no earlier files are removed and a new session never trips
+    over files a previous session left under the warehouse.
+    """
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return name
