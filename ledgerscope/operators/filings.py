@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_YEARS: tuple[int, ...] = (2021, 2022, 2023, 2024)
 
@@ -301,16 +300,3 @@ def _list_size(arr: Column) -> Column:
     """Element count of a list, 0 for a NULL list."""
     n = F.size(arr)
     return F.coalesce(F.when(n >= 0, n), F.lit(0)).cast("bigint")
-
-
-FACTS_SCHEMA = T.StructType(
-    [
-        T.StructField("cik", T.StringType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("fy", T.IntegerType()),
-        T.StructField("val", T.DoubleType()),
-        T.StructField("filed", T.StringType()),
-        T.StructField("end", T.StringType()),
-    ]
-)

@@ -114,10 +114,6 @@ def filing_panel_ingest(
     return written
 
 
-def ratios_for(panel_df: DataFrame) -> DataFrame:
-    return sc.financial_ratios(panel_df)
-
-
 def financial_ratios(spark: SparkSession, root: str, **params) -> DataFrame:
     return sc.financial_ratios(panel(spark, root, **params)).select("ticker", "fiscal_year", *sc.RATIO_COLUMNS)
 

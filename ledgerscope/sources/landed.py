@@ -92,18 +92,6 @@ def read_company_facts_json(spark: SparkSession, path: str, fetched_at: str | No
     )
 
 
-INVOICE_TEXT_COLUMNS = (
-    "InvoiceNo",
-    "StockCode",
-    "Description",
-    "Quantity",
-    "InvoiceDate",
-    "UnitPrice",
-    "CustomerID",
-    "Country",
-)
-
-
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Invoice lines from CSV (headed, every field as text) or Parquet; required columns checked first."""
     if fmt == "csv":
