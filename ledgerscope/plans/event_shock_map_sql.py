@@ -75,3 +75,19 @@ SELECT e.category, c.series_id, count(*) AS events, avg(c.change) AS mean_change
 FROM ({EVENT_CHANGE_SQL}) c JOIN market_events e USING (event_id)
 WHERE c.change IS NOT NULL GROUP BY ALL
 """
+
+EVENT_WINDOW_EXPORT_SQL = f"""
+SELECT w.event_id, e.label AS event_label, w.series_id, s.label AS series_label, w.date, w.value
+FROM ({EVENT_WINDOW_SQL}) w JOIN market_events e USING (event_id) JOIN series_catalog s USING (series_id)
+"""
+
+EVENT_OUTPUT_CHECKS_SQL = f"""
+WITH a AS ({EVENT_ANCHOR_SQL}), w AS ({EVENT_WINDOW_SQL}),
+per_pair AS (SELECT event_id, series_id, count(*) AS n FROM w GROUP BY ALL)
+SELECT 'all_events' AS check_name, (SELECT count(*) FROM market_events) = (SELECT count(DISTINCT event_id) FROM a) AS passed
+UNION ALL SELECT 'all_movements',
+  (SELECT count(*) FROM a) = (SELECT count(*) FROM market_events) * (SELECT count(*) FROM series_catalog)
+UNION ALL SELECT 'windows_present', NOT EXISTS (
+  SELECT 1 FROM a LEFT JOIN per_pair p USING (event_id, series_id) WHERE a.anchor_no IS NOT NULL AND p.n IS NULL)
+UNION ALL SELECT 'window_size', NOT EXISTS (SELECT 1 FROM per_pair WHERE n > 11)
+"""

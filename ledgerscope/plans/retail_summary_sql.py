@@ -201,3 +201,14 @@ TOP_COUNTRY_MONTHLY_SQL = f"""
 WITH best AS (SELECT country FROM ({_COUNTRY_BASE}) ORDER BY rev DESC, country LIMIT 1)
 SELECT * FROM ({COUNTRY_MONTH_KPIS_SQL}) WHERE country IN (SELECT country FROM best)
 """
+
+RETAIL_OUTPUT_CHECKS_SQL = f"""
+WITH o AS ({RETAIL_OVERVIEW_SQL}), m AS ({MONTHLY_KPIS_SQL}), c AS ({TOP_COUNTRIES_SQL}), s AS ({SEGMENT_SUMMARY_SQL})
+SELECT 'raw_gt_clean' AS check_name, (SELECT raw_rows > clean_rows FROM o) AS passed
+UNION ALL SELECT 'clean_positive', (SELECT clean_rows > 0 FROM o)
+UNION ALL SELECT 'totals_positive', (SELECT revenue > 0 AND orders > 0 AND customers > 0 FROM o)
+UNION ALL SELECT 'months_at_least_6', (SELECT count(*) >= 6 FROM m)
+UNION ALL SELECT 'countries_at_least_3', (SELECT count(*) >= 3 FROM c)
+UNION ALL SELECT 'segments_at_least_3', (SELECT count(*) >= 3 FROM s)
+UNION ALL SELECT 'countries_within_total', (SELECT coalesce(sum(revenue), 0) FROM c) <= (SELECT revenue + 0.1e0 FROM o)
+"""

@@ -53,6 +53,9 @@ CASES = [
     (es.event_change, es_sql.EVENT_CHANGE_SQL),
     (es.window_profile, es_sql.WINDOW_PROFILE_SQL),
     (es.event_category_impact, es_sql.EVENT_CATEGORY_IMPACT_SQL),
+    (es.event_window_export, es_sql.EVENT_WINDOW_EXPORT_SQL),
+    (es.event_output_checks, es_sql.EVENT_OUTPUT_CHECKS_SQL),
+    (rs.retail_output_checks, rs_sql.RETAIL_OUTPUT_CHECKS_SQL),
     (mw.scenario_results, mw_sql.SCENARIO_RESULTS_SQL),
     (mw.margin_what_if, mw_sql.MARGIN_WHAT_IF_SQL),
     (mw.factor_impacts, mw_sql.FACTOR_IMPACTS_SQL),
