@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.llm.decontamination import benchmark_leaks
+from ledgerscope.llm.katz import katz_scores
 from ledgerscope.llm.licences import licence_matches
 from ledgerscope.llm.near_duplicates import near_duplicates
 from ledgerscope.llm.pieces import encode_pieces
@@ -70,3 +71,8 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in eight shards of nearly equal size, equal texts together."""
     return pack_shards(read_table(spark, root, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a model of the others."""
+    return katz_scores(read_table(spark, root, "documents"))
