@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +29,7 @@ SHARD_SCHEMA = (
     "keys binary, levels array<int>, bits binary, offsets binary, prints binary"
 )
 _SPACE = 2  # bits per key on each level of the hash
+_MARKS = frozenset((b".", b",", b";", b":", b"!", b"?"))
 
 
 class KeyIndex:
@@ -101,8 +103,8 @@ class WordEncoder:
     """Ids of whole texts from a tokenizer that drops white space between words.
 
     As no token crosses white space, distinct words are encoded once by the
-    library and joined. Texts that hold a special token's string go through the
-    library whole.
+    library and joined, and so are a word's letters and a mark that ends it.
+    Texts that hold a special token's string go through the library whole.
     """
 
     def __init__(self, tokenizer_json: str, keep: int = 1_200_000):
@@ -113,19 +115,25 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.keep, self.known = keep, {}
+        upper, lower, apart, joined = (self.tokenizer.encode(t).ids for t in ("ABC", "abc", "abc ,", "abc,"))
+        self.folded, self.marked = upper == lower, apart == joined
 
     def _packed(self, codes) -> bytes:
-        return np.array(codes.ids, f"<u{self.width}").tobytes()
+        return array("H" if self.width == 2 else "I", codes.ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > self.keep:
             self.known.clear()
-        split = [[] if not t or any(s in t for s in self.special) else t.encode().split() for t in texts]
-        new = list(set().union(*split) - self.known.keys())
+        fold = bytes.lower if self.folded else bytes
+        split = [[] if not t or any(s in t for s in self.special) else fold(t.encode()).split() for t in texts]
+        new = set().union(*split) - self.known.keys()
+        ends = {w for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha()} if self.marked else set()
+        new = list((new - ends | {w[:-1] for w in ends} | {w[-1:] for w in ends}) - self.known.keys())
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             codes = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             self.known.update(zip(part, map(self._packed, codes)))
+        self.known.update([(w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ends])
         ids = self.known.__getitem__
         return [
             b"".join(map(ids, words)) if words or not text
