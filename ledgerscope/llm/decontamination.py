@@ -95,12 +95,13 @@ class ItemIndex:
     def _hits(self, words: np.ndarray, k: int) -> np.ndarray:
         runs = shingles(words, k)
         hit = self.maybe[k][(runs >> np.uint64(42)).astype(np.int64)]
-        hit[hit] = np.isin(runs[hit], self.known[k])
+        places = np.searchsorted(self.known[k][:-1], runs[hit])
+        hit[hit] = self.known[k][places] == runs[hit]
         return hit
 
     def search(self, words: np.ndarray) -> list[tuple[int, int, int, float]]:
         """The best window of every item found: (item id, first word, words, similarity)."""
-        best: dict[int, tuple[float, int, int]] = {}
+        near: dict[int, list[tuple[int, int]]] = {}
         running = {
             k: np.concatenate([[0], np.cumsum(hit)])
             for k in self.known if len(words) >= k and (hit := self._hits(words, k)).any()
@@ -112,18 +113,27 @@ class ItemIndex:
             runs = size - k + 1
             seen = running[k][runs:] - running[k][:-runs]
             starts = np.flatnonzero(seen >= max(1, ceil(self.similarity * runs - 1e-9)))
-            if not len(starts):
+            # Windows far apart are fingerprinted apart, so the text between them costs nothing.
+            for group in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1) if len(starts) else ():
+                low = int(group[0])
+                at, items = self.within_radius(simhashes(words[low : int(group[-1]) + size], group - low, size))
+                for start, item in zip(group[at].tolist(), items.tolist()):
+                    if min(int(self.lengths[item]), SHINGLE_WORDS) == k:
+                        near.setdefault(item, []).append((start, size))
+        return [(self.ids[item], *found) for item, windows in sorted(near.items()) if (found := self._best(words, item, windows))]
+
+    def _best(self, words: np.ndarray, item: int, windows: list[tuple[int, int]]) -> tuple[int, int, float] | None:
+        """The most similar window, verified from the item's own length outwards."""
+        length, best, found = int(self.lengths[item]), 0.0, None
+        less = min(length, SHINGLE_WORDS) - 1
+        for start, size in sorted(windows, key=lambda w: (abs(w[1] - length), w)):
+            bound = (min(size, length) - less) / (max(size, length) - less)
+            if bound <= best:
                 continue
-            low = int(starts[0])
-            part = words[low : int(starts[-1]) + size]
-            at, items = self.within_radius(simhashes(part, starts - low, size))
-            for start, item in zip(starts[at].tolist(), items.tolist()):
-                if min(int(self.lengths[item]), SHINGLE_WORDS) != k:
-                    continue
-                alike = weighted_similarity(Counter(shingles(words[start : start + size]).tolist()), self.counts[item])
-                if alike >= self.similarity and alike > best.get(item, (0.0,))[0]:
-                    best[item] = (alike, start, size)
-        return [(self.ids[i], start, size, alike) for i, (alike, start, size) in sorted(best.items())]
+            alike = weighted_similarity(Counter(shingles(words[start : start + size]).tolist()), self.counts[item])
+            if alike >= self.similarity and alike > best:
+                best, found = alike, (start, size, alike)
+        return found
 
 
 def _search(index: ItemIndex):

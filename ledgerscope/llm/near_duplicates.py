@@ -36,7 +36,9 @@ _FOLD = np.uint64(0xD6E8FEB86659FD93)
 
 
 def shingle_set(words: np.ndarray) -> np.ndarray:
-    return np.unique(shingles(words))
+    """The distinct shingles of a text in ascending order."""
+    members = np.sort(shingles(words))
+    return members[np.concatenate([[True], members[1:] != members[:-1]])] if len(members) else members
 
 
 def class_hash(members: np.ndarray) -> int:
