@@ -220,9 +220,10 @@ def window_export_rows(events: DataFrame, catalog: DataFrame, windows: DataFrame
 
 
 def event_output_checks(
-    events: DataFrame, catalog: DataFrame, documents: DataFrame, anchors: DataFrame, windows: DataFrame
+    events: DataFrame, catalog: DataFrame, documents: DataFrame, anchors: DataFrame, windows: DataFrame,
+    most_points: int = 11,
 ) -> DataFrame:
-    """Pass or fail per completeness check, computed by aggregates (no collection)."""
+    """Pass or fail per completeness check; a window may hold ``most_points`` observations."""
     n_series = catalog.agg(F.count(F.lit(1))).scalar()
     n_events = events.agg(F.count(F.lit(1))).scalar()
     docs = documents.agg(
@@ -233,7 +234,7 @@ def event_output_checks(
     anchored = anchors.where(F.col("anchor_no").isNotNull()).select("event_id", "series_id")
     present = anchored.join(per_pair, ["event_id", "series_id"], "left").agg(
         F.count_if(F.col("n").isNull()).alias("missing_windows"),
-        F.count_if(F.col("n") > 11).alias("oversized"),
+        F.count_if(F.col("n") > most_points).alias("oversized"),
     )
     d, p = docs.select(F.struct("*")).scalar(), present.select(F.struct("*")).scalar()
     row = documents.sparkSession.range(1).select(

@@ -27,8 +27,8 @@ from .ranking import ordinal_rank, quartile_from_rank, top_k
 REQUIRED_COLUMNS = ("InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
 
 # Exact types for money: quantities and prices as landed, and their product.
-QUANTITY_EXACT = "decimal(18,6)"
-PRICE_EXACT = "decimal(18,8)"
+QUANTITY_EXACT = "decimal(20,7)"
+PRICE_EXACT = "decimal(20,9)"
 
 CLEANING_RULES = (
     "Dropped lines whose trimmed invoice number starts with 'C' (cancellations), lines missing an invoice "
@@ -54,6 +54,13 @@ INVALID_REASONS = (
 )
 
 
+def _exact_number(text: Column, decimal_type: str) -> Column:
+    """Decimal from number text; reading a value that the type would null or round is an error."""
+    exact, value = parse_decimal_text(text, decimal_type), parse_decimal_text(text)
+    lost = F.raise_error(F.concat(F.lit(f"number does not fit {decimal_type}: "), text))
+    return F.when(value.isNull() | (exact.cast("double") == value), exact).otherwise(lost)
+
+
 def typed_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Typed invoice lines with exact money columns and the validity flag.
 
@@ -69,21 +76,17 @@ def typed_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     typed = raw.select(
         invoice_no.alias("invoice_no"),
         stock.alias("stock_code"),
-        parse_decimal_text(F.col("Quantity"), QUANTITY_EXACT).alias("quantity_exact"),
+        parse_decimal_text(F.col("Quantity")).alias("quantity"),
+        _exact_number(F.col("Quantity"), QUANTITY_EXACT).alias("quantity_exact"),
         parse_exact_timestamp_ntz(F.col("InvoiceDate")).alias("invoice_ts"),
-        parse_decimal_text(F.col("UnitPrice"), PRICE_EXACT).alias("unit_price_exact"),
+        parse_decimal_text(F.col("UnitPrice")).alias("unit_price"),
+        _exact_number(F.col("UnitPrice"), PRICE_EXACT).alias("unit_price_exact"),
         parse_whole_number(F.col("CustomerID")).alias("customer_id"),
         F.col("Country").alias("country"),
         *([F.col("ingested_at")] if "ingested_at" in raw.columns else []),
         *passthrough,
     )
-    return typed.withColumns(
-        {
-            "quantity": F.col("quantity_exact").cast("double"),
-            "unit_price": F.col("unit_price_exact").cast("double"),
-            "invalid_reason": invalid_reason(),
-        }
-    ).withColumn("is_valid", F.col("invalid_reason").isNull())
+    return typed.withColumn("invalid_reason", invalid_reason()).withColumn("is_valid", F.col("invalid_reason").isNull())
 
 
 def invalid_reason() -> Column:
@@ -91,11 +94,11 @@ def invalid_reason() -> Column:
     return (
         F.when(F.col("invoice_no").startswith("C"), F.lit(INVALID_REASONS[0]))
         .when(F.col("invoice_ts").isNull(), F.lit(INVALID_REASONS[1]))
-        .when(F.col("quantity_exact").isNull(), F.lit(INVALID_REASONS[2]))
-        .when(F.col("unit_price_exact").isNull(), F.lit(INVALID_REASONS[3]))
+        .when(F.col("quantity").isNull(), F.lit(INVALID_REASONS[2]))
+        .when(F.col("unit_price").isNull(), F.lit(INVALID_REASONS[3]))
         .when(F.col("customer_id").isNull(), F.lit(INVALID_REASONS[4]))
-        .when(F.col("quantity_exact") <= 0, F.lit(INVALID_REASONS[5]))
-        .when(F.col("unit_price_exact") <= 0, F.lit(INVALID_REASONS[6]))
+        .when(F.col("quantity") <= 0, F.lit(INVALID_REASONS[5]))
+        .when(F.col("unit_price") <= 0, F.lit(INVALID_REASONS[6]))
     )
 
 
@@ -188,14 +191,14 @@ def _kpi_aggs() -> list[Column]:
 
 
 def monthly_kpis(clean: DataFrame) -> DataFrame:
-    """Per month: revenue, distinct orders and customers, average order value (unrounded)."""
+    """Per month: revenue, distinct orders and customers, average order value."""
     g = clean.groupBy("month").agg(*_kpi_aggs())
     return g.select(
         "month",
         money_round(F.col("revenue_exact")).alias("revenue"),
         F.col("orders").cast("bigint"),
         F.col("customers").cast("bigint"),
-        (F.col("revenue_exact").cast("double") / F.col("orders")).alias("average_order_value"),
+        round_half_even(F.col("revenue_exact").cast("double") / F.col("orders"), 2).alias("average_order_value"),
     )
 
 

@@ -138,7 +138,7 @@ def event_shock_map(
     docs = ev.event_documents(events, catalog, ev.event_change(pairs, anchors, windows), windows)
     sinks.write_parquet(docs, f"{base}/documents_table")
     published = spark.read.parquet(f"{base}/documents_table")
-    checks = ev.event_output_checks(events, catalog, published, anchors, windows)
+    checks = ev.event_output_checks(events, catalog, published, anchors, windows, before + after + 1)
     failed = checks.where(~F.col("passed")).select("check_name").collect()
     if failed:
         raise EventChecksFailed("event checks failed: " + ", ".join(r.check_name for r in failed))

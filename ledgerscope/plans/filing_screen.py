@@ -6,6 +6,7 @@ lazy DataFrame; the whole-job functions also publish files and tables.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from ..operators import filings as fl
 from ..operators import screening as sc
 from ..sources import sinks
 from ..sources.tables import PANEL_COLUMNS, PANEL_SCHEMA, read_table
-from ..workspace import run_folder
+from ..workspace import run_folder, tables_dir
 
 # Run time stamped on panel rows when the caller gives none.
 DEFAULT_RUN_TS = "1970-01-01T00:00:00+00:00"
@@ -198,7 +199,7 @@ def publish_screen_tables(
 ) -> DataFrame:
     """Replace the panel-with-ratios, scored and watch-list tables; return their row counts read back."""
     spark = scored_df.sparkSession
-    base = location or run_folder(spark, "screen-tables")
+    base = location or f"{tables_dir(spark)}/screen-tables-{uuid.uuid4().hex}"
     frames = dict(zip(SCREEN_TABLES, (with_ratios, scored_df, wl)))
     counts = None
     for name, frame in frames.items():

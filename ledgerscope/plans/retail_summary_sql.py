@@ -14,10 +14,10 @@ WITH t AS (
 ), typed AS (
   SELECT coalesce(regexp_replace(InvoiceNo, '^[ \t]+|[ \t]+$', '', 'g'), 'nan') AS invoice_no,
          StockCode AS stock_code,
-         CASE WHEN regexp_full_match(q_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(q_txt AS DECIMAL(18,6)) END AS q_exact,
-         CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         CASE WHEN regexp_full_match(q_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(q_txt AS DECIMAL(20,7)) END AS q_exact,
+         CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]')
               THEN try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') END AS invoice_ts,
-         CASE WHEN regexp_full_match(p_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(p_txt AS DECIMAL(18,8)) END AS p_exact,
+         CASE WHEN regexp_full_match(p_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(p_txt AS DECIMAL(20,9)) END AS p_exact,
          CASE WHEN regexp_full_match(c_txt, '[+-]?[0-9]+(\.0)?') THEN TRY_CAST(regexp_extract(c_txt, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS customer_id,
          Country AS country, ingested_at
   FROM t
@@ -34,7 +34,7 @@ FROM ({TYPED_LINES_SQL})
 """
 
 CLEAN_LINES_SQL = f"""
-SELECT *, quantity * unit_price AS revenue, CAST(q_exact AS DECIMAL(20,6)) * CAST(p_exact AS DECIMAL(18,8)) AS revenue_exact,
+SELECT *, quantity * unit_price AS revenue, CAST(q_exact AS DECIMAL(20,7)) * CAST(p_exact AS DECIMAL(20,9)) AS revenue_exact,
        strftime(invoice_ts, '%Y-%m') AS month
 FROM ({TYPED_LINES_SQL}) WHERE is_valid
 """
@@ -57,14 +57,14 @@ SELECT count(*) AS raw_rows, count(*) FILTER (WHERE is_valid) AS clean_rows,
        CAST(max(invoice_ts) FILTER (WHERE is_valid) AS DATE) AS date_end,
        count(DISTINCT customer_id) FILTER (WHERE is_valid) AS customers,
        count(DISTINCT invoice_no) FILTER (WHERE is_valid) AS orders,
-       {_money('sum(CAST(q_exact AS DECIMAL(20,6)) * CAST(p_exact AS DECIMAL(18,8))) FILTER (WHERE is_valid)')} AS revenue
+       {_money('sum(CAST(q_exact AS DECIMAL(20,7)) * CAST(p_exact AS DECIMAL(20,9))) FILTER (WHERE is_valid)')} AS revenue
 FROM t
 """
 
 MONTHLY_KPIS_SQL = f"""
 SELECT month, {_money('sum(revenue_exact)')} AS revenue, count(DISTINCT invoice_no) AS orders,
        count(DISTINCT customer_id) AS customers,
-       CAST(sum(revenue_exact) AS DOUBLE) / count(DISTINCT invoice_no) AS average_order_value
+       {_money('CAST(sum(revenue_exact) AS DOUBLE) / count(DISTINCT invoice_no)')} AS average_order_value
 FROM ({CLEAN_LINES_SQL}) GROUP BY month
 """
 

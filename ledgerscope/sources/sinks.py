@@ -20,6 +20,7 @@ def write_csv(
 ) -> str:
     """Headed UTF-8 CSV folder; quotes are escaped by doubling, as spreadsheets expect."""
     writer = df.write.mode(mode).option("header", True).option("escape", '"').option("encoding", "UTF-8")
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if quote_all:
         writer = writer.option("quoteAll", True)
     # Keep empty strings distinguishable from NULL on the way back.
@@ -41,6 +42,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .csv(path)

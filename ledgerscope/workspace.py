@@ -13,14 +13,17 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide shared folder from the session's checkpoint setting."""
+    """The folder in the session's checkpoint setting; where that is unset, one beside the tables."""
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder that every executor can reach"
-        )
-    return configured.rstrip("/")
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or f"{tables_dir(spark)}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def tables_dir(spark: SparkSession) -> str:
+    """The session's warehouse folder, where published tables last."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -97,3 +97,10 @@ def test_unsorted_and_repeated_rows(spark):
     )
     got = [(str(r.date), r.obs_no) for r in ev.series_scan(obs).orderBy("obs_no").collect()]
     assert got == [("2024-01-01", 1), ("2024-01-03", 2)]
+
+
+def test_whole_job_with_longer_windows(spark, root_tiny):
+    from ledgerscope.plans import event_shock_map as es
+
+    docs = es.event_shock_map(spark, root_tiny, before=10, after=10)
+    assert docs.count() == spark.read.parquet(f"{root_tiny}/market_events.parquet").count()

@@ -120,3 +120,29 @@ def quartile_of(r, n):
     import math
 
     return 1 if n <= 1 else max(1, math.ceil(4 * (r - 1) / (n - 1)))
+
+
+def test_large_small_and_long_numbers_are_kept_exactly(spark):
+    texts = [("1234567890123", "2.5"), ("2", "12345678901"), ("2", "0.000000001"), ("0.1234567", "1")]
+    rows = rt.typed_lines(raw(spark, [line(qty=q, price=p) for q, p in texts])).collect()
+    assert all(r.is_valid for r in rows)
+    assert [(r.quantity, r.unit_price) for r in rows] == [(float(q), float(p)) for q, p in texts]
+    assert [(float(r.quantity_exact), float(r.unit_price_exact)) for r in rows] == [(float(q), float(p)) for q, p in texts]
+
+
+def test_a_number_that_cannot_be_summed_exactly_is_an_error(spark):
+    typed = rt.typed_lines(raw(spark, [line(price="0.12345678901234")]))
+    assert typed.select("is_valid").first().is_valid
+    with pytest.raises(Exception, match="does not fit"):
+        rt.monthly_kpis(rt.clean_lines(typed)).collect()
+
+
+def test_only_real_times_without_a_trailing_line_end_are_read(spark):
+    lines = [line(ts="2024-01-05 10:00:60"), line(ts="2024-01-05 10:00:00\n"), line(ts="2024-01-05 10:00:59")]
+    assert [r.is_valid for r in rt.coerce_transactions(raw(spark, lines)).collect()] == [False, False, True]
+
+
+def test_average_order_value_is_rounded_to_cents(spark):
+    lines = [line(inv=i, qty="1", price=p) for i, p in (("1", "1.00"), ("2", "1.00"), ("3", "1.01"))]
+    r = rt.monthly_kpis(rt.clean_lines(rt.typed_lines(raw(spark, lines)))).first()
+    assert (r.revenue, r.average_order_value) == (3.01, 1.0)

@@ -44,3 +44,10 @@ def test_fully_quoted_csv_round_trip(spark, root_tiny):
     first = spark.read.text(out).where(~F.col("value").startswith('"profile_id"')).first().value
     assert first.startswith('"') and first.count('"') == 24
     assert back.count() == spark.read.parquet(f"{root_tiny}/market_profiles.parquet").count() * 400
+
+
+def test_csv_keeps_blanks_around_text(spark):
+    path = tempfile.mkdtemp(prefix="blanks-") + "/t"
+    df = spark.createDataFrame([(" Padded Co ", 1), ("plain", 2)], "name string, n int")
+    sinks.write_csv(df, path)
+    assert {tuple(r) for r in sinks.read_csv(spark, path, df.schema).collect()} == {(" Padded Co ", 1), ("plain", 2)}

@@ -3,7 +3,6 @@
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerscope.operators import scenarios as sx
 
@@ -12,7 +11,7 @@ SCEN = "scenario_id long, scenario_name string, fx_change double, logistics_chan
 
 
 def profiles(spark, rows=None):
-    rows = rows or [(1, "Eurozone", "EUR", "bags", 12000.0, 45.0, 7.2, 110.0, 52.0, 0.15, 1.4)]
+    rows = rows or [(1, "Northland", "NLK", "lamps", 1000.0, 20.0, 8.0, 60.0, 30.0, 0.1, 2.0)]
     return spark.createDataFrame(rows, PROFILE)
 
 
@@ -30,10 +29,10 @@ def test_hand_worked_results(spark):
     grid = sx.scenario_grid(profiles(spark), scen)
     res = {r.scenario_id: r for r in sx.margin_what_if(grid).collect()}
     expect = {
-        1: (3888000, 2527200, 1360800, 0.35, "low"),
-        2: (3693600, 2498040, 1195560, 0.3237, "low"),
-        3: (3499200, 2468880, 1030320, 0.2944, "medium"),
-        4: (3888000, 3367200, 520800, 0.1340, "high"),
+        1: (160000, 106000, 54000, 0.3375, "low"),
+        2: (152000, 105200, 46800, 0.3079, "low"),
+        3: (144000, 104400, 39600, 0.2750, "medium"),
+        4: (160000, 145000, 15000, 0.0938, "high"),
         5: (0, 0, 0, 0, "high"),
     }
     for sid, (rev, vc, profit, margin, level) in expect.items():
@@ -44,8 +43,8 @@ def test_hand_worked_results(spark):
         assert r.contribution_margin == pytest.approx(margin, abs=5e-5)
         assert r.pressure_level == level
     impacts = {(r.scenario_id, r.factor): r for r in sx.factor_impacts(grid).collect()}
-    assert impacts[(4, "Logistics")].contribution_profit_change_cny == pytest.approx(-312000)
-    assert impacts[(4, "COGS")].contribution_profit_change_cny == pytest.approx(-528000)
+    assert impacts[(4, "Logistics")].contribution_profit_change_cny == pytest.approx(-15000)
+    assert impacts[(4, "COGS")].contribution_profit_change_cny == pytest.approx(-24000)
     assert impacts[(4, "FX")].direction == "unchanged" and impacts[(4, "Price")].contribution_profit_change_cny == 0
     assert all(r.contribution_profit_change_cny == 0 for (s, _), r in impacts.items() if s == 1)
 
@@ -58,10 +57,12 @@ def test_recovery_from_a_loss_reads_high(spark):
 
 
 def test_impact_of_exactly_one_is_unchanged(spark):
-    df = spark.createDataFrame([(1.0,), (1.5,), (-1.0,), (-1.5,)], "c double")
-    c = F.col("c")
-    d = F.when(c > 1, "improves").when(c < -1, "pressures").otherwise("unchanged")
-    assert [r[0] for r in df.select(d).collect()] == ["unchanged", "improves", "unchanged", "pressures"]
+    p = profiles(spark, [(1, "m", "c", "p", 1.0, 10.0, 1.0, 1.0, 1.0, 0.0, 0.0)])
+    # One order with unit costs of 1: doubling or dropping a cost moves profit by exactly 1.
+    scen = spark.createDataFrame([(1, "by one", 0.0, -1.0, 0.0, 1.0), (2, "by two", 0.0, 2.0, 0.0, -2.0)], SCEN)
+    got = {(r.scenario_id, r.factor): r.direction for r in sx.factor_impacts(sx.scenario_grid(p, scen)).collect()}
+    assert got[(1, "Logistics")] == got[(1, "COGS")] == "unchanged"
+    assert (got[(2, "Logistics")], got[(2, "COGS")]) == ("pressures", "improves")
 
 
 def _brute_force(row, fx, lg, pr, cg):
@@ -88,7 +89,7 @@ def _brute_force(row, fx, lg, pr, cg):
 
 def test_grid_sweep_matches_brute_force_on_a_coarse_grid(spark):
     rows = [
-        (1, "m", "c", "p", 12000.0, 45.0, 7.2, 110.0, 52.0, 0.15, 1.4),
+        (1, "m", "c", "p", 1000.0, 20.0, 8.0, 60.0, 30.0, 0.1, 2.0),
         (2, "m", "c", "p", 0.0, 10.0, 1.0, 1.0, 1.0, 0.1, 1.0),  # zero orders: zero revenue
         (3, "m", "c", "p", 500.0, 10.0, 1.0, 9.0, 2.0, 0.0, 0.5),  # loses money at baseline
     ]

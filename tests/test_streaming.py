@@ -125,3 +125,14 @@ def test_series_stream_matches_batch_changes(spark, root_small):
     got = sj.series_stream_event_changes(spark, root_small)
     assert sorted(got.collect()) == sorted(es.event_change(spark, root_small).select(*got.columns).collect())
     assert got.where(F.col("change").isNotNull()).count() > 0
+
+
+def test_an_emptied_snapshot_stays_empty(spark):
+    table = tempfile.mkdtemp(prefix="snap-") + "/t"
+    df = spark.createDataFrame([(1, "a")], "n int, part string")
+    snapshots = ist.snapshots
+    assert snapshots.latest(spark, table, df.schema).count() == 0
+    snapshots.write_version(df, table, 0, partition_by="part")
+    snapshots.write_version(df.limit(0), table, 1, partition_by="part")
+    assert snapshots.latest(spark, table, df.schema).count() == 0
+    assert snapshots.latest(spark, table, df.schema, before=1).collect() == df.collect()
