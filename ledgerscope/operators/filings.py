@@ -116,6 +116,52 @@ def annual_facts(documents: DataFrame, years: Sequence[int] = DEFAULT_YEARS) ->
     )
 
 
+def restated_facts(documents: DataFrame, metric_tags=METRIC_TAGS) -> DataFrame:
+    """Annual figures of current documents whose latest filing reports another value than the first.
+
+    Amended filings and comparatives of later years count, whatever fiscal year
+    they were filed for. Of several values filed on one date the greatest stands.
+    """
+    tags = [t for _, group in metric_tags for t in group]
+    entries = documents.select("cik", "fetched_at", F.explode("facts").alias("e")).where(
+        (F.col("e.taxonomy") == "us-gaap") & (F.col("e.unit") == "USD") & F.col("e.tag").isin(tags)
+    )
+    observed = (
+        entries.select("cik", "fetched_at", F.col("e.tag").alias("tag"), F.explode("e.observations").alias("o"))
+        .where((F.col("o.fp") == "FY") & F.col("o.form").isin("10-K", "10-K/A"))
+        .select(
+            "cik",
+            "fetched_at",
+            "tag",
+            F.col("o.end").alias("period_end"),
+            F.col("o.filed").alias("filed"),
+            F.col("o.val").cast("double").alias("val"),
+        )
+        .dropna()
+    )
+    figures = (
+        current_only(observed, document_status(documents))
+        .groupBy("cik", "tag", "period_end")
+        .agg(
+            F.min(F.struct("filed", (-F.col("val")).alias("negative"))).alias("first"),
+            F.max(F.struct("filed", "val")).alias("latest"),
+        )
+        .select(
+            "cik",
+            "tag",
+            "period_end",
+            F.col("first.filed").alias("first_filed"),
+            (-F.col("first.negative")).alias("first_val"),
+            F.col("latest.filed").alias("latest_filed"),
+            F.col("latest.val").alias("latest_val"),
+        )
+    )
+    first, latest = F.col("first_val"), F.col("latest_val")
+    return figures.where(first != latest).withColumn(
+        "relative_change", F.when(first != 0, (latest - first) / F.abs(first))
+    )
+
+
 def _preference(priority: Column) -> Column:
     """Orderable struct: lowest tag priority, then latest filed, then latest end, then first position.
 

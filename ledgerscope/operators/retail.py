@@ -10,6 +10,8 @@ subqueries, computed once and inlined, never collected by hand.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -285,6 +287,54 @@ def product_revenue_top(clean: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def basket_contents(raw: DataFrame) -> DataFrame:
+    """The distinct stock codes of each invoice's clean lines; lines without an invoice number have no basket."""
+    numbered = raw.where(F.col("InvoiceNo").isNotNull())
+    return clean_lines(typed_lines(numbered)).select("invoice_no", "stock_code").distinct()
+
+
+def products_bought_together(lines: DataFrame, min_share: str = "0.01") -> DataFrame:
+    """Pairs of stock codes found together in at least ``min_share`` of all baskets, with their lift.
+
+    ``min_share`` is a decimal number as text, so that the bound is exact. A code
+    of such a pair reaches the bound by itself, so only codes that do are paired:
+    at most (mean basket size / min_share) codes, however large the input. Lift is
+    how many times more often than by chance both are bought together.
+    ``lines`` are :func:`basket_contents`; they are read several times, so pass a
+    stored table.
+    """
+    baskets = lines.agg(F.count_distinct("invoice_no")).scalar()
+
+    def reaches_bound(count: Column) -> Column:
+        return count.cast("decimal(19,0)") >= baskets.cast("decimal(19,0)") * F.lit(Decimal(min_share))
+
+    codes = lines.groupBy("stock_code").agg(F.count(F.lit(1)).alias("baskets")).where(reaches_bound(F.col("baskets")))
+    frequent = lines.join(codes.select("stock_code"), "stock_code", "left_semi")
+    contents = frequent.groupBy("invoice_no").agg(F.array_sort(F.collect_list("stock_code")).alias("codes"))
+    pairs = (
+        contents.select("codes", F.posexplode("codes").alias("pos", "stock_code_a"))
+        .select("stock_code_a", F.explode(F.expr("slice(codes, pos + 2, size(codes))")).alias("stock_code_b"))
+        .groupBy("stock_code_a", "stock_code_b")
+        .agg(F.count(F.lit(1)).alias("baskets_both"))
+        .where(reaches_bound(F.col("baskets_both")))
+    )
+    a = codes.select(F.col("stock_code").alias("stock_code_a"), F.col("baskets").alias("baskets_a"))
+    b = codes.select(F.col("stock_code").alias("stock_code_b"), F.col("baskets").alias("baskets_b"))
+    expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return (
+        pairs.join(a, "stock_code_a")
+        .join(b, "stock_code_b")
+        .select(
+            "stock_code_a",
+            "stock_code_b",
+            "baskets_both",
+            "baskets_a",
+            "baskets_b",
+            (F.col("baskets_both").cast("double") * baskets / expected).alias("lift"),
+        )
+    )
+
+
 def customer_measures(clean: DataFrame) -> DataFrame:
     """Per customer: last purchase, recency days, distinct invoices and exact revenue.
 

@@ -10,6 +10,8 @@ that exploits the model's monotonicity in unit cost (see :func:`grid_sweep`).
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -171,13 +173,17 @@ def scenario_pressure(grid: DataFrame, guidance: dict[str, str] | None = None) -
     return x.select("profile_id", "scenario_id", level.alias("pressure_level"), text.alias("guidance"))
 
 
-def margin_what_if(grid: DataFrame) -> DataFrame:
-    """Results, changes against baseline, baseline margin and pressure level per grid row."""
+def margin_what_if(grid: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Results, changes against baseline, baseline margin and pressure level per grid row.
+
+    ``carried`` names grid columns to keep; one that is also a result keeps the result.
+    """
     x = _with_baseline(grid)
     level = pressure_level(F.col("s_contribution_profit"), F.col("s_contribution_margin"), F.col("b_profit"))
     return x.select(
         "profile_id",
         "scenario_id",
+        *[c for c in carried if c not in RESULT_COLUMNS],
         *[F.col(f"s_{c}").alias(c) for c in RESULT_COLUMNS],
         (F.col("s_revenue_cny") - F.col("b_revenue")).alias("revenue_change"),
         (F.col("s_contribution_profit") - F.col("b_profit")).alias("profit_change"),
@@ -210,13 +216,15 @@ def factor_impacts(grid: DataFrame) -> DataFrame:
     )
 
 
-def export_rows(what_if: DataFrame, grid: DataFrame) -> DataFrame:
-    """The ten reported columns (plus keys) for the fully quoted export."""
-    return what_if.join(grid.select("profile_id", "scenario_id", "market", *SHOCKS), ["profile_id", "scenario_id"]).select(
+EXPORT_CARRIED = ("market", *SHOCKS)
+
+
+def export_rows(what_if: DataFrame) -> DataFrame:
+    """The ten reported columns (plus keys) of what-if rows that carry ``EXPORT_CARRIED``."""
+    return what_if.select(
         "profile_id",
         "scenario_id",
-        "market",
-        *SHOCKS,
+        *EXPORT_CARRIED,
         "orders",
         "revenue_cny",
         "contribution_profit",
@@ -225,24 +233,85 @@ def export_rows(what_if: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def best_price_change(profiles: DataFrame, price_range: SliderRange = PRICE_RANGE) -> DataFrame:
-    """The whole-percent price shock with the greatest profit (ties to the smallest), other shocks 0.
+def market_stress(grid: DataFrame) -> DataFrame:
+    """Revenue, profit and high-pressure profiles of each market under each scenario.
+
+    The margin is that of the whole market, summed profit over summed revenue,
+    so large profiles weigh more; it is 0 without revenue.
+    """
+    totals = (
+        margin_what_if(grid, ["market"])
+        .groupBy("scenario_id", "market")
+        .agg(
+            F.count(F.lit(1)).alias("profiles"),
+            F.sum("revenue_cny").alias("revenue_cny"),
+            F.sum("contribution_profit").alias("contribution_profit"),
+            F.sum("profit_change").alias("profit_change"),
+            F.count_if(F.col("pressure_level") == HIGH).alias("high_pressure_profiles"),
+        )
+    )
+    margin = F.when(F.col("revenue_cny") != 0, F.col("contribution_profit") / F.col("revenue_cny")).otherwise(_zero())
+    return totals.select(
+        "scenario_id",
+        "market",
+        "profiles",
+        "revenue_cny",
+        "contribution_profit",
+        "profit_change",
+        margin.alias("contribution_margin"),
+        "high_pressure_profiles",
+    )
+
+
+def _nearest_to_zero(*shocks: Column) -> Column:
+    """The shock of at least -1 nearest to 0, the negative one of two equally near; NULL if there is none."""
+    candidates = F.array(*[F.struct(F.abs(s).alias("distance"), s.alias("shock")) for s in shocks])
+    return F.array_min(F.filter(candidates, lambda c: c["shock"] >= -1))["shock"]
 
-    Steps are generated on the executors with ``sequence``; the choice is a
-    per-profile ``max`` over a struct ordered by profit, then by smaller shock.
+
+def breakeven_shocks(profiles: DataFrame) -> DataFrame:
+    """Per profile, the single shock of each kind that brings contribution profit to zero.
+
+    With orders fixed, profit is linear in the exchange rate and in each cost,
+    so each has one root. A price change has a second one, where demand falls to
+    nothing. A profile without profit at the start needs no shock: all four are 0.
     """
-    steps = profiles.select(
+    base = model(_zero(), _zero(), _zero(), _zero())["contribution_profit"]
+    income = F.col("unit_price_local") * F.col("baseline_fx_cny") * (F.lit(1.0) - F.col("platform_fee_rate"))
+    cogs, logistics = F.col("unit_cogs_cny"), F.col("unit_logistics_cny")
+
+    def root(gap: Column, slope: Column) -> Column:
+        return F.when(slope != 0, gap / slope)
+
+    by_income = root(cogs + logistics - income, income)
+    no_demand = root(F.lit(1.0), F.col("price_elasticity"))
+    shocks = {
+        "fx_breakeven": _nearest_to_zero(by_income),
+        "logistics_breakeven": _nearest_to_zero(root(income - cogs - logistics, logistics)),
+        "price_breakeven": _nearest_to_zero(by_income, no_demand),
+        "cogs_breakeven": _nearest_to_zero(root(income - cogs - logistics, cogs)),
+    }
+    return profiles.select(
         "profile_id",
-        *PROFILE_COLUMNS,
-        F.explode(F.sequence(F.lit(price_range.low), F.lit(price_range.high))).alias("pct"),
+        base.alias("baseline_profit"),
+        *[F.when(base == 0, _zero()).otherwise(shock).alias(name) for name, shock in shocks.items()],
     )
-    pr = F.col("pct").cast("double") / F.lit(100.0)
-    profit = model(_zero(), _zero(), pr, _zero())["contribution_profit"]
+
+
+def best_price_change(profiles: DataFrame, price_range: SliderRange = PRICE_RANGE) -> DataFrame:
+    """The whole-percent price shock with the greatest profit (ties to the smallest), other shocks 0.
+
+    All steps are judged inside the profile's own row, so nothing is shuffled.
+    """
+
+    def outcome(pct: Column) -> Column:
+        profit = model(_zero(), _zero(), pct.cast("double") / F.lit(100.0), _zero())["contribution_profit"]
+        return F.struct(profit.alias("profit"), (-pct).alias("neg_pct"))
+
+    steps = F.sequence(F.lit(price_range.low), F.lit(price_range.high))
     base = model(_zero(), _zero(), _zero(), _zero())["contribution_profit"]
-    scored = steps.select("profile_id", "pct", profit.alias("profit"), base.alias("baseline_profit"))
-    best = scored.groupBy("profile_id").agg(
-        F.max(F.struct("profit", (-F.col("pct")).alias("neg_pct"))).alias("b"),
-        F.first("baseline_profit").alias("baseline_profit"),
+    best = profiles.select(
+        "profile_id", F.array_max(F.transform(steps, outcome)).alias("b"), base.alias("baseline_profit")
     )
     return best.select(
         "profile_id",
@@ -371,7 +440,36 @@ def scenario_range_sweep(profiles: DataFrame) -> DataFrame:
     return grid_sweep(profiles).select("profile_id", "high", "medium", "low")
 
 
-def profile_profit_range(profiles: DataFrame) -> DataFrame:
-    base = model(_zero(), _zero(), _zero(), _zero())["contribution_profit"]
-    baseline = profiles.select("profile_id", base.alias("baseline_profit"))
-    return grid_sweep(profiles).select("profile_id", "min_profit", "max_profit").join(baseline, "profile_id")
+def profile_profit_range(
+    profiles: DataFrame,
+    fx_range: SliderRange = FX_RANGE,
+    logistics_range: SliderRange = LOGISTICS_RANGE,
+    price_range: SliderRange = PRICE_RANGE,
+    cogs_range: SliderRange = COGS_RANGE,
+) -> DataFrame:
+    """Least and greatest profit on the full slider grid, with the profit without shocks.
+
+    At a given price, profit is linear in the exchange rate and in each cost, so
+    its extremes lie at the ends of those three sliders.
+    """
+
+    def ends(slider: SliderRange) -> list[Column]:
+        return [F.lit(slider.low / 100.0), F.lit(slider.high / 100.0)]
+
+    def corners(pct: Column) -> Column:
+        price = pct.cast("double") / F.lit(100.0)
+        shocks = itertools.product(ends(fx_range), ends(logistics_range), ends(cogs_range))
+        return F.array(*[model(fx, lg, price, cg)["contribution_profit"] for fx, lg, cg in shocks])
+
+    steps = F.sequence(F.lit(price_range.low), F.lit(price_range.high))
+    profits = profiles.select(
+        "profile_id",
+        F.flatten(F.transform(steps, corners)).alias("profits"),
+        model(_zero(), _zero(), _zero(), _zero())["contribution_profit"].alias("baseline_profit"),
+    )
+    return profits.select(
+        "profile_id",
+        F.array_min("profits").alias("min_profit"),
+        F.array_max("profits").alias("max_profit"),
+        "baseline_profit",
+    )

@@ -122,9 +122,8 @@ def watch_score(
     A NULL ramp makes the score NULL, which reads as the lowest level. Flags
     use the unrounded ratios; NULL ratios raise no flag.
     """
-    scored = ratios.where(F.col("revenue_growth").isNotNull()).withColumn(
-        "financial_watch_score", _score(components)
-    )
+    has_growth = F.col("revenue_growth").isNotNull()
+    scored = ratios.where(has_growth).withColumn("financial_watch_score", _score(components))
     level, priority = _level(F.col("financial_watch_score"), levels, low)
     return scored.withColumns(
         {"attention_level": level, "attention_flags": _flags(components), "review_priority": priority}
@@ -220,6 +219,100 @@ def screen_coverage(panel: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
+PERCENTILE_COLUMNS = tuple(f"{r}_percentile" for r in RATIO_COLUMNS)
+
+
+def industry_peers(ratios: DataFrame, components=DEFAULT_COMPONENTS) -> DataFrame:
+    """Where each company-year's ratios stand among all rows of its year and industry.
+
+    A percentile is the share of the other rows of the group whose ratio is
+    smaller; equal ratios share one. It is NULL without a ratio, without another
+    row to compare with, or without an industry.
+
+    The ratios are stacked and sorted once over the whole table, so an industry
+    that holds most companies is still spread over many tasks. A row's standing
+    is its first rank among equals minus the first rank of its group.
+    """
+    score = F.when(F.col("revenue_growth").isNotNull(), _score(components))
+    stacked = ratios.select(
+        "ticker",
+        "fiscal_year",
+        "industry",
+        score.alias("financial_watch_score"),
+        # Adding 0.0 turns a negative zero into a plain one, so that both sort as equal.
+        F.inline(F.array(*[F.struct(F.lit(r).alias("ratio"), (F.col(r) + 0.0).alias("value")) for r in RATIO_COLUMNS])),
+    )
+    group = ["fiscal_year", "industry", "ratio"]
+    order = [*[F.col(c).asc_nulls_first() for c in group], F.col("value").asc_nulls_last(), F.col("ticker")]
+    ranked = ordinal_rank(stacked, order, "rank")
+    equals = ranked.where(F.col("industry").isNotNull()).groupBy(*group, "value").agg(
+        F.min("rank").alias("first"), F.count(F.lit(1)).alias("rows")
+    )
+    groups = equals.groupBy(*group).agg(
+        F.min("first").alias("start"),
+        F.sum("rows").alias("size"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))).alias("filled"),
+    )
+    standing = (
+        ranked.join(equals.select(*group, "value", "first"), [*group, "value"], "left")
+        .join(groups, group, "left")
+        .withColumn(
+            "percentile", F.when(F.col("filled") > 1, (F.col("first") - F.col("start")) / (F.col("filled") - 1))
+        )
+    )
+    return (
+        standing.groupBy("ticker", "fiscal_year")
+        .agg(
+            F.max("industry").alias("industry"),
+            (F.max("size") - 1).alias("peers"),
+            F.max("financial_watch_score").alias("financial_watch_score"),
+            *[
+                F.max(F.when(F.col("ratio") == r, F.col("percentile"))).alias(name)
+                for r, name in zip(RATIO_COLUMNS, PERCENTILE_COLUMNS)
+            ],
+        )
+        .withColumn("fiscal_year", F.col("fiscal_year").cast("int"))
+    )
+
+
+def review_pack(ratios: DataFrame) -> DataFrame:
+    """One document per company of the watch list: what its score rests on and how it developed.
+
+    ``ratios`` is read several times, so pass a stored table. A company has at
+    most one row a year, which bounds its history.
+    """
+    scored = watch_score(ratios)
+    history = scored.groupBy("ticker").agg(
+        F.sort_array(F.collect_list(F.struct(
+            F.col("fiscal_year").cast("int").alias("fiscal_year"), "financial_watch_score", "attention_level"
+        ))).alias("history")
+    )
+    percentiles = F.struct(*[F.col(name).alias(r) for r, name in zip(RATIO_COLUMNS, PERCENTILE_COLUMNS)])
+    peers = industry_peers(ratios).select("ticker", "fiscal_year", percentiles.alias("peer_percentiles"))
+    earlier = F.when(F.size("history") > 1, F.element_at("history", -2)["financial_watch_score"])
+    return (
+        watch_list(scored)
+        .join(ratios.select("ticker", "fiscal_year", "source_url"), ["ticker", "fiscal_year"])
+        .join(history, "ticker")
+        .join(peers, ["ticker", "fiscal_year"])
+        .select(
+            "position",
+            "ticker",
+            "company_name",
+            "industry",
+            F.col("fiscal_year").cast("int"),
+            "source_url",
+            "financial_watch_score",
+            "attention_level",
+            "attention_flags",
+            round_half_even(F.col("financial_watch_score") - earlier, 1).alias("score_change"),
+            F.size(F.filter("history", lambda h: h["attention_level"] == HIGH_WATCH)).alias("high_watch_years"),
+            "history",
+            "peer_percentiles",
+        )
+    )
+
+
 def watch_level_transitions(scored: DataFrame) -> DataFrame:
     """Count companies moving between levels from each scored row to the next one of the same ticker."""
     prev_level = F.lag("attention_level").over(Window.partitionBy("ticker").orderBy("fiscal_year"))

@@ -158,6 +158,27 @@ def approx_industry_ratio_medians(spark: SparkSession, root: str, **params) -> D
     return sc.approx_industry_ratio_medians(sc.financial_ratios(panel(spark, root, **params)))
 
 
+def panel_industry_peers(spark: SparkSession, root: str, **params) -> DataFrame:
+    peers = sc.industry_peers(sc.financial_ratios(panel(spark, root, **params)))
+    return peers.select(
+        "ticker", "fiscal_year", "industry", "peers", "financial_watch_score", *sc.PERCENTILE_COLUMNS
+    )
+
+
+def company_review_pack(spark: SparkSession, root: str, out_dir: str | None = None, **params) -> DataFrame:
+    """Whole review job: writes one JSON document per company of the watch list and returns them."""
+    base = out_dir or run_folder(spark, "company-review")
+    sinks.write_parquet(sc.financial_ratios(panel(spark, root, **params)), f"{base}/ratios")
+    sinks.write_parquet(sc.review_pack(spark.read.parquet(f"{base}/ratios")), f"{base}/companies")
+    companies = spark.read.parquet(f"{base}/companies")
+    sinks.write_json(companies, f"{base}/documents")
+    return companies
+
+
+def restated_facts(spark: SparkSession, root: str) -> DataFrame:
+    return fl.restated_facts(read_table(spark, root, "filing_documents"))
+
+
 def analyse_panel(spark: SparkSession, panel_path: str, out_dir: str, table_prefix: str = "") -> DataFrame:
     """Whole analysis job over a panel CSV folder.
 

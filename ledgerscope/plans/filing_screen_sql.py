@@ -243,3 +243,50 @@ SELECT 'panel_with_ratios' AS table_name, count(*) AS rows FROM ({FINANCIAL_RATI
 UNION ALL SELECT 'scored', count(*) FROM ({SCORED_SQL})
 UNION ALL SELECT 'watch_list', count(*) FROM ({WATCH_LIST_SQL})
 """
+
+
+def _percentile(ratio: str) -> str:
+    """Share of the group's other rows with a smaller ratio, counted row by row."""
+    group = "FROM r g WHERE g.fiscal_year = r.fiscal_year AND g.industry = r.industry"
+    return (
+        f"CASE WHEN r.{ratio} IS NOT NULL THEN (SELECT count(*) {group} AND g.{ratio} < r.{ratio}) "
+        f"/ nullif(greatest((SELECT count(g.{ratio}) {group}) - 1, 0), 0)::DOUBLE END AS {ratio}_percentile"
+    )
+
+
+PANEL_INDUSTRY_PEERS_SQL = f"""
+WITH r AS ({FINANCIAL_RATIOS_SQL}), s AS ({WATCH_SCORE_SQL})
+SELECT r.ticker, r.fiscal_year, r.industry,
+       CASE WHEN r.industry IS NOT NULL THEN count(*) OVER (PARTITION BY r.fiscal_year, r.industry) - 1 END AS peers,
+       s.financial_watch_score,
+       {_percentile('debt_ratio')}, {_percentile('current_ratio')}, {_percentile('cashflow_to_liabilities')},
+       {_percentile('revenue_growth')}, {_percentile('roe')}, {_percentile('net_profit_margin')}
+FROM r LEFT JOIN s ON r.ticker = s.ticker AND r.fiscal_year = s.fiscal_year
+"""
+
+# Figures whose first and latest filings differ; of several values filed on one date the greatest stands.
+RESTATED_FACTS_SQL = f"""
+WITH latest AS (
+  SELECT cik, max(fetched_at) AS fetched_at FROM filing_documents GROUP BY cik
+), cur AS (
+  SELECT DISTINCT ON (d.cik) d.cik, d.facts
+  FROM filing_documents d JOIN latest l ON d.cik = l.cik AND d.fetched_at = l.fetched_at
+), entries AS (
+  SELECT cik, unnest(facts) AS e FROM cur
+), obs AS (
+  SELECT cik, e.tag AS tag, unnest(e.observations) AS o
+  FROM entries WHERE e.taxonomy = 'us-gaap' AND e.unit = 'USD' AND e.tag IN (SELECT tag FROM ({METRIC_MAP_SQL}))
+), dated AS (
+  SELECT cik, tag, o."end" AS period_end, o.filed AS filed, max(o.val) AS val
+  FROM obs
+  WHERE o.fp = 'FY' AND o.form IN ('10-K', '10-K/A') AND o.val IS NOT NULL AND o.filed IS NOT NULL
+    AND o."end" IS NOT NULL
+  GROUP BY ALL
+), figures AS (
+  SELECT cik, tag, period_end, min(filed) AS first_filed, arg_min(val, filed) AS first_val,
+         max(filed) AS latest_filed, arg_max(val, filed) AS latest_val
+  FROM dated GROUP BY cik, tag, period_end
+)
+SELECT *, CASE WHEN first_val <> 0 THEN (latest_val - first_val) / abs(first_val) END AS relative_change
+FROM figures WHERE first_val <> latest_val
+"""

@@ -55,9 +55,8 @@ EXPORT_SCHEMA = T.StructType(
 
 def scenario_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the fully quoted export and read it back with its declared schema."""
-    grid = _grid(spark, root)
     path = out_dir or run_folder(spark, "scenario-export")
-    sinks.write_csv(sx.export_rows(sx.margin_what_if(grid), grid), path, quote_all=True)
+    sinks.write_csv(sx.export_rows(sx.margin_what_if(_grid(spark, root), sx.EXPORT_CARRIED)), path, quote_all=True)
     return sinks.read_csv(spark, path, EXPORT_SCHEMA)
 
 
@@ -65,12 +64,19 @@ def margin_what_if(spark: SparkSession, root: str, out_dir: str | None = None) -
     """Whole what-if job: results with pressure, the quoted export and the factor-impact side table."""
     base = out_dir or run_folder(spark, "margin-what-if")
     grid = _grid(spark, root)
-    what_if = sx.margin_what_if(grid)
-    sinks.write_parquet(what_if, f"{base}/results")
+    sinks.write_parquet(sx.margin_what_if(grid, sx.EXPORT_CARRIED), f"{base}/results")
     results = spark.read.parquet(f"{base}/results")
-    sinks.write_csv(sx.export_rows(results, grid), f"{base}/export", quote_all=True)
+    sinks.write_csv(sx.export_rows(results), f"{base}/export", quote_all=True)
     sinks.write_parquet(sx.factor_impacts(grid), f"{base}/factor_impacts")
-    return results
+    return results.drop(*sx.EXPORT_CARRIED)
+
+
+def market_stress_report(spark: SparkSession, root: str) -> DataFrame:
+    return sx.market_stress(_grid(spark, root))
+
+
+def scenario_breakeven_shocks(spark: SparkSession, root: str) -> DataFrame:
+    return sx.breakeven_shocks(read_table(spark, root, "market_profiles"))
 
 
 def scenario_range_sweep(spark: SparkSession, root: str) -> DataFrame:

@@ -103,3 +103,13 @@ SELECT w.profile_id, w.scenario_id, p.market, g.fx_change, g.logistics_change, g
 FROM ({MARGIN_WHAT_IF_SQL}) w JOIN ({SCENARIO_GRID_SQL}) g USING (profile_id, scenario_id)
 JOIN market_profiles p USING (profile_id)
 """
+
+MARKET_STRESS_SQL = f"""
+SELECT w.scenario_id, p.market, count(*) AS profiles, sum(w.revenue_cny) AS revenue_cny,
+       sum(w.contribution_profit) AS contribution_profit, sum(w.profit_change) AS profit_change,
+       CASE WHEN sum(w.revenue_cny) <> 0 THEN sum(w.contribution_profit) / sum(w.revenue_cny) ELSE 0e0 END
+         AS contribution_margin,
+       count(*) FILTER (w.pressure_level = 'high') AS high_pressure_profiles
+FROM ({MARGIN_WHAT_IF_SQL}) w JOIN market_profiles p USING (profile_id)
+GROUP BY ALL
+"""

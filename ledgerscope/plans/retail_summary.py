@@ -72,6 +72,15 @@ def cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
     return rt.cancellation_rates(typed(spark, root))
 
 
+def products_bought_together(
+    spark: SparkSession, root: str, min_share: str = "0.01", out_dir: str | None = None
+) -> DataFrame:
+    """Pairs of products in at least ``min_share`` of all baskets; stores the baskets' contents first."""
+    path = f"{out_dir or run_folder(spark, 'baskets')}/contents"
+    sinks.write_parquet(rt.basket_contents(raw_lines(spark, root)), path)
+    return rt.products_bought_together(spark.read.parquet(path), min_share)
+
+
 def product_revenue_top(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return rt.product_revenue_top(clean(spark, root), k)
 

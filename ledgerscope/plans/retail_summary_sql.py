@@ -212,3 +212,19 @@ UNION ALL SELECT 'countries_at_least_3', (SELECT count(*) >= 3 FROM c)
 UNION ALL SELECT 'segments_at_least_3', (SELECT count(*) >= 3 FROM s)
 UNION ALL SELECT 'countries_within_total', (SELECT coalesce(sum(revenue), 0) FROM c) <= (SELECT revenue + 0.1e0 FROM o)
 """
+
+_NUMBERED_LINES_SQL = CLEAN_LINES_SQL.replace("FROM invoice_lines", "FROM invoice_lines WHERE InvoiceNo IS NOT NULL")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT invoice_no, stock_code FROM ({_NUMBERED_LINES_SQL})),
+n AS (SELECT count(DISTINCT invoice_no) AS baskets FROM b),
+c AS (SELECT stock_code, count(*) AS baskets FROM b GROUP BY stock_code),
+p AS (
+  SELECT x.stock_code AS a, y.stock_code AS b, count(*) AS both_codes
+  FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.stock_code < y.stock_code GROUP BY ALL
+)
+SELECT p.a AS stock_code_a, p.b AS stock_code_b, both_codes AS baskets_both, ca.baskets AS baskets_a,
+       cb.baskets AS baskets_b, both_codes::DOUBLE * n.baskets / (ca.baskets::DOUBLE * cb.baskets) AS lift
+FROM p JOIN c ca ON ca.stock_code = p.a JOIN c cb ON cb.stock_code = p.b, n
+WHERE both_codes * 100 >= n.baskets
+"""

@@ -93,3 +93,19 @@ def test_document_upsert_state_counts(spark):
     got = {r.cik: r for r in fl.document_upsert_state(docs).collect()}
     assert (got["0000000001"].fact_entries, got["0000000001"].observations) == (2, 3)
     assert (got["0000000002"].fact_entries, got["0000000002"].observations) == (None, None)
+
+
+def test_restatements_compare_the_first_filing_with_the_latest(spark):
+    def entry(tag, *values):
+        return ("us-gaap", tag, "USD", [o(v, filed=filed, form=form) for v, filed, form in values])
+
+    entries = [
+        entry("Assets", (100.0, "2023-02-01", "10-K"), (90.0, "2023-06-01", "10-K/A"), (80.0, "2024-02-01", "10-K")),
+        entry("Liabilities", (1.0, "2023-02-01", "10-K"), (2.0, "2023-06-01", "10-K"), (1.0, "2024-02-01", "10-K")),
+        entry("Revenues", (5.0, "2023-02-01", "10-K"), (7.0, "2023-02-01", "10-K")),  # one date only
+        entry("NetIncomeLoss", (0.0, "2023-02-01", "10-K"), (3.0, "2024-02-01", "10-K")),
+        entry("StockholdersEquity", (1.0, "2023-02-01", "10-K"), (3.0, "2024-02-01", "10-Q")),
+    ]
+    docs = spark.createDataFrame([("0000000001", "A", T0, entries)], DOCS)
+    got = {r.tag: (r.first_val, r.latest_val, r.relative_change) for r in fl.restated_facts(docs).collect()}
+    assert got == {"Assets": (100.0, 80.0, -0.2), "NetIncomeLoss": (0.0, 3.0, None)}

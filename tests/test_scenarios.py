@@ -115,3 +115,43 @@ def test_best_price_change_prefers_the_smaller_shock_on_ties(spark):
     assert r.best_price_change == 0.3  # profit rises with price when demand does not react
     flat = profiles(spark, [(2, "m", "c", "p", 0.0, 10.0, 1.0, 1.0, 1.0, 0.0, 0.0)])
     assert sx.best_price_change(flat).first().best_price_change == -0.3  # all equal: smallest wins
+
+
+def test_profit_range_matches_brute_force(spark):
+    rows = [
+        (1, "m", "c", "p", 1000.0, 20.0, 8.0, 60.0, 30.0, 0.1, 2.0),
+        (2, "m", "c", "p", 0.0, 10.0, 1.0, 1.0, 1.0, 0.1, 1.0),  # no orders, no profit
+        (3, "m", "c", "p", 500.0, 10.0, 1.0, 9.0, 2.0, 0.0, 0.5),  # loses money at baseline
+    ]
+    ranges = [sx.SliderRange(-4, 4), sx.SliderRange(-3, 5), sx.SliderRange(-6, 6), sx.SliderRange(-2, 4)]
+    got = {r.profile_id: r for r in sx.profile_profit_range(profiles(spark, rows), *ranges).collect()}
+    for row in rows:
+        _, lo, hi = _brute_force(row, *[range(r.low, r.high + 1) for r in ranges])
+        assert (got[row[0]].min_profit, got[row[0]].max_profit) == (lo, hi)
+
+
+def test_breakeven_shocks(spark):
+    rows = [
+        (1, "m", "c", "p", 1000.0, 20.0, 8.0, 60.0, 30.0, 0.1, 2.0),  # net income 144 against cost 90 an order
+        (2, "m", "c", "p", 0.0, 10.0, 1.0, 1.0, 1.0, 0.1, 1.0),  # no orders, no profit
+        (3, "m", "c", "p", 500.0, 10.0, 1.0, 20.0, 2.0, 0.0, 0.0),  # logistics alone cannot mend this loss
+        (4, "m", "c", "p", 100.0, 10.0, 1.0, 1.0, 1.0, 0.0, 4.0),  # demand ends at +25%, nearer than -80%
+    ]
+    got = {r.profile_id: tuple(r)[1:] for r in sx.breakeven_shocks(profiles(spark, rows)).collect()}
+    assert got[1] == pytest.approx((54000.0, -0.375, 1.8, -0.375, 0.9))
+    assert got[2] == (0.0, 0.0, 0.0, 0.0, 0.0)
+    assert got[3][:2] == pytest.approx((-6000.0, 1.2)) and got[3][2] is None
+    assert got[3][3:] == pytest.approx((1.2, -0.6))
+    assert got[4] == pytest.approx((800.0, -0.8, 8.0, 0.25, 8.0))
+
+
+def test_market_margin_weighs_profiles_by_revenue(spark):
+    rows = [
+        (1, "Northland", "c", "p", 100.0, 10.0, 1.0, 4.0, 1.0, 0.0, 0.0),  # revenue 1000, profit 500
+        (2, "Northland", "c", "p", 10.0, 10.0, 1.0, 10.0, 1.0, 0.0, 0.0),  # revenue 100, profit -10
+        (3, "Southland", "c", "p", 0.0, 10.0, 1.0, 1.0, 1.0, 0.0, 0.0),
+    ]
+    scen = spark.createDataFrame([(1, "none", None, None, None, None)], SCEN)
+    got = {r.market: tuple(r)[2:] for r in sx.market_stress(sx.scenario_grid(profiles(spark, rows), scen)).collect()}
+    assert got["Northland"] == (2, 1100.0, 490.0, 0.0, 490.0 / 1100.0, 1)
+    assert got["Southland"] == (1, 0.0, 0.0, 0.0, 0.0, 1)

@@ -113,3 +113,24 @@ def test_kpis_of_an_empty_screen(spark):
     empty = sc.watch_score(sc.financial_ratios(panel_rows(spark, [])))
     r = sc.watch_kpis(empty).first()
     assert r.latest_year is None and r.companies_latest == 0 and r.high_watch_latest == 0
+
+
+def test_review_pack_shows_trend_and_standing(spark):
+    ratios = sc.financial_ratios(panel_rows(spark, [
+        ("AAA", "X", 2021, 100, 50, 50, 25, 10, 100, 5, 10),
+        ("AAA", "X", 2022, 100, 80, 20, 25, 1, 90, -5, 10),
+        ("AAA", "X", 2024, 100, 50, 50, 25, 10, 100, 5, 10),  # a missing year does not break the trend
+        ("BBB", "X", 2023, 100, 60, 50, 25, 10, 100, 5, 10),
+        ("BBB", "X", 2024, 100, 50, 50, 25, 10, 110, 6, 10),
+        ("CCC", None, 2023, 100, 60, 50, 25, 10, 100, 5, 10),
+        ("CCC", None, 2024, 100, 60, 50, 25, 10, 100, 5, 10),
+    ]))
+    got = {r.ticker: r for r in sc.review_pack(ratios).collect()}
+    assert sorted(r.position for r in got.values()) == [1, 2, 3]
+    a = got["AAA"]
+    assert [h.fiscal_year for h in a.history] == [2022, 2024] and a.high_watch_years == 1
+    assert a.score_change == round(a.history[1].financial_watch_score - a.history[0].financial_watch_score, 1)
+    assert got["BBB"].score_change is None and len(got["BBB"].history) == 1
+    assert (a.peer_percentiles.debt_ratio, got["BBB"].peer_percentiles.debt_ratio) == (0.0, 0.0)  # equal ratios
+    assert (a.peer_percentiles.roe, got["BBB"].peer_percentiles.roe) == (0.0, 1.0)
+    assert set(got["CCC"].peer_percentiles) == {None}

@@ -29,6 +29,9 @@ CASES = [
     (fs.screen_coverage, fs_sql.SCREEN_COVERAGE_SQL),
     (fs.ingest_audit, fs_sql.INGEST_AUDIT_SQL),
     (fs.scored_tables_publish, fs_sql.SCORED_TABLES_PUBLISH_SQL),
+    (fs.panel_industry_peers, fs_sql.PANEL_INDUSTRY_PEERS_SQL),
+    (fs.restated_facts, fs_sql.RESTATED_FACTS_SQL),
+    (rs.products_bought_together, rs_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (fs.filing_watch_screen, fs_sql.SCORED_SQL),
     (rs.approx_top_products, rs_sql.APPROX_TOP_PRODUCTS_SQL),
     (mw.scenario_export, mw_sql.SCENARIO_EXPORT_SQL),
@@ -60,6 +63,7 @@ CASES = [
     (mw.margin_what_if, mw_sql.MARGIN_WHAT_IF_SQL),
     (mw.factor_impacts, mw_sql.FACTOR_IMPACTS_SQL),
     (mw.best_price_change, mw_sql.BEST_PRICE_CHANGE_SQL),
+    (mw.market_stress_report, mw_sql.MARKET_STRESS_SQL),
 ]
 
 
