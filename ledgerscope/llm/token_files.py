@@ -126,9 +126,9 @@ class WordEncoder:
             self.known.clear()
         fold = bytes.lower if self.folded else bytes
         split = [[] if not t or any(s in t for s in self.special) else fold(t.encode()).split() for t in texts]
-        new = set().union(*split) - self.known.keys()
+        new = set().union(*split).difference(self.known)
         ends = {w for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha()} if self.marked else set()
-        new = list((new - ends | {w[:-1] for w in ends} | {w[-1:] for w in ends}) - self.known.keys())
+        new = list((new - ends | {w[:-1] for w in ends} | {w[-1:] for w in ends}).difference(self.known))
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             codes = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
