@@ -59,7 +59,7 @@ class LengthCounter:
         split = [self.pieces(t) if t else [] for t in texts]
         if len(self.lengths) > self.keep:
             self.lengths.clear()
-        new = set().union(*split) - self.lengths.keys()
+        new = set().union(*split).difference(self.lengths)
         for batch in byte_batches(sorted(new, key=len), self.batch_chars):
             codes = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             self.lengths.update(zip(batch, map(len, codes)))
