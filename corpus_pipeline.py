@@ -27,8 +27,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies, once."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
+    """The first document of each group of near copies, once; texts that share 80 % of their shingles are near copies."""
+    kept = near_duplicates(docs, percent=80).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 

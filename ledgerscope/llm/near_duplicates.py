@@ -3,8 +3,8 @@
 1. Each text becomes its set of distinct five-word shingles and a MinHash
    signature. Texts with equal sets form one class and are handled once.
 2. Signatures are cut into bands; classes that agree on a band share a bucket.
-   A pair at the linking similarity misses every band with a chance below one
-   in a million.
+   A pair at similarity 0.85 misses every band with a chance below one in a
+   million, and one at 0.8 with a chance of 5 in 100,000.
 3. Inside a bucket, signatures are compared band by band. After each batch a
    pair is dropped once the posterior chance that its similarity reaches the
    threshold falls below the chosen miss probability. Survivors are verified

@@ -117,3 +117,12 @@ def test_pipeline_stages_on_odd_rows(spark, root_tiny, odd_docs):
         if name != "pieces":
             assert docs.columns == before.columns
     assert {50, 52, 54} <= {r.doc_id for r in docs.collect()} and docs.where("doc_id in (51, 53, 55)").count() == 0
+
+
+def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark, root_tiny):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(200)]
+    changed = [f"x{i}" if i in (30, 70, 110, 150) else w for i, w in enumerate(words)]  # 176 of 216 shingles shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, root_tiny).collect()] == [1]
