@@ -1,7 +1,8 @@
 """Recognise licences by known sentences and ordered rules.
 
-Texts are cut into sentences, which are lower-cased and stripped of punctuation.
-Known sentences are mapped to identifiers. A document's identifiers, in text
+Texts are lower-cased and stripped of punctuation, with a mark at every line break
+and sentence end. A known sentence starts and ends at such marks and may run across
+others, as licence texts are wrapped at any width. A document's identifiers, in text
 order, are matched against the licence rules: a rule holds when its identifiers
 follow each other, with only unknown sentences in between. Rules are tried from
 specific to general, and a matched run is used up, so a full licence text is not
@@ -71,26 +72,23 @@ RULES = [
     ("cc-by-work", "CC-BY-4.0", ["cc-by-work-4"]),
 ]
 
-# Every known sentence holds one of these, so texts without them need no cutting.
+# Every known sentence holds one of these, so texts without them need no search.
 _TELLTALE = r"(?i)licen[cs]e|permission|copyright|warranty|redistribut"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def marked_words(text: Column) -> Column:
+    """Lower-case words with a line feed between them at a line break or sentence end, else a space."""
+    cut = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), r"(?<=[.!?:;])\s+", "\n")
+    return F.regexp_replace(F.regexp_replace(cut, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
 
 
-def known_sentences(docs: DataFrame, sentences: dict[str, str]) -> DataFrame:
-    """(doc_id, position, sentence) for every known sentence in the texts."""
-    cut = F.split("text", r"(?<=[.!?:;])\s+|\s*\n\s*")
-    found = (
-        docs.where(F.col("text").rlike(_TELLTALE))
-        .select("doc_id", F.posexplode(cut).alias("position", "raw"))
-        .where(F.col("raw").rlike(_TELLTALE) | (F.length("raw") > 20))
-        .select("doc_id", "position", normalised(F.col("raw")).alias("words"))
-    )
-    catalogue = docs.sparkSession.createDataFrame(list(sentences.items()), "sentence string, words string")
-    return found.join(F.broadcast(catalogue), "words").select("doc_id", "position", "sentence")
+def known_sentences(text: Column, sentences: dict[str, str]) -> Column:
+    """The identifiers of the known sentences in a text, in order; of two that start together the longer counts."""
+    longest_first = sorted(sentences.values(), key=len, reverse=True)
+    any_known = r"(?<=\n)(?:" + "|".join(s.replace(" ", r"[ \n]") for s in longest_first) + r")(?=\n)"
+    identifiers = F.create_map(*(F.lit(x) for identifier, words in sentences.items() for x in (words, identifier)))
+    found = F.regexp_extract_all(marked_words(text), F.lit(any_known), F.lit(0))
+    return F.transform(found, lambda s: identifiers[F.translate(s, "\n", " ")])
 
 
 def licence_matches(
@@ -102,12 +100,13 @@ def licence_matches(
     meet no rule. Repeated rows count as one document. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    ordered = known_sentences(docs, sentences).distinct().groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "sentence"))).alias("found")
+    found = docs.where(F.col("text").rlike(_TELLTALE)).select("doc_id", known_sentences(F.col("text"), sentences).alias("found"))
+    # Rows of one document stay apart, so that no rule is met across them.
+    row = F.concat(F.lit("|"), F.concat_ws("||", "found"), F.lit("|"))
+    ordered = found.where(F.size("found") > 0).groupBy("doc_id").agg(
+        F.concat_ws("#", F.sort_array(F.collect_set(row))).alias("left")
     )
-    left = F.concat(F.lit("|"), F.concat_ws("||", F.col("found.sentence")), F.lit("|"))
     counts = []
-    ordered = ordered.select("doc_id", left.alias("left"))
     for i, (rule, licence, ids) in enumerate(rules):
         run = "".join(f"|{s}|" for s in ids)
         size = F.length("left") - F.length(F.replace("left", F.lit(run), F.lit("")))

@@ -1,6 +1,7 @@
 """Quality rules, page texts, licences, shards and the whole pipeline."""
 
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -77,6 +78,46 @@ def test_licence_rules(spark, odd_docs):
     assert licence_matches(odd_docs).count() == 0
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
+version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU General Public License for details."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software is distributed on an "AS IS" BASIS."""
+
+
+def test_licence_texts_wrapped_at_any_width(spark):
+    rules = ["mit-text", "bsd-3-text", "gpl-3-file-header", "apache-2-file-header"]
+    texts, want = [], set()
+    for rule, text in zip(rules, (MIT, BSD, GPL, APACHE)):
+        for width, sign in ((40, ""), (75, ""), (75, " * "), (10_000, "")):
+            lines = [line for part in text.split("\n\n") for line in [*textwrap.wrap(part, width, break_long_words=False, break_on_hyphens=False), ""]]
+            want.add((len(texts), rule, 1))
+            texts.append("int x;\n" + "\n".join(sign + line for line in lines) + "\nint y;")
+    got = licence_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.rule, r.times) for r in got} == want
+
+
 def test_best_fit_takes_the_tightest_shard():
     assert best_fit([7, 6, 3, 3, 2], 10) == [0, 1, 0, 1, 2]
     sizes = sorted((i * 7919 % 1000 + 1 for i in range(3000)), reverse=True)
