@@ -33,7 +33,8 @@ LONG_WORDS, STOP_SHARE, LINK_SHARE = 12, 0.2, 0.5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|svg|textarea|select|iframe|head|title)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"|<svg\b[^>]*/>"  # an empty drawing; other elements here cannot close themselves
+    r"|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""",
     re.S | re.I,

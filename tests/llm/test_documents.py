@@ -56,6 +56,11 @@ def test_article_text_without_page_furniture():
     assert main_text(PAGE % f"<div><h2>Title</h2><p>{long}</p><p>Yes.</p></div>") == f"Title\n{long}\nYes."
 
 
+def test_open_head_and_empty_drawing_hide_no_text():
+    assert main_text("<html><head><title>T</title><meta charset=utf-8><body><article><p>Text</article>") == "Text"
+    assert main_text("<article><p>One <svg class='i'/>two<p>Three <svg><text>x</text></svg>four</article>") == "One two\nThree four"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain &lt;text"), (4, "u", "<p>a<!-- x"), (4, "u", "<p>a<!-- x"), (None, "u", "<div" * 3)]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
