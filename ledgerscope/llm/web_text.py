@@ -6,6 +6,10 @@ length together with the share of stop words. Short or unusual blocks stay open.
 In the second pass an open block takes the label of the nearest decided block in
 its section. The body of a marked article keeps its short and odd paragraphs, and
 so does a page of open blocks only that marks no article.
+
+Names of classes mislead, and some pages stand in one form as a whole. So a form,
+and an article in a container whose name marks it as something else, count as text
+if they hold much running text, or no less than the rest of the page.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ STOP_WORDS = frozenset(
     " sa se ses son sont sur un une vous"
     " al como con del el ella era esta este fue ha las lo los más no para pero por se sin su sus una y ya".split()
 )
-LONG_WORDS, STOP_SHARE, LINK_SHARE = 12, 0.2, 0.5
+LONG_WORDS, STOP_SHARE, LINK_SHARE, MUCH_TEXT = 12, 0.2, 0.5, 100
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
@@ -45,15 +49,19 @@ _BLOCKS = frozenset(
     " thead tr ul".split()
 )
 _VOID = frozenset({"hr"})
-_ASIDE = frozenset("nav header footer aside form menu dialog fieldset".split())
+_ASIDE = frozenset("nav header footer aside menu dialog fieldset".split())
 _TEXT = frozenset({"article", "main"})
-# Words in class, id and role attributes that mark what is not the article.
-_ASIDE_WORDS = re.compile(
-    r"(?:^|[\s\"'=_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|copyright|disqus|footer"
-    r"|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|site-header|social"
-    r"|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s\"'_-])",
-    re.I,
+# Names in class, id and role attributes that mark what is not the article: one of these words, alone or with
+# words of place and shape. Other companions change the meaning, as in has-sidebar or category-social.
+_ASIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|copyright|disqus|footer|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)"
+)
+_COMPANION = (
+    r"(?:area|article|articles|bar|block|body|bottom|box|button|buttons|container|div|entry|form|global|header|icons|inner|item|items"
+    r"|left|links|list|main|mobile|page|post|posts|primary|right|secondary|section|signup|site|slot|top|unit|widgets|wrap|wrapper|\d+)"
 )
+_ASIDE_NAME = re.compile(rf"(?:{_COMPANION}[_-]+)*{_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|{_COMPANION}))*", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -65,12 +73,13 @@ class Block:
     aside: bool
     section: int
     paragraph: bool
+    trial: tuple[str, int] | None  # the form or article, by name and place, whose text decides whether it counts
 
 
 def page_blocks(html: str) -> tuple[list[Block], dict[int, bool]]:
     """The non-empty blocks of a page in order, and whether each section is an article."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, int]] = []  # name, aside, section
+    open_tags: list[tuple[str, int, int, tuple[str, int] | None]] = []  # name, aside (1 by name, 2 by kind), section, trial
     sections = {0: False}
     parts: list[str] = []
     at = linked = links = 0
@@ -79,8 +88,9 @@ def page_blocks(html: str) -> tuple[list[Block], dict[int, bool]]:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            name, aside, section = open_tags[-1] if open_tags else ("", False, 0)
-            blocks.append(Block(text, linked, aside, section, name in ("p", "pre", "blockquote") or name[:1] == "h" and name[1:].isdigit()))
+            name, aside, section, trial = open_tags[-1] if open_tags else ("", 0, 0, None)
+            paragraph = name in ("p", "pre", "blockquote") or name[:1] == "h" and name[1:].isdigit()
+            blocks.append(Block(text, linked, aside > 0, section, paragraph, trial))
         parts.clear()
         linked = 0
 
@@ -110,14 +120,20 @@ def page_blocks(html: str) -> tuple[list[Block], dict[int, bool]]:
             elif name not in _VOID:
                 if open_tags and open_tags[-1][0] == "p":
                     open_tags.pop()  # a block ends an open paragraph
-                _, aside, section = open_tags[-1] if open_tags else ("", False, 0)
-                named = name not in ("html", "body") and any(_ASIDE_WORDS.search(n) for n in _NAMES.findall(m[4]))
-                inside = sections[section]
-                aside = aside or named or name in _ASIDE and not (inside and name == "header")
+                _, aside, section, trial = open_tags[-1] if open_tags else ("", 0, 0, None)
+                names = " ".join(n.strip("\"'") for n in _NAMES.findall(m[4])).split()
+                if name in _ASIDE and not (sections[section] and name == "header"):
+                    aside = 2
+                elif name != "body" and any(map(_ASIDE_NAME.fullmatch, names)):
+                    aside = max(aside, 1)
+                elif name in _TEXT and (aside == 1 or trial and not aside):
+                    aside, trial = 0, (name, at)
+                elif name == "form" and not aside:
+                    trial = (name, at)
                 if name in _TEXT and not aside:
                     section = len(sections)
                     sections[section] = True
-                open_tags.append((name, aside, section))
+                open_tags.append((name, aside, section, trial))
     text(html[at:])
     close()
     return blocks, sections
@@ -127,6 +143,7 @@ def main_text(html: str | None) -> str:
     """The blocks of the main text joined by line feeds; empty if there are none."""
     blocks, sections = page_blocks(html or "")
     labels: list[bool | None] = []
+    running: dict[tuple[str, int] | None, int] = {None: 0}  # words of long plain blocks, by trial
     for b in blocks:
         words = b.text.lower().split()
         dense = b.linked > LINK_SHARE * len(b.text)
@@ -134,8 +151,15 @@ def main_text(html: str | None) -> str:
             labels.append(False)
         elif not dense and len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
             labels.append(True)
+            running[b.trial] = running.get(b.trial, 0) + len(words)
         else:
             labels.append(None)
+    for i, b in enumerate(blocks):
+        if b.trial and not b.aside:
+            own = running.get(b.trial, 0)
+            if own < min(running[None], MUCH_TEXT) or not own and b.trial[0] == "form":
+                b.aside, labels[i] = True, False
+    marked = any(sections[b.section] for b in blocks if not b.aside)
     # Nearest decided label on either side, within the section; what stands aside says nothing about its neighbours.
     before: list[tuple[int, bool] | None] = []
     after: list[tuple[int, bool] | None] = []
@@ -152,7 +176,7 @@ def main_text(html: str | None) -> str:
         label = labels[i]
         if label is None:
             near = [x for x in (before[i], after[i]) if x]
-            nearest = min(near, key=lambda x: (abs(x[0] - i), not x[1]))[1] if near else len(sections) == 1
+            nearest = min(near, key=lambda x: (abs(x[0] - i), not x[1]))[1] if near else not marked
             label = sections[b.section] or nearest
         if label:
             kept.append(b.text)

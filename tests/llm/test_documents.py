@@ -61,6 +61,22 @@ def test_open_head_and_empty_drawing_hide_no_text():
     assert main_text("<article><p>One <svg class='i'/>two<p>Three <svg><text>x</text></svg>four</article>") == "One two\nThree four"
 
 
+def test_misleading_containers_keep_the_article():
+    long = "This is the text of the page and it has all of the words that are in it for you."
+    text = f"<h1>Title</h1><p>{long}</p><p>Short.</p>"
+    for page in (
+        f"<div class='content has-sidebar'>{text}</div>", f"<div class='no-sidebar'>{text}</div>",
+        f"<article class='post category-social'>{text}</article>", f"<form id='aspnetForm'><div>{text}</div></form>",
+        f"<div class='widget'><article>{text}</article></div>", f"<form><main>{text}</main></form>",
+    ):
+        assert main_text(f"<body class='sidebar'><nav>Home</nav>{page}<footer>{long}</footer>") == f"Title\n{long}\nShort.", page
+    beside = (
+        f"<div class='related-posts'><article><p>{long[:60]}</p></article></div><form><p>{long[:60]}</p></form>"
+        f"<ol class='comment-list'><li><article class='comment-body'><p>{long}</p></article></ol><div class='main-sidebar'>{long}</div>"
+    )
+    assert main_text(f"<article>{text}</article>{beside}") == f"Title\n{long}\nShort."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain &lt;text"), (4, "u", "<p>a<!-- x"), (4, "u", "<p>a<!-- x"), (None, "u", "<div" * 3)]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
