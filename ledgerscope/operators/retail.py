@@ -28,9 +28,12 @@ from .ranking import ordinal_rank, quartile_from_rank, top_k
 
 REQUIRED_COLUMNS = ("InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
 
-# Exact types for money: quantities and prices as landed, and their product.
+# Numbers as landed, with room for the digits of a double written as text.
+LANDED_EXACT = "decimal(38,16)"
+# Quantities and prices whose product is exact, and the type of that product.
 QUANTITY_EXACT = "decimal(20,7)"
 PRICE_EXACT = "decimal(20,9)"
+REVENUE_EXACT = "decimal(38,13)"
 
 CLEANING_RULES = (
     "Dropped lines whose trimmed invoice number starts with 'C' (cancellations), lines missing an invoice "
@@ -56,11 +59,18 @@ INVALID_REASONS = (
 )
 
 
-def _exact_number(text: Column, decimal_type: str) -> Column:
-    """Decimal from number text; reading a value that the type would null or round is an error."""
-    exact, value = parse_decimal_text(text, decimal_type), parse_decimal_text(text)
-    lost = F.raise_error(F.concat(F.lit(f"number does not fit {decimal_type}: "), text))
-    return F.when(value.isNull() | (exact.cast("double") == value), exact).otherwise(lost)
+def _exact_number(text: Column) -> Column:
+    """Decimal from number text; only a number of more than 22 whole digits, which no sum could hold, is an error."""
+    exact = parse_decimal_text(text, LANDED_EXACT)
+    lost = F.raise_error(F.concat(F.lit(f"number does not fit {LANDED_EXACT}: "), text))
+    return F.when(parse_decimal_text(text).isNull() | exact.isNotNull(), exact).otherwise(lost)
+
+
+def line_revenue() -> Column:
+    """Quantity times price of a typed line: exact for usual numbers, by doubles for very long or large ones."""
+    quantity, price = F.col("quantity_exact").try_cast(QUANTITY_EXACT), F.col("unit_price_exact").try_cast(PRICE_EXACT)
+    usual = (quantity == F.col("quantity_exact")) & (price == F.col("unit_price_exact"))
+    return F.when(usual, quantity * price).otherwise((F.col("quantity") * F.col("unit_price")).cast(REVENUE_EXACT))
 
 
 def typed_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -79,10 +89,10 @@ def typed_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
         invoice_no.alias("invoice_no"),
         stock.alias("stock_code"),
         parse_decimal_text(F.col("Quantity")).alias("quantity"),
-        _exact_number(F.col("Quantity"), QUANTITY_EXACT).alias("quantity_exact"),
+        _exact_number(F.col("Quantity")).alias("quantity_exact"),
         parse_exact_timestamp_ntz(F.col("InvoiceDate")).alias("invoice_ts"),
         parse_decimal_text(F.col("UnitPrice")).alias("unit_price"),
-        _exact_number(F.col("UnitPrice"), PRICE_EXACT).alias("unit_price_exact"),
+        _exact_number(F.col("UnitPrice")).alias("unit_price_exact"),
         parse_whole_number(F.col("CustomerID")).alias("customer_id"),
         F.col("Country").alias("country"),
         *([F.col("ingested_at")] if "ingested_at" in raw.columns else []),
@@ -149,7 +159,7 @@ def clean_lines(typed: DataFrame) -> DataFrame:
     return parse_once(typed).where(F.col("is_valid")).withColumns(
         {
             "revenue": F.col("quantity") * F.col("unit_price"),
-            "revenue_exact": F.col("quantity_exact") * F.col("unit_price_exact"),
+            "revenue_exact": line_revenue(),
             "month": F.format_string("%04d-%02d", F.year("invoice_ts"), F.month("invoice_ts")),
         }
     )
@@ -162,7 +172,6 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 def retail_overview(typed: DataFrame) -> DataFrame:
     """Raw, clean and excluded counts, clean date range, distinct customers and orders, revenue."""
     valid = F.col("is_valid")
-    revenue_exact = F.col("quantity_exact") * F.col("unit_price_exact")
     agg = typed.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(valid).alias("clean_rows"),
@@ -170,7 +179,7 @@ def retail_overview(typed: DataFrame) -> DataFrame:
         F.max(F.when(valid, F.to_date("invoice_ts"))).alias("date_end"),
         F.count_distinct(F.when(valid, F.col("customer_id"))).alias("customers"),
         F.count_distinct(F.when(valid, F.col("invoice_no"))).alias("orders"),
-        F.sum(F.when(valid, revenue_exact)).alias("revenue_exact"),
+        F.sum(F.when(valid, line_revenue())).alias("revenue_exact"),
     )
     return agg.select(
         F.col("raw_rows").cast("bigint"),

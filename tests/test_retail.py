@@ -130,8 +130,16 @@ def test_large_small_and_long_numbers_are_kept_exactly(spark):
     assert [(float(r.quantity_exact), float(r.unit_price_exact)) for r in rows] == [(float(q), float(p)) for q, p in texts]
 
 
-def test_a_number_that_cannot_be_summed_exactly_is_an_error(spark):
-    typed = rt.typed_lines(raw(spark, [line(price="0.12345678901234")]))
+def test_every_readable_number_counts_in_the_revenue(spark):
+    prices = ["2.5500000000000003", "0.12345678901234", "0.12345678901234567", "123456789012", "5"]
+    typed = rt.typed_lines(raw(spark, [line(qty="3", price=p) for p in prices]))
+    want = round(sum(3 * float(p) for p in prices), 2)
+    assert rt.monthly_kpis(rt.clean_lines(typed)).first().revenue == want
+    assert rt.retail_overview(typed).first().revenue == want
+
+
+def test_a_number_that_no_sum_could_hold_is_an_error(spark):
+    typed = rt.typed_lines(raw(spark, [line(price="1" + "0" * 30)]))
     assert typed.select("is_valid").first().is_valid
     with pytest.raises(Exception, match="does not fit"):
         rt.monthly_kpis(rt.clean_lines(typed)).collect()
