@@ -6,9 +6,9 @@ holds it, found in a balanced tree. Given a capacity, this opens few shards; giv
 a number of shards, the smallest capacity that suffices is sought by bisection,
 which makes the sizes nearly equal.
 
-The driver packs a bounded summary: groups above a fixed share of all bytes stand
-alone, and all smaller ones are first gathered by hash into a fixed number of
-parcels.
+The driver packs a summary: groups above a certain share of all bytes stand alone,
+and all smaller ones are first gathered by hash into parcels. Their number grows
+with the number of shards needed, so that a parcel is small against a shard.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm.texts import stored
 
-PARCELS = 4096
+PARCELS, SHARD_PARCELS = 4096, 32  # at least, and for each shard that a given capacity needs
 
 
 class CapacityTree:
@@ -116,10 +116,11 @@ def pack_shards(docs: DataFrame, shards: int = 8, capacity: int | None = None) -
     )
     groups = rows.groupBy("group", "size", "text_crc32").agg(F.sum("size").alias("bytes"))
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    # At most PARCELS groups reach this share, so they fit on the driver and in a broadcast.
-    large = groups.where(F.col("bytes") * PARCELS >= total).select("group", "size", "text_crc32")
+    count = max(PARCELS, SHARD_PARCELS * -(-total // capacity)) if capacity else PARCELS
+    # At most ``count`` groups reach this share, so they fit on the driver and in a broadcast.
+    large = groups.where(F.col("bytes").cast("decimal(38,0)") * count >= total).select("group", "size", "text_crc32")
     large = large.withColumn("own", F.lit(True))
-    parcel = F.when(F.col("own"), F.concat_ws("-", "group", "size", "text_crc32")).otherwise(F.pmod("group", F.lit(PARCELS)).cast("string"))
+    parcel = F.when(F.col("own"), F.concat_ws("-", "group", "size", "text_crc32")).otherwise(F.pmod("group", F.lit(count)).cast("string"))
     placed = rows.join(F.broadcast(large), ["group", "size", "text_crc32"], "left").withColumn("parcel", parcel)
     parcels = placed.groupBy("parcel").agg(F.sum("size").alias("bytes")).collect()
     parcels.sort(key=lambda p: (-p.bytes, p.parcel))

@@ -169,6 +169,12 @@ def test_shards_hold_every_row_once(spark, odd_docs, odd_texts):
     assert pack_shards(odd_docs.limit(0)).count() == 0
 
 
+def test_no_shard_of_many_exceeds_the_capacity(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat(id, repeat('x', 990)) AS text")
+    loads = [r.bytes for r in pack_shards(docs, capacity=3100).groupBy("shard").agg({"size": "sum"}).toDF("shard", "bytes").collect()]
+    assert max(loads) <= 3100 and len(loads) == 6667
+
+
 def test_pipeline_stages_on_odd_rows(spark, root_tiny, odd_docs):
     import corpus_pipeline
 
