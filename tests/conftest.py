@@ -1,26 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the landed tables."""
+"""Shared fixtures: one local Spark session and the landed table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "filers",
-    "filing_documents",
-    "invoice_lines",
-    "series_catalog",
-    "series_observations",
-    "market_events",
-    "market_profiles",
-    "shock_scenarios",
-)
-
 
 def data_root(scale: str) -> str:
     base = os.environ["TEST_DATA_DIR"]
@@ -58,51 +45,3 @@ def root_tiny():
 @pytest.fixture(scope="session")
 def root_odd():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
-def duck_for(root: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if hasattr(v, "as_tuple"):  # Decimal
-        return float(v)
-    return v
-
-
-def _sort_key(row, digits):
-    out = []
-    for x in row:
-        if isinstance(x, float) and not (math.isnan(x) or math.isinf(x)):
-            x = round(x, digits)
-        out.append((x is None, str(type(x)), str(x)))
-    return tuple(out)
-
-
-def normalise(rows, digits=6):
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: _sort_key(r, digits))
-
-
-def _close(a, b):
-    if isinstance(a, float) and isinstance(b, float):
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(spark_df, con, sql, digits=6):
-    got = normalise([tuple(r) for r in spark_df.collect()], digits)
-    want = normalise(con.execute(sql).fetchall(), digits)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert _close(g, w), f"{g} != {w}"

@@ -2,7 +2,6 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
 from ledgerscope.plans import event_shock_map as es
 from ledgerscope.plans import event_shock_map_sql as es_sql
 from ledgerscope.plans import filing_screen as fs
@@ -11,6 +10,7 @@ from ledgerscope.plans import margin_what_if as mw
 from ledgerscope.plans import margin_what_if_sql as mw_sql
 from ledgerscope.plans import retail_summary as rs
 from ledgerscope.plans import retail_summary_sql as rs_sql
+from tests_support import assert_same_rows, duck_for
 
 CASES = [
     (fs.annual_facts, fs_sql.ANNUAL_FACTS_SQL),

@@ -8,13 +8,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
 from ledgerscope.operators import filings as fl
 from ledgerscope.operators import retail as rt
 from ledgerscope.plans import streaming_jobs as sj
 from ledgerscope.plans import streaming_jobs_sql as sj_sql
 from ledgerscope.streaming import invoice_stream as ist
 from ledgerscope.streaming import upserts as ups
+from tests_support import assert_same_rows, duck_for
 
 RAW = (
     "InvoiceNo string, StockCode string, Description string, Quantity string, InvoiceDate string, "
