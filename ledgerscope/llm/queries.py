@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscope.llm.decontamination import benchmark_leaks
 from ledgerscope.llm.katz import katz_scores
@@ -19,8 +20,10 @@ from ledgerscope.llm.quality import quality_rules
 from ledgerscope.llm.shards import pack_shards
 from ledgerscope.llm.token_counts import token_counts
 from ledgerscope.llm.token_files import read_token_digests, write_token_files
+from ledgerscope.llm.warc import read_warc, write_warc
 from ledgerscope.llm.web_text import extract_text
 from ledgerscope.sources.tables import read_table
+from ledgerscope.workspace import run_folder
 
 
 def tokenizer_file(name: str) -> bytes:
@@ -76,3 +79,21 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is under a model of the others."""
     return katz_scores(read_table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all web pages, equal ones once, and list the records read back."""
+    path = f"{run_folder(spark, 'warc')}/archives"
+    write_warc(read_table(spark, root, "pages"), path)
+
+    def page(record_id: str):
+        return F.regexp_extract(record_id, "page:(-?[0-9]+)", 1).cast("bigint")
+
+    return read_warc(spark, path).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
+        "problem",
+    )
