@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.llm.alignment import aligned_tokens
 from ledgerscope.llm.decontamination import benchmark_leaks
 from ledgerscope.llm.katz import katz_scores
 from ledgerscope.llm.licences import licence_matches
@@ -97,3 +98,11 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
         "problem",
     )
+
+
+def document_token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies fall together in every document, and how usual these links are."""
+    files = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    links = aligned_tokens(read_table(spark, root, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return links.withColumn("groups_sha256", digest).drop("groups")
