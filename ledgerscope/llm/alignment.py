@@ -37,8 +37,8 @@ _SPACED = re.compile(r"(?<=\S)(?= )")
 # How byte-level tokenizers split a text before they merge bytes.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACE = "\u2581"  # stands for a space in pieces
-_SHARD_BITS, _FAN = 8, 64  # shards of the pair table; tasks whose counts are added at a time
-_KEEP = 250_000  # units that a worker remembers
+_SHARD_BITS, _FAN = 6, 64  # shards of the pair table; tasks whose counts are added at a time
+_KEEP = 600_000  # units that a worker remembers
 _HELD_PAIRS = 4_000_000  # pairs whose counts a worker holds
 
 
@@ -78,23 +78,28 @@ class Aligner:
         ids = self.pieces.encode([p.removeprefix(" ") for p in parts], num_threads=1)
         ids = [(b or [self.space]) if p[0] == " " else b[1:] for p, b in zip(parts, ids)]
         entry = self.entries.__getitem__
-        if b"".join(b"".join(map(entry, b)) for b in ids) != "".join(parts).encode():
+        if b"".join(map(entry, chain.from_iterable(ids))) != "".join(parts).encode():
             ids = [b if b"".join(map(entry, b)) == p.encode() else [] for p, b in zip(parts, ids)]
         return ids
 
-    def align(self, parts: list[str]) -> tuple[list[str], Aligned]:
+    def align(self, parts: list[str]) -> tuple[tuple[str, ...], Aligned]:
         """The units that both sides give back byte by byte, and how their tokens are linked."""
         ids = self._piece_ids(parts)
-        both = [(p, b) for p, b in zip(parts, ids) if b]
-        # Units that end in a word can be encoded in one go, as the next one starts with white space.
-        both.sort(key=lambda unit: unit[0][-1].isspace())
-        parts, ids = [p for p, _ in both], [b for _, b in both]
-        words = sum(not p[-1].isspace() for p in parts)
-        a = self.bytes.encode_ordinary("".join(parts[:words]))
-        for p in parts[words:]:
-            a += self.bytes.encode_ordinary(p)
-        a, b = np.array(a, np.int64), np.array([i for part in ids for i in part], np.int64)
-        return parts, Aligned(a, b, np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b]), np.cumsum([len(p.encode()) for p in parts]))
+        # Units that end in a word are encoded in one go, as the next one starts with white space. The others follow.
+        blank = [bool(b) and p[-1].isspace() for p, b in zip(parts, ids)]
+        order = [i for i, b in enumerate(ids) if b and not blank[i]], [i for i, last in enumerate(blank) if last]
+        a = self.bytes.encode_ordinary("".join([parts[i] for i in order[0]]))
+        for i in order[1]:
+            a += self.bytes.encode_ordinary(parts[i])
+        parts, ids = zip(*[(parts[i], ids[i]) for i in chain(*order)]) if a else ((), ())
+        a, b = np.array(a, np.int64), np.fromiter(chain.from_iterable(ids), np.int64)
+        sizes = np.fromiter(map(len, map(str.encode, parts)), np.int64, len(parts))
+        return parts, Aligned(a, b, np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b]), np.cumsum(sizes))
+
+
+def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which values are among the others; both ascend, and the others reach as far."""
+    return others[np.searchsorted(others, values)] == values
 
 
 @dataclass
@@ -109,25 +114,30 @@ class Aligned:
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Each linked pair as one number, and its unit: a pair overlaps between two neighbouring ends of either side."""
-        cuts = np.union1d(self.a_ends, self.b_ends)
+        cuts = np.sort(np.concatenate([self.a_ends, self.b_ends[~_among(self.b_ends, self.a_ends)]]), kind="stable")
         pairs = self.a[np.searchsorted(self.a_ends, cuts)] << 32 | self.b[np.searchsorted(self.b_ends, cuts)]
         return pairs.astype(np.uint64), np.searchsorted(self.ends, cuts)
 
-    def groups(self) -> tuple[list[str], np.ndarray]:
-        """Every unit's groups as text, and the numbers of A tokens, B tokens and groups in it."""
-        shared = np.intersect1d(self.a_ends, self.b_ends)
-        sides, n = [], len(self.ends)
-        for side, (ids, ends) in enumerate(((self.a, self.a_ends), (self.b, self.b_ends))):
-            after = np.where(np.isin(ends, self.ends), 2, np.isin(ends, shared)) if side else np.isin(ends, shared)
-            sides.append((np.searchsorted(shared, ends) * 2 + side, ids * 5 + np.array([0, 1] if not side else [2, 3, 4])[after.astype(int)]))
-        place, codes = (np.concatenate(x) for x in zip(*sides))
-        codes = codes[np.argsort(place, kind="stable")]
-        marks = (",", "|", ",", ";", "\n")
-        text = "".join([f"{c // 5}{marks[c % 5]}" for c in codes.tolist()])
+    def groups(self, names: list[str]) -> tuple[list[str], np.ndarray]:
+        """Every unit's groups as text, and the numbers of A tokens, B tokens and groups in it.
+
+        ``names`` are those of :func:`marked_numbers`.
+        """
+        shared, n = self.a_ends[_among(self.a_ends, self.b_ends)], len(self.ends)
+        a_mark = _among(self.a_ends, shared)
+        b_mark = np.where(_among(self.b_ends, self.ends), 3, 2 * _among(self.b_ends, shared))
+        place = np.concatenate([2 * np.searchsorted(shared, self.a_ends), 2 * np.searchsorted(shared, self.b_ends) + 1])
+        codes = np.concatenate([4 * self.a + a_mark, 4 * self.b + b_mark])[np.argsort(place, kind="stable")]
+        text = "".join(map(names.__getitem__, codes.tolist()))
         sizes = [np.bincount(np.searchsorted(self.ends, ends), minlength=n) for ends in (self.a_ends, self.b_ends, shared)]
         return text.split("\n")[:-1], np.stack(sizes, axis=1)
 
 
+def marked_numbers(n: int) -> list[str]:
+    """Every id followed by what may stand after it: more of its side, the other side, a new group or the unit's end."""
+    return [f"{i}{mark}" for i in range(n) for mark in ",|;\n"]
+
+
 class PairCounts:
     """Counts of linked pairs, found by minimal perfect hashes; ``best`` is each B id's highest count."""
 
@@ -287,15 +297,17 @@ def _look_up(aligner_files: tuple[str, bytes], counts, keep_text: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, table = Aligner(*aligner_files), PairCounts(*counts.value)
+        marked = marked_numbers(max(map(len, aligner.sizes)))
         known = None
         for part, texts in _text_slices(batches):
             if known is None or known.n > _KEEP:
                 known, groups, sums = Units(aligner), [""], [np.zeros((1, 6), np.int64)]
             for _, aligned in known.learn(texts):
                 pairs, unit = aligned.links()
-                count = table.find(pairs)
+                distinct, at = np.unique(pairs, return_inverse=True)
+                count = table.find(distinct)[at]
                 best = (count > 0) & (count == table.best[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)])
-                names, sizes = aligned.groups()
+                names, sizes = aligned.groups(marked)
                 groups += names
                 # Links of a unit stand together, and each unit has at least one.
                 firsts = np.searchsorted(unit, np.arange(len(names)))
