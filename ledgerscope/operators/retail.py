@@ -1,8 +1,8 @@
 """Retail invoice analytics: raw lines to clean sales, KPIs and RFM segments.
 
 Money is summed as exact decimals parsed straight from the landed text, so
-totals do not depend on how Spark partitions the lines; results are rounded
-half to even only at the end. Every aggregate is partial (map-side), so a
+totals do not depend on how Spark partitions the lines; only lines of absurd
+size are summed as doubles beside them. Results are rounded half to even at the end. Every aggregate is partial (map-side), so a
 wholesale customer or a dominant country never lands whole in one task.
 Table-wide scalars (latest date, totals, customer count) are scalar
 subqueries, computed once and inlined, never collected by hand.
@@ -34,6 +34,8 @@ LANDED_EXACT = "decimal(38,16)"
 QUANTITY_EXACT = "decimal(20,7)"
 PRICE_EXACT = "decimal(20,9)"
 REVENUE_EXACT = "decimal(38,13)"
+# From here on numbers and revenues are summed as doubles, so that decimal sums never overflow.
+LARGE_NUMBER, LARGE_REVENUE = 1e14, 1e15
 
 CLEANING_RULES = (
     "Dropped lines whose trimmed invoice number starts with 'C' (cancellations), lines missing an invoice "
@@ -60,17 +62,37 @@ INVALID_REASONS = (
 
 
 def _exact_number(text: Column) -> Column:
-    """Decimal from number text; only a number of more than 22 whole digits, which no sum could hold, is an error."""
-    exact = parse_decimal_text(text, LANDED_EXACT)
-    lost = F.raise_error(F.concat(F.lit(f"number does not fit {LANDED_EXACT}: "), text))
-    return F.when(parse_decimal_text(text).isNull() | exact.isNotNull(), exact).otherwise(lost)
+    """Decimal from number text, null for numbers too large to be summed as decimals."""
+    return F.when(F.abs(parse_decimal_text(text)) < LARGE_NUMBER, parse_decimal_text(text, LANDED_EXACT))
 
 
-def line_revenue() -> Column:
-    """Quantity times price of a typed line: exact for usual numbers, by doubles for very long or large ones."""
-    quantity, price = F.col("quantity_exact").try_cast(QUANTITY_EXACT), F.col("unit_price_exact").try_cast(PRICE_EXACT)
-    usual = (quantity == F.col("quantity_exact")) & (price == F.col("unit_price_exact"))
-    return F.when(usual, quantity * price).otherwise((F.col("quantity") * F.col("unit_price")).cast(REVENUE_EXACT))
+def line_revenue(units: str = "quantity") -> Column:
+    """``units`` times price of a typed line, in two parts that are summed apart.
+
+    ``exact`` holds revenue below :data:`LARGE_REVENUE`, and ``large`` is a double that
+    holds revenue from there on; the other part is zero. So sums of usual lines are exact,
+    and no number is too large to be counted.
+    """
+    quantity, price = F.col(f"{units}_exact").try_cast(QUANTITY_EXACT), F.col("unit_price_exact").try_cast(PRICE_EXACT)
+    usual = (quantity == F.col(f"{units}_exact")) & (price == F.col("unit_price_exact"))
+    revenue = F.col(units) * F.col("unit_price")
+    exact = F.when(usual, quantity * price).otherwise(revenue.try_cast(REVENUE_EXACT))
+    small = F.abs(revenue) < LARGE_REVENUE
+    return F.struct(
+        F.when(small, exact).otherwise(F.lit(0).cast(REVENUE_EXACT)).alias("exact"),
+        F.when(small, F.lit(0.0)).otherwise(revenue).alias("large"),
+    )
+
+
+def revenue_sum(parts: str = "revenue_parts") -> Column:
+    """Sum of :func:`line_revenue` values or of such sums; sums compare by size."""
+    exact, large = F.sum(F.col(parts)["exact"]), F.sum(F.col(parts)["large"])
+    return F.struct((exact.cast("double") + large).alias("total"), exact.alias("exact"), large.alias("large"))
+
+
+def money(total: str) -> Column:
+    """A :func:`revenue_sum` in whole cents; large sums have no cents to round."""
+    return F.when(F.col(total)["large"] == 0, money_round(F.col(total)["exact"])).otherwise(F.col(total)["total"])
 
 
 def typed_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -159,7 +181,7 @@ def clean_lines(typed: DataFrame) -> DataFrame:
     return parse_once(typed).where(F.col("is_valid")).withColumns(
         {
             "revenue": F.col("quantity") * F.col("unit_price"),
-            "revenue_exact": line_revenue(),
+            "revenue_parts": line_revenue(),
             "month": F.format_string("%04d-%02d", F.year("invoice_ts"), F.month("invoice_ts")),
         }
     )
@@ -172,14 +194,14 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 def retail_overview(typed: DataFrame) -> DataFrame:
     """Raw, clean and excluded counts, clean date range, distinct customers and orders, revenue."""
     valid = F.col("is_valid")
-    agg = typed.agg(
+    agg = typed.withColumn("revenue_parts", F.when(valid, line_revenue())).agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(valid).alias("clean_rows"),
         F.min(F.when(valid, F.to_date("invoice_ts"))).alias("date_start"),
         F.max(F.when(valid, F.to_date("invoice_ts"))).alias("date_end"),
         F.count_distinct(F.when(valid, F.col("customer_id"))).alias("customers"),
         F.count_distinct(F.when(valid, F.col("invoice_no"))).alias("orders"),
-        F.sum(F.when(valid, line_revenue())).alias("revenue_exact"),
+        revenue_sum("revenue_parts").alias("revenue"),
     )
     return agg.select(
         F.col("raw_rows").cast("bigint"),
@@ -189,13 +211,13 @@ def retail_overview(typed: DataFrame) -> DataFrame:
         "date_end",
         F.col("customers").cast("bigint"),
         F.col("orders").cast("bigint"),
-        F.coalesce(money_round(F.col("revenue_exact")), F.lit(0.0)).alias("revenue"),
+        F.coalesce(money("revenue"), F.lit(0.0)).alias("revenue"),
     )
 
 
 def _kpi_aggs() -> list[Column]:
     return [
-        F.sum("revenue_exact").alias("revenue_exact"),
+        revenue_sum().alias("revenue_total"),
         F.count_distinct("invoice_no").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
     ]
@@ -206,10 +228,10 @@ def monthly_kpis(clean: DataFrame) -> DataFrame:
     g = clean.groupBy("month").agg(*_kpi_aggs())
     return g.select(
         "month",
-        money_round(F.col("revenue_exact")).alias("revenue"),
+        money("revenue_total").alias("revenue"),
         F.col("orders").cast("bigint"),
         F.col("customers").cast("bigint"),
-        round_half_even(F.col("revenue_exact").cast("double") / F.col("orders"), 2).alias("average_order_value"),
+        round_half_even(F.col("revenue_total.total") / F.col("orders"), 2).alias("average_order_value"),
     )
 
 
@@ -221,15 +243,16 @@ def country_kpis_exact(clean: DataFrame) -> DataFrame:
     country, not per line.
     """
     g = clean.groupBy("country").agg(*_kpi_aggs())
-    total = F.sum("revenue_exact").over(Window.partitionBy())
-    with_share = g.withColumn("share", F.col("revenue_exact").cast("double") / total.cast("double"))
+    everything = Window.partitionBy()
+    total = F.sum("revenue_total.exact").over(everything).cast("double") + F.sum("revenue_total.large").over(everything)
+    with_share = g.withColumn("share", F.col("revenue_total.total") / total)
     return with_share.where(F.col("country").isNotNull())
 
 
 def _country_columns(df: DataFrame) -> list[Column]:
     return [
         "country",
-        money_round(F.col("revenue_exact")).alias("revenue"),
+        money("revenue_total").alias("revenue"),
         F.col("orders").cast("bigint"),
         F.col("customers").cast("bigint"),
         round_half_even(F.col("share"), 6).alias("share_of_revenue"),
@@ -244,7 +267,7 @@ def country_kpis(clean: DataFrame) -> DataFrame:
 def top_countries(clean: DataFrame, k: int = 12) -> DataFrame:
     """The ``k`` countries with most clean revenue; shares stay relative to all revenue."""
     ex = country_kpis_exact(clean)
-    ranked = top_k(ex, [F.col("revenue_exact").desc(), F.col("country").asc()], k, "position")
+    ranked = top_k(ex, [F.col("revenue_total").desc(), F.col("country").asc()], k, "position")
     return ranked.select("position", *_country_columns(ranked))
 
 
@@ -253,7 +276,7 @@ def country_month_kpis(clean: DataFrame) -> DataFrame:
     return g.select(
         "country",
         "month",
-        money_round(F.col("revenue_exact")).alias("revenue"),
+        money("revenue_total").alias("revenue"),
         F.col("orders").cast("bigint"),
         F.col("customers").cast("bigint"),
     )
@@ -281,17 +304,18 @@ def cancellation_rates(typed: DataFrame) -> DataFrame:
 
 def product_revenue_top(clean: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` stock codes with most clean revenue, with units and distinct orders."""
+    large_units = F.when(F.col("quantity_exact").isNull(), F.col("quantity")).otherwise(F.lit(0.0))
     g = clean.groupBy("stock_code").agg(
-        F.sum("revenue_exact").alias("revenue_exact"),
-        F.sum("quantity_exact").alias("units_exact"),
+        revenue_sum().alias("revenue_total"),
+        (F.coalesce(F.sum("quantity_exact").cast("double"), F.lit(0.0)) + F.sum(large_units)).alias("units"),
         F.count_distinct("invoice_no").alias("orders"),
     )
-    ranked = top_k(g, [F.col("revenue_exact").desc(), F.col("stock_code").asc()], k, "position")
+    ranked = top_k(g, [F.col("revenue_total").desc(), F.col("stock_code").asc()], k, "position")
     return ranked.select(
         "position",
         "stock_code",
-        money_round(F.col("revenue_exact")).alias("revenue"),
-        F.col("units_exact").cast("double").alias("units"),
+        money("revenue_total").alias("revenue"),
+        "units",
         F.col("orders").cast("bigint"),
     )
 
@@ -354,14 +378,14 @@ def customer_measures(clean: DataFrame) -> DataFrame:
     per_customer = clean.groupBy("customer_id").agg(
         F.max("invoice_ts").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
-        F.sum("revenue_exact").alias("monetary_exact"),
+        revenue_sum().alias("monetary_total"),
     )
     return per_customer.select(
         "customer_id",
         "last_purchase",
         F.datediff(F.date_add(latest_day, 1), F.to_date("last_purchase")).cast("int").alias("recency_days"),
         F.col("frequency").cast("bigint"),
-        "monetary_exact",
+        "monetary_total",
     )
 
 
@@ -380,24 +404,27 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
 
     Each measure is ranked ascending over all customers, ties by customer id.
     The three rankings share one range sort: the measures are stacked as
-    (measure, key, customer) rows, ranked once (see :func:`ordinal_rank`), and
+    (measure, key, exact key, customer) rows, ranked once (see :func:`ordinal_rank`), and
     since each measure holds exactly n rows, measure m occupies global ranks
     m*n+1 .. (m+1)*n.
     """
     measures = customer_measures(clean)
-    key_type = "decimal(38,14)"
-    carried = ["customer_id", "last_purchase", "recency_days", "frequency", "monetary_exact"]
+    carried = ["customer_id", "last_purchase", "recency_days", "frequency", "monetary_total"]
+
+    def measure(number: int, key: Column, exact: Column) -> Column:
+        return F.struct(F.lit(number).alias("m"), key.cast("double").alias("key"), exact.cast(REVENUE_EXACT).alias("exact"))
+
     stacked = measures.select(
         *carried,
         F.inline(
             F.array(
-                F.struct(F.lit(0).alias("m"), F.col("recency_days").cast(key_type).alias("key")),
-                F.struct(F.lit(1).alias("m"), F.col("frequency").cast(key_type).alias("key")),
-                F.struct(F.lit(2).alias("m"), F.col("monetary_exact").cast(key_type).alias("key")),
+                measure(0, F.col("recency_days"), F.lit(0)),
+                measure(1, F.col("frequency"), F.lit(0)),
+                measure(2, F.col("monetary_total.total"), F.col("monetary_total.exact")),
             )
         ),
     )
-    ranked = ordinal_rank(stacked, [F.col("m").asc(), F.col("key").asc(), F.col("customer_id").asc()], "g")
+    ranked = ordinal_rank(stacked, [F.col(c).asc() for c in ("m", "key", "exact", "customer_id")], "g")
     # Rows per measure, read from the checkpointed ranks rather than recomputed from the lines.
     n = ranked.agg(F.count(F.lit(1)) / 3).scalar().cast("bigint")
     local = F.col("g") - F.col("m") * n
@@ -412,20 +439,30 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
         "last_purchase",
         "recency_days",
         "frequency",
-        F.col("monetary_exact").cast("double").alias("monetary"),
+        F.col("monetary_total.total").alias("monetary"),
         F.col("recency_quartile").cast("int"),
         F.col("frequency_quartile").cast("int"),
         F.col("monetary_quartile").cast("int"),
         rfm_segment().alias("segment"),
-        "monetary_exact",
+        "monetary_total",
     )
 
 
-def segment_summary(rfm: DataFrame) -> DataFrame:
-    g = rfm.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("monetary_exact").alias("revenue_exact")
+def segment_totals(rfm: DataFrame) -> DataFrame:
+    """Customers and unrounded revenue per segment."""
+    return rfm.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), revenue_sum("monetary_total").alias("revenue_total")
     )
-    return g.select("segment", F.col("customers").cast("bigint"), money_round(F.col("revenue_exact")).alias("revenue"))
+
+
+def segment_summary(rfm: DataFrame) -> DataFrame:
+    """Customers and revenue per segment."""
+    return with_cents(segment_totals(rfm)).drop("revenue_total")
+
+
+def with_cents(totals: DataFrame) -> DataFrame:
+    """Segment totals with their revenue in whole cents."""
+    return totals.select("segment", F.col("customers").cast("bigint"), money("revenue_total").alias("revenue"), "revenue_total")
 
 
 def _tz_free_seconds(ts: Column) -> Column:
@@ -522,7 +559,7 @@ def approx_order_value_quantiles(clean: DataFrame, accuracy: int = 10000) -> Dat
     orders = (
         clean.where(F.col("country").isNotNull())
         .groupBy("country", "invoice_no")
-        .agg(F.sum("revenue_exact").cast("double").alias("value"))
+        .agg(revenue_sum()["total"].alias("value"))
     )
     g = orders.groupBy("country").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -543,7 +580,7 @@ def approx_rfm_quartiles(clean: DataFrame, accuracy: int = 100000) -> DataFrame:
     is then placed by comparing with them, which needs no sort of the customers.
     """
     measures = customer_measures(clean).select(
-        "customer_id", F.col("monetary_exact").cast("double").alias("monetary")
+        "customer_id", F.col("monetary_total.total").alias("monetary")
     )
     # The cut ranks depend on the customer count, so it is fetched first (one number).
     n = measures.count()
@@ -594,5 +631,5 @@ def drill_down(df: DataFrame, column: str, keys) -> DataFrame:
 
 def top_country_monthly(clean: DataFrame) -> DataFrame:
     """Monthly KPIs of the country with the most clean revenue (ties by country name)."""
-    best = top_k(country_kpis_exact(clean), [F.col("revenue_exact").desc(), F.col("country").asc()], 1)
+    best = top_k(country_kpis_exact(clean), [F.col("revenue_total").desc(), F.col("country").asc()], 1)
     return country_month_kpis(drill_down(clean, "country", best.select("country")))

@@ -163,8 +163,8 @@ def watch_top(scored: DataFrame, k: int = 10) -> DataFrame:
     return top_k(latest, _watch_order(), k, "position").select("position", *WATCH_COLUMNS)
 
 
-def industry_summary(scored: DataFrame) -> DataFrame:
-    """Per year and non-null industry: rows, mean rounded score, share at the top level."""
+def industry_means(scored: DataFrame) -> DataFrame:
+    """The rows of :func:`industry_summary` with ``mean_score``, the mean before rounding."""
     grouped = scored.where(F.col("industry").isNotNull()).groupBy("fiscal_year", "industry")
     # Scores have one decimal, so a decimal sum is exact and order-independent.
     exact_sum = F.sum(F.col("financial_watch_score").cast("decimal(12,1)")).cast("double")
@@ -172,17 +172,23 @@ def industry_summary(scored: DataFrame) -> DataFrame:
     high_share = F.count_if(F.col("attention_level") == HIGH_WATCH) / F.count(F.lit(1))
     return grouped.agg(
         F.count(F.lit(1)).alias("observations"),
-        round_half_even(exact_mean, 3).alias("average_watch_score"),
+        exact_mean.alias("mean_score"),
         round_half_even(high_share, 3).alias("high_watch_share"),
     ).select(
         F.col("fiscal_year").cast("int"),
         "industry",
         F.col("observations").cast("bigint"),
-        "average_watch_score",
+        round_half_even(F.col("mean_score"), 3).alias("average_watch_score"),
         "high_watch_share",
+        "mean_score",
     )
 
 
+def industry_summary(scored: DataFrame) -> DataFrame:
+    """Per year and non-null industry: rows, mean rounded score, share at the top level."""
+    return industry_means(scored).drop("mean_score")
+
+
 def watch_kpis(scored: DataFrame) -> DataFrame:
     """Latest-year company and high-watch counts, with the first and last scored year."""
     per_year = scored.groupBy("fiscal_year").agg(

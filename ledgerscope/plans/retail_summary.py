@@ -86,7 +86,7 @@ def product_revenue_top(spark: SparkSession, root: str, k: int = 20) -> DataFram
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
-    return rt.customer_rfm(clean(spark, root)).drop("monetary_exact")
+    return rt.customer_rfm(clean(spark, root)).drop("monetary_total")
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -138,11 +138,19 @@ def test_every_readable_number_counts_in_the_revenue(spark):
     assert rt.retail_overview(typed).first().revenue == want
 
 
-def test_a_number_that_no_sum_could_hold_is_an_error(spark):
-    typed = rt.typed_lines(raw(spark, [line(price="1" + "0" * 30)]))
-    assert typed.select("is_valid").first().is_valid
-    with pytest.raises(Exception, match="does not fit"):
-        rt.monthly_kpis(rt.clean_lines(typed)).collect()
+def test_no_number_is_too_large_to_count(spark):
+    huge = "1" + "0" * 30
+    lines = [line(inv="C1", qty="-" + "9" * 23), line(qty=huge), line(qty=huge, price=huge, cust="7"), line(price="2.5", cust="8")]
+    typed = rt.typed_lines(raw(spark, lines))
+    assert [r.is_valid for r in typed.collect()] == [False, True, True, True]
+    clean = rt.clean_lines(typed)
+    total = float(huge) * float(huge) + 1.5 * float(huge) + 5
+    assert rt.monthly_kpis(clean).first().revenue == rt.retail_overview(typed).first().revenue == total
+    assert rt.country_kpis(clean).first().share_of_revenue == 1.0
+    assert rt.product_revenue_top(clean).first().units == 2e30 + 2
+    rfm = {r.customer_id: (r.monetary, r.monetary_quartile) for r in rt.customer_rfm(clean).collect()}
+    assert rfm == {100: (1.5 * float(huge), 2), 7: (float(huge) * float(huge), 4), 8: (5.0, 1)}
+    assert sum(r.revenue for r in rt.segment_summary(rt.customer_rfm(clean)).collect()) == total
 
 
 def test_only_real_times_without_a_trailing_line_end_are_read(spark):

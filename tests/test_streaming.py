@@ -81,6 +81,10 @@ def test_daily_stream_closes_days_once_and_diverts_late_lines(spark):
     assert (res["2024-03-01"].lines, res["2024-03-01"].late_lines, res["2024-03-01"].revenue) == (3, 1, 7.5)
     closed = spark.read.parquet(f"{out}/closed").collect()
     assert [r.day.isoformat() for r in closed] == ["2024-03-01"]
+    arrivals(spark, land, 5, lines(6, 2, ts="2024-02-01 10:00:00", ingested=dt.datetime(2024, 3, 13)))  # a day of late lines only
+    run()
+    closed = {r.day.isoformat(): r for r in spark.read.parquet(f"{out}/closed").collect()}
+    assert set(closed) == {"2024-02-01", "2024-03-01"} and (closed["2024-02-01"].revenue, closed["2024-02-01"].lines) == (0.0, 0)
 
 
 def test_daily_stream_matches_sql_on_landed_table(spark, root_small):
