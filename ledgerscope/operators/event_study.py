@@ -3,9 +3,10 @@
 Plan shape: series text is parsed and de-duplicated with a partial
 aggregate; then one window pass per series, over observations and events
 interleaved by date, numbers the observations and carries the last one
-forward to each event (a backward as-of join without a range join). The
-±N-observation window is an equi-join on ``(series_id, obs_no)``, so no
-event is ever compared with the whole series.
+forward to each event (a backward as-of join without a range join), together
+with the end of the window that follows it. The rows of a ±N-observation window,
+where they are wanted, are an equi-join on ``(series_id, obs_no)``, so no event is
+ever compared with the whole series.
 
 A daily series holds at most one row per calendar day, so the per-series
 window is bounded by the length of the calendar, not by the data volume.
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import parse_decimal_text, parse_exact_date, round_half_even
+from .ranking import ordinal_rank
 
 PCT_KIND = "pct"
 
@@ -56,31 +58,36 @@ def event_series_pairs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def event_anchor(pairs: DataFrame, obs: DataFrame) -> DataFrame:
+def event_anchor(pairs: DataFrame, obs: DataFrame, after: int = 5) -> DataFrame:
     """Last observation on or before each event date, per pair (NULLs without one).
 
     Events and observations of a series are merged into one date-ordered
     stream (observations first on equal dates, so the match is inclusive);
     running ``max`` and ``last(ignorenulls)`` carry the latest observation to
-    each event row in a single window pass.
+    each event row in a single window pass. Each observation brings along how far
+    the ``after`` observations that follow it reach and their last value, in
+    ``horizon_obs`` and ``end_value``.
     """
+    ahead = Window.partitionBy("series_id").orderBy("obs_no").rowsBetween(0, int(after))
     obs_rows = obs.select(
         "series_id",
         F.col("date").alias("d"),
         F.lit(0).alias("is_event"),
         F.lit(None).cast("string").alias("event_id"),
-        "date",
-        "obs_no",
-        "value",
+        F.struct(
+            F.col("date").alias("anchor_date"),
+            F.col("obs_no").alias("anchor_no"),
+            F.col("value").alias("anchor_value"),
+            (F.max("obs_no").over(ahead) - F.col("obs_no")).cast("int").alias("horizon_obs"),
+            F.last("value").over(ahead).alias("end_value"),
+        ).alias("anchor"),
     )
     ev_rows = pairs.where(F.col("event_date").isNotNull()).select(
         "series_id",
         F.col("event_date").alias("d"),
         F.lit(1).alias("is_event"),
         "event_id",
-        F.lit(None).cast("date").alias("date"),
-        F.lit(None).cast("int").alias("obs_no"),
-        F.lit(None).cast("double").alias("value"),
+        F.lit(None).cast(obs_rows.schema["anchor"].dataType).alias("anchor"),
     )
     w = (
         Window.partitionBy("series_id")
@@ -88,20 +95,11 @@ def event_anchor(pairs: DataFrame, obs: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carried = obs_rows.unionByName(ev_rows).select(
-        "series_id",
-        "event_id",
-        "is_event",
-        F.last("date", ignorenulls=True).over(w).alias("anchor_date"),
-        F.max("obs_no").over(w).alias("anchor_no"),
-        F.last("value", ignorenulls=True).over(w).alias("anchor_value"),
+        "series_id", "event_id", "is_event", F.last("anchor", ignorenulls=True).over(w).alias("anchor")
     )
-    anchors = carried.where(F.col("is_event") == 1).drop("is_event")
+    anchors = carried.where(F.col("is_event") == 1).select("series_id", "event_id", "anchor.*")
     return pairs.select("event_id", "series_id").join(anchors, ["event_id", "series_id"], "left").select(
-        "event_id",
-        "series_id",
-        "anchor_date",
-        F.col("anchor_no").cast("int"),
-        "anchor_value",
+        "event_id", "series_id", "anchor_date", F.col("anchor_no").cast("int"), "anchor_value", "horizon_obs", "end_value"
     )
 
 
@@ -119,34 +117,105 @@ def event_window(anchors: DataFrame, obs: DataFrame, before: int = 5, after: int
     )
 
 
-def event_change(pairs: DataFrame, anchors: DataFrame, windows: DataFrame) -> DataFrame:
-    """Move from the anchor to the last window row, in percent or basis points, with direction."""
-    ends = windows.groupBy("event_id", "series_id").agg(
-        F.max("offset").alias("horizon_obs"), F.max_by("value", "offset").alias("end_value")
-    )
-    base = pairs.select("event_id", "series_id", "kind", "unit").join(
-        anchors.select("event_id", "series_id", "anchor_value"), ["event_id", "series_id"], "left"
-    ).join(ends, ["event_id", "series_id"], "left")
-    start = F.col("anchor_value")
-    end = F.col("end_value")
+def move(kind: F.Column, start: F.Column, end: F.Column) -> F.Column:
+    """Change from ``start`` to ``end``: percent for ``pct`` series, else basis points, at two decimals."""
     pct = F.when(start != 0, (end / start - F.lit(1.0)) * F.lit(100.0))
-    raw = F.when(start.isNull() | end.isNull(), F.lit(None).cast("double")).when(
-        F.col("kind") == F.lit(PCT_KIND), pct
-    ).otherwise((end - start) * F.lit(100.0))
-    change = round_half_even(raw, 2)
+    raw = F.when(start.isNull() | end.isNull(), F.lit(None).cast("double")).when(kind == F.lit(PCT_KIND), pct)
+    return round_half_even(raw.otherwise((end - start) * F.lit(100.0)), 2)
+
+
+def event_change(pairs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Move from the anchor to the last observation of the window, in percent or basis points, with direction.
+
+    ``anchors`` carry the end of the window, so the window's rows are not needed.
+    """
+    base = pairs.select("event_id", "series_id", "kind", "unit").join(anchors, ["event_id", "series_id"], "left")
+    change = F.col("change")
     return base.select(
         "event_id",
         "series_id",
         "unit",
-        start.alias("start_value"),
-        end.alias("end_value"),
-        F.col("horizon_obs").cast("int"),
-        change.alias("change"),
-    ).withColumn(
-        "direction",
-        F.when(F.col("change") > 0, "positive").when(F.col("change") < 0, "negative").when(
-            F.col("change") == 0, "neutral"
-        ),
+        F.col("anchor_value").alias("start_value"),
+        "end_value",
+        "horizon_obs",
+        move(F.col("kind"), F.col("anchor_value"), F.col("end_value")).alias("change"),
+    ).withColumn("direction", F.when(change > 0, "positive").when(change < 0, "negative").when(change == 0, "neutral"))
+
+
+def reference_moves(catalog: DataFrame, obs: DataFrame, anchors: DataFrame, after: int = 5) -> DataFrame:
+    """Moves of every series over 0 to ``after`` observations from days that anchor no event.
+
+    The later day may anchor one. Days without a move, as with a ``pct`` value of 0, are left out.
+    """
+    in_time = Window.partitionBy("series_id").orderBy("obs_no")
+    ends = F.array(*[
+        F.struct(F.lit(h).alias("horizon_obs"), (F.lead("value", h).over(in_time) if h else F.col("value")).alias("end_value"))
+        for h in range(after + 1)
+    ])
+    event_days = anchors.where(F.col("anchor_no").isNotNull()).select("series_id", F.col("anchor_no").alias("obs_no")).distinct()
+    ordinary = obs.select("series_id", "obs_no", "value", ends.alias("ends")).join(event_days, ["series_id", "obs_no"], "left_anti")
+    return (
+        ordinary.join(catalog.select("series_id", "kind"), "series_id")
+        .select("series_id", "kind", "value", F.inline("ends"))
+        .select("series_id", "horizon_obs", move(F.col("kind"), F.col("value"), F.col("end_value")).alias("move"))
+        .where(F.col("move").isNotNull())
+    )
+
+
+def abnormal_moves(changes: DataFrame, references: DataFrame) -> DataFrame:
+    """Each event move less the series' typical move over the same number of observations.
+
+    The typical move is the exact median of the reference moves, the lower of the two
+    middle ones. It is taken once per series and horizon: events share it.
+    """
+    typical = references.groupBy("series_id", "horizon_obs").agg(
+        F.count(F.lit(1)).alias("days"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY move)").alias("typical")
+    )
+    counted = F.col("change").isNotNull()
+    return changes.join(typical, ["series_id", "horizon_obs"], "left").select(
+        "event_id",
+        "series_id",
+        "unit",
+        "horizon_obs",
+        "change",
+        F.when(counted, F.coalesce("days", F.lit(0))).alias("reference_days"),
+        F.when(counted, F.col("typical")).alias("typical_change"),
+        round_half_even(F.col("change") - F.col("typical"), 2).alias("abnormal_change"),
+    )
+
+
+def shock_ranking(events: DataFrame, changes: DataFrame, references: DataFrame) -> DataFrame:
+    """Events by how rare the moves after them were, the rarest first.
+
+    A move's rarity is the share of the series' reference moves over the same horizon that
+    are smaller in size, equal ones counting half. Reference moves shrink to one row per
+    size first, and one ordered pass over sizes and event moves counts the smaller ones.
+    """
+    group = ["series_id", "horizon_obs"]
+    sizes = references.groupBy(*group, F.abs("move").alias("size")).agg(F.count(F.lit(1)).alias("days"))
+    moved = changes.where(F.col("change").isNotNull() & (F.col("horizon_obs") >= 1))
+    rows = sizes.withColumn("event_id", F.lit(None).cast("string")).unionByName(
+        moved.select("event_id", *group, F.abs("change").alias("size"), F.lit(0).cast("bigint").alias("days"))
+    )
+    up_to = Window.partitionBy(*group).orderBy("size").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same, everything = Window.partitionBy(*group, "size"), Window.partitionBy(*group)
+    counted = rows.select(
+        "event_id",
+        "series_id",
+        (F.sum("days").over(up_to) * 2 - F.sum("days").over(same)).alias("twice_smaller"),
+        F.sum("days").over(everything).alias("days"),
+    ).where(F.col("event_id").isNotNull() & (F.col("days") > 0))
+    # Rarities are added as decimals, so that events of one date get the same score.
+    rarity = counted.withColumn("rarity", (F.col("twice_smaller") / (F.col("days") * 2)).cast("decimal(20,15)"))
+    scores = rarity.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("series_counted"),
+        round_half_even(F.sum("rarity").cast("double") / F.count(F.lit(1)), 4).alias("shock_score"),
+        F.min(F.struct((-F.col("rarity")).alias("rank"), "series_id"))["series_id"].alias("top_series_id"),
+    )
+    scored = events.select("event_id").join(scores, "event_id", "left")
+    ranked = ordinal_rank(scored, [F.col("shock_score").desc_nulls_last(), F.col("event_id")], "position")
+    return ranked.select(
+        F.col("position").cast("int"), "event_id", F.coalesce("series_counted", F.lit(0)).alias("series_counted"), "shock_score", "top_series_id"
     )
 
 

@@ -37,13 +37,13 @@ def _core(spark: SparkSession, root: str, before: int = 5, after: int = 5):
     catalog, raw, events = _tables(spark, root)
     obs = ev.series_scan(raw)
     pairs = ev.event_series_pairs(events, catalog)
-    anchors = ev.event_anchor(pairs, obs)
+    anchors = ev.event_anchor(pairs, obs, after)
     windows = ev.event_window(anchors, obs, before, after)
     return catalog, events, obs, pairs, anchors, windows
 
 
 def event_anchor(spark: SparkSession, root: str) -> DataFrame:
-    return _core(spark, root)[4]
+    return _core(spark, root)[4].drop("horizon_obs", "end_value")
 
 
 def event_window(spark: SparkSession, root: str, before: int = 5, after: int = 5) -> DataFrame:
@@ -51,8 +51,8 @@ def event_window(spark: SparkSession, root: str, before: int = 5, after: int = 5
 
 
 def event_change(spark: SparkSession, root: str, before: int = 5, after: int = 5) -> DataFrame:
-    _, _, _, pairs, anchors, windows = _core(spark, root, before, after)
-    return ev.event_change(pairs, anchors, windows)
+    _, _, _, pairs, anchors, _ = _core(spark, root, before, after)
+    return ev.event_change(pairs, anchors)
 
 
 def window_profile(spark: SparkSession, root: str, before: int = 5, after: int = 5) -> DataFrame:
@@ -61,18 +61,40 @@ def window_profile(spark: SparkSession, root: str, before: int = 5, after: int =
 
 def event_documents(spark: SparkSession, root: str, before: int = 5, after: int = 5) -> DataFrame:
     catalog, events, _, pairs, anchors, windows = _core(spark, root, before, after)
-    return ev.event_documents(events, catalog, ev.event_change(pairs, anchors, windows), windows)
+    return ev.event_documents(events, catalog, ev.event_change(pairs, anchors), windows)
 
 
 def event_output_checks(spark: SparkSession, root: str) -> DataFrame:
     catalog, events, _, pairs, anchors, windows = _core(spark, root)
-    docs = ev.event_documents(events, catalog, ev.event_change(pairs, anchors, windows), windows)
+    docs = ev.event_documents(events, catalog, ev.event_change(pairs, anchors), windows)
     return ev.event_output_checks(events, catalog, docs, anchors, windows)
 
 
 def event_category_impact(spark: SparkSession, root: str) -> DataFrame:
-    _, events, _, pairs, anchors, windows = _core(spark, root)
-    return ev.event_category_impact(ev.event_change(pairs, anchors, windows), events)
+    _, events, _, pairs, anchors, _ = _core(spark, root)
+    return ev.event_category_impact(ev.event_change(pairs, anchors), events)
+
+
+def _moves_and_references(spark: SparkSession, root: str, out_dir: str | None, after: int):
+    """Events, their moves, and the moves of ordinary days; observations are parsed once and stored."""
+    catalog, raw, events = _tables(spark, root)
+    path = f"{out_dir or run_folder(spark, 'event-moves')}/observations"
+    sinks.write_parquet(ev.series_scan(raw), path)
+    obs = spark.read.parquet(path)
+    pairs = ev.event_series_pairs(events, catalog)
+    anchors = ev.event_anchor(pairs, obs, after)
+    return events, ev.event_change(pairs, anchors), ev.reference_moves(catalog, obs, anchors, after)
+
+
+def event_window_abnormal_moves(spark: SparkSession, root: str, out_dir: str | None = None, after: int = 5) -> DataFrame:
+    """Each series' move after each event, less its typical move over as many observations on ordinary days."""
+    _, changes, references = _moves_and_references(spark, root, out_dir, after)
+    return ev.abnormal_moves(changes, references)
+
+
+def event_shock_ranking(spark: SparkSession, root: str, out_dir: str | None = None, after: int = 5) -> DataFrame:
+    """Events ordered by how unusual the moves after them were, with the series that reacted most."""
+    return ev.shock_ranking(*_moves_and_references(spark, root, out_dir, after))
 
 
 def event_window_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -133,9 +155,9 @@ def event_shock_map(
     sinks.write_csv(raw.select("series_id", "obs_date", "value"), f"{base}/series_text", partition_by="series_id")
     obs = ev.series_scan(read_series_text(spark, f"{base}/series_text"))
     pairs = ev.event_series_pairs(events, catalog)
-    anchors = ev.event_anchor(pairs, obs)
+    anchors = ev.event_anchor(pairs, obs, after)
     windows = ev.event_window(anchors, obs, before, after)
-    docs = ev.event_documents(events, catalog, ev.event_change(pairs, anchors, windows), windows)
+    docs = ev.event_documents(events, catalog, ev.event_change(pairs, anchors), windows)
     sinks.write_parquet(docs, f"{base}/documents_table")
     published = spark.read.parquet(f"{base}/documents_table")
     checks = ev.event_output_checks(events, catalog, published, anchors, windows, before + after + 1)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import forecast as fc
 from ..operators import retail as rt
+from ..operators import returns as rn
 from ..sources import sinks
 from ..sources.tables import read_table, spread_thin_scan
 from ..workspace import run_folder
@@ -128,6 +130,25 @@ def rfm_kmeans_segments(spark: SparkSession, root: str, k: int = 4, seed: int =
     return rfm_kmeans(rt.customer_measures(clean(spark, root)), k=k, seed=seed)
 
 
+def net_revenue_after_returns(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Whole returns job: monthly revenue net of returned units, whenever they came back.
+
+    Returns that match no sale are written to ``unmatched_returns``, per customer and product.
+    """
+    base = out_dir or run_folder(spark, "returns")
+    sinks.write_parquet(rn.stock_movements(rt.parse_once(typed(spark, root))), f"{base}/movements")
+    movements = spark.read.parquet(f"{base}/movements")
+    sinks.write_parquet(rn.unmatched_returns(movements), f"{base}/unmatched_returns")
+    return rn.monthly_net_revenue(rn.returned_sales(movements))
+
+
+def repurchase_forecast(spark: SparkSession, root: str, horizon: int = 90, out_dir: str | None = None) -> DataFrame:
+    """Which customers buy again within ``horizon`` days: a forecast from earlier lines, beside what happened."""
+    path = f"{out_dir or run_folder(spark, 'repurchase')}/purchase_days"
+    sinks.write_parquet(fc.purchase_days(clean(spark, root)), path)
+    return fc.repurchase_forecast(spark.read.parquet(path), horizon)
+
+
 # The three ordered lists of the published document.
 def _document(
     overview: DataFrame,

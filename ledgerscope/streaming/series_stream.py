@@ -35,12 +35,10 @@ CHANGE_SCHEMA = T.StructType(
 CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields if f.name != "final"]
 
 
-def changes_for(events: DataFrame, catalog: DataFrame, raw_obs: DataFrame, before: int, after: int) -> DataFrame:
+def changes_for(events: DataFrame, catalog: DataFrame, raw_obs: DataFrame, after: int) -> DataFrame:
     obs = ev.series_scan(raw_obs)
     pairs = ev.event_series_pairs(events, catalog)
-    anchors = ev.event_anchor(pairs, obs)
-    windows = ev.event_window(anchors, obs, before, after)
-    changes = ev.event_change(pairs, anchors, windows)
+    changes = ev.event_change(pairs, ev.event_anchor(pairs, obs, after))
     return changes.withColumn("final", F.coalesce(F.col("horizon_obs") == after, F.lit(False)))
 
 
@@ -51,7 +49,6 @@ def event_changes_stream(
     obs_store: str,
     table: str,
     checkpoint: str,
-    before: int = 5,
     after: int = 5,
 ) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +64,7 @@ def event_changes_stream(
         else:
             scope = catalog.join(touched, "series_id", "left_semi")
             kept = previous.join(touched, "series_id", "left_anti")
-        fresh = changes_for(events, scope, stored.join(scope.select("series_id"), "series_id", "left_semi"), before, after)
+        fresh = changes_for(events, scope, stored.join(scope.select("series_id"), "series_id", "left_semi"), after)
         snapshots.write_version(kept.unionByName(fresh.select(*[f.name for f in CHANGE_SCHEMA.fields])), table, batch_id)
 
     q = (

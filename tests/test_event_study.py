@@ -1,10 +1,12 @@
 """As-of anchors, windows and moves on series built here."""
 
 import datetime as dt
+from collections import defaultdict
 
 import pytest
 
 from ledgerscope.operators import event_study as ev
+from ledgerscope.plans import event_shock_map as es
 
 CATALOG = "series_id string, source_id string, label string, kind string, frequency string"
 EVENTS = "event_id string, label string, event_date date, category string"
@@ -33,7 +35,7 @@ def build(spark, series_values, events, kinds=None):
     o = ev.series_scan(obs)
     anchors = ev.event_anchor(pairs, o)
     windows = ev.event_window(anchors, o)
-    return pairs, anchors, windows, ev.event_change(pairs, anchors, windows)
+    return pairs, anchors, windows, ev.event_change(pairs, anchors)
 
 
 def test_known_moves_in_percent_and_basis_points(spark):
@@ -100,7 +102,59 @@ def test_unsorted_and_repeated_rows(spark):
 
 
 def test_whole_job_with_longer_windows(spark, root_tiny):
-    from ledgerscope.plans import event_shock_map as es
-
     docs = es.event_shock_map(spark, root_tiny, before=10, after=10)
     assert docs.count() == spark.read.parquet(f"{root_tiny}/market_events.parquet").count()
+
+
+def moves_by_hand(spark, root):
+    """Event moves, and per series and horizon the moves from days that anchor no event, from the landed rows."""
+    kinds = {r.series_id: r.kind for r in spark.read.parquet(f"{root}/series_catalog.parquet").collect()}
+    series, anchors, references = defaultdict(list), defaultdict(set), defaultdict(list)
+    for r in sorted(es.series_scan(spark, root).collect(), key=lambda r: r.obs_no):
+        series[r.series_id].append(r.value)
+    for r in es.event_anchor(spark, root).collect():
+        anchors[r.series_id].add(r.anchor_no)
+    for s, kind in kinds.items():
+        for i, start in enumerate(series[s]):
+            for h in range(6):
+                if i + 1 not in anchors[s] and i + h < len(series[s]) and (kind != "pct" or start):
+                    end = series[s][i + h]
+                    references[s, h].append(round(((end / start - 1.0) if kind == "pct" else end - start) * 100.0 * 100.0) / 100.0)
+    return es.event_change(spark, root).collect(), references
+
+
+@pytest.mark.parametrize("folder", ["root_tiny", "root_odd"])
+def test_abnormal_moves_and_rarities_equal_a_search_through_all_days(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    changes, references = moves_by_hand(spark, root)
+    want, rarities = {}, defaultdict(list)
+    for r in changes:
+        days = sorted(references[r.series_id, r.horizon_obs])
+        typical = days[(len(days) - 1) // 2] if days and r.change is not None else None
+        want[r.event_id, r.series_id] = (None if r.change is None else len(days), typical)
+        if r.change is not None and r.horizon_obs and days:
+            sizes = [abs(d) for d in days]
+            share = (sum(d < abs(r.change) for d in sizes) + sum(d == abs(r.change) for d in sizes) / 2) / len(days)
+            rarities[r.event_id].append((-share, r.series_id))
+    got = es.event_window_abnormal_moves(spark, root).collect()
+    assert {(r.event_id, r.series_id): (r.reference_days, r.typical_change) for r in got} == want
+    assert all(r.abnormal_change == (None if r.typical_change is None else pytest.approx(r.change - r.typical_change, abs=0.001)) for r in got)
+    ranked = sorted(es.event_shock_ranking(spark, root).collect())
+    assert [r.position for r in ranked] == list(range(1, len({r.event_id for r in changes}) + 1))
+    for r in ranked:
+        rows = rarities[r.event_id]
+        assert (r.series_counted, r.top_series_id) == (len(rows), min(rows)[1] if rows else None)
+        assert r.shock_score == (pytest.approx(-sum(x for x, _ in rows) / len(rows), abs=0.0001) if rows else None)
+    assert ranked == sorted(ranked, key=lambda r: (r.shock_score is None, -(r.shock_score or 0), r.event_id))
+
+
+def test_scaling_a_percent_series_changes_nothing(spark):
+    days, got = weekdays(dt.date(2024, 1, 1), 60), []
+    for factor in (1, 1000):
+        series = {"s": [(d, str((100 + i * i % 17) * factor)) for i, d in enumerate(days)]}
+        catalog = spark.createDataFrame([("s", "src", "label", "pct", "daily")], CATALOG)
+        obs = ev.series_scan(spark.createDataFrame([("s", str(d), v) for d, v in series["s"]], OBS))
+        pairs = ev.event_series_pairs(spark.createDataFrame([("e", "event", days[20], None)], EVENTS), catalog)
+        anchors = ev.event_anchor(pairs, obs)
+        got.append(ev.abnormal_moves(ev.event_change(pairs, anchors), ev.reference_moves(catalog, obs, anchors)).collect())
+    assert got[0] == got[1] and got[0][0].reference_days == 54
