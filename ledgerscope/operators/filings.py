@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import parse_exact_date
+
 DEFAULT_YEARS: tuple[int, ...] = (2021, 2022, 2023, 2024)
 
 # Public address of a company-facts document; {cik} is the 10-digit id.
@@ -116,11 +118,11 @@ def annual_facts(documents: DataFrame, years: Sequence[int] = DEFAULT_YEARS) ->
     )
 
 
-def restated_facts(documents: DataFrame, metric_tags=METRIC_TAGS) -> DataFrame:
-    """Annual figures of current documents whose latest filing reports another value than the first.
+def reported_figures(documents: DataFrame, metric_tags=METRIC_TAGS) -> DataFrame:
+    """Every dated annual figure of current documents under the metrics' tags, amendments included.
 
     Amended filings and comparatives of later years count, whatever fiscal year
-    they were filed for. Of several values filed on one date the greatest stands.
+    they were filed for.
     """
     tags = [t for _, group in metric_tags for t in group]
     entries = documents.select("cik", "fetched_at", F.explode("facts").alias("e")).where(
@@ -133,14 +135,23 @@ def restated_facts(documents: DataFrame, metric_tags=METRIC_TAGS) -> DataFrame:
             "cik",
             "fetched_at",
             "tag",
+            F.col("o.form").alias("form"),
             F.col("o.end").alias("period_end"),
             F.col("o.filed").alias("filed"),
             F.col("o.val").cast("double").alias("val"),
         )
         .dropna()
     )
+    return current_only(observed, document_status(documents))
+
+
+def restated_facts(documents: DataFrame, metric_tags=METRIC_TAGS) -> DataFrame:
+    """Annual figures of current documents whose latest filing reports another value than the first.
+
+    Of several values filed on one date the greatest stands.
+    """
     figures = (
-        current_only(observed, document_status(documents))
+        reported_figures(documents, metric_tags)
         .groupBy("cik", "tag", "period_end")
         .agg(
             F.min(F.struct("filed", (-F.col("val")).alias("negative"))).alias("first"),
@@ -187,15 +198,96 @@ def _tagged_current_facts(documents: DataFrame, years, metric_tags) -> DataFrame
     return current.join(F.broadcast(mm), "tag")
 
 
-def resolve_facts(
+def winning_facts(
     documents: DataFrame, years: Sequence[int] = DEFAULT_YEARS, metric_tags=METRIC_TAGS
 ) -> DataFrame:
-    """One value per company, fiscal year and metric: preferred tag, then latest filing."""
+    """The observation behind each value of :func:`resolve_facts`, with its ``period_end`` (empty if it has none)."""
     tagged = _tagged_current_facts(documents, years, metric_tags)
     best = tagged.groupBy("cik", F.col("fy").alias("fiscal_year"), "metric").agg(
         F.max(_preference(F.col("priority"))).alias("w")
     )
-    return best.select("cik", "fiscal_year", "metric", F.col("w.tag").alias("tag"), F.col("w.val").alias("val"))
+    return best.select(
+        "cik", "fiscal_year", "metric", F.col("w.tag").alias("tag"), F.col("w.val").alias("val"), F.col("w.end_key").alias("period_end")
+    )
+
+
+def resolve_facts(
+    documents: DataFrame, years: Sequence[int] = DEFAULT_YEARS, metric_tags=METRIC_TAGS
+) -> DataFrame:
+    """One value per company, fiscal year and metric: preferred tag, then latest filing."""
+    return winning_facts(documents, years, metric_tags).drop("period_end")
+
+
+def restated_panel(
+    panel: DataFrame, documents: DataFrame, years: Sequence[int] = DEFAULT_YEARS, metric_tags=METRIC_TAGS
+) -> DataFrame:
+    """The panel with every metric as last reported for the same tag and period, and how many of them differ."""
+    latest = reported_figures(documents, metric_tags).groupBy("cik", "tag", "period_end").agg(
+        F.max(F.struct("filed", "val"))["val"].alias("latest")
+    )
+    metrics = [m for m, _ in metric_tags]
+    now = winning_facts(documents, years, metric_tags).join(latest, ["cik", "tag", "period_end"], "left")
+    restated = now.groupBy("cik", "fiscal_year").agg(
+        F.count_if(F.col("latest") != F.col("val")).cast("int").alias("restated_metrics"),
+        *[F.max(F.when(F.col("metric") == m, F.coalesce("latest", "val"))).cast("double").alias(m) for m in metrics],
+    )
+    return panel.drop(*metrics).join(restated, ["cik", "fiscal_year"])
+
+
+def _belongs(period_end: Column, year: Column, last_month: Column) -> Column:
+    """Whether a period ends in the last month of a fiscal year."""
+    day = parse_exact_date(period_end)
+    return F.coalesce((F.year(day) == year) & (F.month(day) == last_month), F.lit(False))
+
+
+def metric_sources(
+    filers: DataFrame, documents: DataFrame, years: Sequence[int] = DEFAULT_YEARS, metric_tags=METRIC_TAGS
+) -> DataFrame:
+    """Every metric of every requested year of readable filers: its value, what is wrong with it, and a substitute.
+
+    ``problem`` is null for a value of the right period, ``missing`` without a value and
+    ``other period`` if the value's period is another year's. ``found`` is the best figure
+    reported for the right period: preferred tag, then latest filing, greatest value and
+    original form. ``complete`` tells whether every problem of the company-year has one.
+    """
+    readable = document_status(documents).where("readable").select("cik")
+    companies = filers.select("cik", "ticker", F.col("fiscal_year_end_month").alias("last_month")).join(readable, "cik")
+    wanted = companies.select(
+        "*", F.explode(F.array(*map(F.lit, years))).alias("fiscal_year")
+    ).select("*", F.explode(F.array(*[F.lit(m) for m, _ in metric_tags])).alias("metric"))
+    figures = reported_figures(documents, metric_tags).join(F.broadcast(metric_map(documents.sparkSession, metric_tags)), "tag")
+    dated = figures.join(companies.select("cik", "last_month"), "cik").withColumn("fiscal_year", F.year(parse_exact_date(F.col("period_end"))))
+    found = (
+        dated.where(_belongs(F.col("period_end"), F.col("fiscal_year"), F.col("last_month")))
+        .groupBy("cik", "fiscal_year", "metric")
+        .agg(F.max(F.struct((-F.col("priority")).alias("rank"), "filed", "val", (F.col("form") == "10-K").alias("original"), "tag", "form")).alias("found"))
+    )
+    key = ["cik", "fiscal_year", "metric"]
+    own = winning_facts(documents, years, metric_tags).select(*key, "val", "period_end")
+    right = _belongs(F.col("period_end"), F.col("fiscal_year"), F.col("last_month"))
+    sources = wanted.join(own, key, "left").join(found, key, "left").withColumn(
+        "problem", F.when(F.col("val").isNull(), "missing").when(~right, "other period")
+    )
+    solved = F.col("problem").isNull() | F.col("found").isNotNull()
+    return sources.withColumn("complete", F.bool_and(solved).over(Window.partitionBy("cik", "fiscal_year")))
+
+
+def panel_gaps(sources: DataFrame) -> DataFrame:
+    """One row per metric with a problem, and the figure that would solve it."""
+    found = [F.col("found")[c].alias(c) for c in ("tag", "form", "filed", "val")]
+    gaps = sources.where(F.col("problem").isNotNull())
+    return gaps.select("ticker", "cik", "fiscal_year", "metric", "problem", *found, F.col("complete").alias("completes_year"))
+
+
+def completed_years(sources: DataFrame, metric_tags=METRIC_TAGS) -> DataFrame:
+    """All metrics of the company-years whose problems are all solved."""
+    value = F.when(F.col("problem").isNull(), F.col("val")).otherwise(F.col("found.val"))
+    return (
+        sources.where("complete")
+        .groupBy("ticker", "cik", "fiscal_year")
+        .agg(F.count("problem").alias("filled_metrics"), *[F.max(F.when(F.col("metric") == m, value)).alias(m) for m, _ in metric_tags])
+        .where("filled_metrics > 0")
+    )
 
 
 def resolved_wide(

@@ -288,6 +288,45 @@ def revenue_vs_peak(monthly: DataFrame) -> DataFrame:
     return monthly.select("month", "revenue", (F.col("revenue") / peak).alias("ratio_to_peak"))
 
 
+def revenue_change_drivers(clean: DataFrame) -> DataFrame:
+    """Each country's revenue against the calendar month before, split by what changed.
+
+    Products sold in one of the two months only are new or dropped. For the others, more
+    or fewer units count at the earlier price and the price change at the later units.
+    Every month of a product is dealt to itself and to the month that follows.
+    """
+    month = _month_index(F.col("month"))
+    sold = clean.groupBy("country", "stock_code", month.alias("m")).agg(
+        F.sum("quantity").alias("q"), revenue_sum()["total"].alias("r")
+    )
+    first, last = (clean.agg(f(month)).scalar() for f in (F.min, F.max))
+    q, r, none = F.col("q"), F.col("r"), F.lit(0.0)
+
+    def dealt(to: Column, *sums: Column) -> Column:
+        return F.struct(to.alias("m"), *[c.alias(name) for c, name in zip(sums, ("q0", "r0", "q1", "r1"))])
+
+    both = F.array(dealt(F.col("m"), none, none, q, r), dealt(F.col("m") + 1, q, r, none, none))
+    products = (
+        sold.where(F.col("country").isNotNull())
+        .select("country", "stock_code", F.inline(both))
+        .where((F.col("m") > first) & (F.col("m") <= last))
+        .groupBy("country", "stock_code", "m")
+        .agg(*[F.sum(c).alias(c) for c in ("q0", "r0", "q1", "r1")])
+    )
+    q0, r0, q1, r1 = map(F.col, ("q0", "r0", "q1", "r1"))
+    kept = (q0 > 0) & (q1 > 0)
+    effects = {
+        "revenue": r1,
+        "revenue_change": r1 - r0,
+        "new_products": F.when(q0 == 0, r1).otherwise(0.0),
+        "dropped_products": F.when(q1 == 0, -r0).otherwise(0.0),
+        "volume_effect": F.when(kept, (q1 - q0) * r0 / q0).otherwise(0.0),
+        "price_effect": F.when(kept, r1 - q1 * r0 / q0).otherwise(0.0),
+    }
+    name = F.format_string("%04d-%02d", F.floor((F.col("m") - 1) / 12), (F.col("m") - 1) % 12 + 1).alias("month")
+    return products.groupBy("country", "m").agg(*[F.sum(e).alias(c) for c, e in effects.items()]).select("country", name, *effects)
+
+
 def cancellation_rates(typed: DataFrame) -> DataFrame:
     """Per non-null country over all raw lines: lines, cancellations and their share."""
     g = typed.where(F.col("country").isNotNull()).groupBy("country").agg(

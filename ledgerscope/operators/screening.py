@@ -281,6 +281,51 @@ def industry_peers(ratios: DataFrame, components=DEFAULT_COMPONENTS) -> DataFram
     )
 
 
+def restated_scores(panel: DataFrame, restated: DataFrame) -> DataFrame:
+    """Each scored company-year beside its score on restated figures (see :func:`~.filings.restated_panel`)."""
+    again = financial_ratios(restated).withColumn("restated_score", _score(DEFAULT_COMPONENTS))
+    level, _ = _level(F.col("restated_score"), DEFAULT_LEVELS, DEFAULT_LOW)
+    again = again.select("ticker", "fiscal_year", "restated_score", level.alias("restated_level"), "restated_metrics")
+    scored = watch_score(financial_ratios(panel)).select("ticker", "fiscal_year", "financial_watch_score", "attention_level")
+    return scored.join(again, ["ticker", "fiscal_year"])
+
+
+def comparable_companies(panel: DataFrame, scored: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` companies closest in assets among those of the same year and industry, with both watch scores.
+
+    Distinct sizes are ranked over the whole table, so the closest ones are at most ``k``
+    ranks away on either side, and an industry that holds most companies still fills many
+    tasks. ``panel`` is read several times, so pass a stored table.
+    """
+    group = ["fiscal_year", "industry"]
+    size = F.col("assets_usd")
+    companies = panel.where((size > 0) & F.col("industry").isNotNull()).select("ticker", *group, "assets_usd")
+    # Of companies of one size only the first k + 1 can be anyone's peers.
+    alike = F.row_number().over(Window.partitionBy(*group, "assets_usd").orderBy("ticker"))
+    sizes = companies.withColumn("alike", alike).where(F.col("alike") <= k + 1).groupBy(*group, "assets_usd").agg(F.collect_list("ticker").alias("tickers"))
+    ranked = ordinal_rank(sizes, [*map(F.col, group), size], "place")
+    around = ranked.select(*group, "assets_usd", F.explode(F.sequence(F.col("place") - k, F.col("place") + k)).alias("place"))
+    others = ranked.select(*group, F.col("assets_usd").alias("other"), "place", "tickers")
+    ratio = F.greatest("assets_usd", "other") / F.least("assets_usd", "other")
+    closest = (
+        around.join(others, [*group, "place"])
+        .select(*group, "assets_usd", ratio.alias("size_ratio"), F.explode("tickers").alias("peer_ticker"))
+        .groupBy(*group, "assets_usd")
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("size_ratio", "peer_ticker"))), 1, k + 1).alias("peers"))
+    )
+    pairs = (
+        companies.join(closest, [*group, "assets_usd"])
+        .select("ticker", "fiscal_year", F.slice(F.filter("peers", lambda p: p["peer_ticker"] != F.col("ticker")), 1, k).alias("peers"))
+        .select("ticker", "fiscal_year", F.posexplode("peers").alias("place", "peer"))
+        .select("ticker", "fiscal_year", (F.col("place") + 1).cast("int").alias("position"), "peer.peer_ticker", "peer.size_ratio")
+    )
+    scores = scored.select("ticker", "fiscal_year", "financial_watch_score")
+    peers = scores.select(F.col("ticker").alias("peer_ticker"), "fiscal_year", F.col("financial_watch_score").alias("peer_watch_score"))
+    return pairs.join(scores, ["ticker", "fiscal_year"], "left").join(peers, ["peer_ticker", "fiscal_year"], "left").select(
+        "ticker", F.col("fiscal_year").cast("int"), "position", "peer_ticker", "size_ratio", "financial_watch_score", "peer_watch_score"
+    )
+
+
 def review_pack(ratios: DataFrame) -> DataFrame:
     """One document per company of the watch list: what its score rests on and how it developed.
 

@@ -179,6 +179,37 @@ def restated_facts(spark: SparkSession, root: str) -> DataFrame:
     return fl.restated_facts(read_table(spark, root, "filing_documents"))
 
 
+def panel_gap_fill(
+    spark: SparkSession, root: str, years: Sequence[int] = fl.DEFAULT_YEARS, out_dir: str | None = None
+) -> DataFrame:
+    """Whole gap job: reported figures that would fill missing or wrong-year metrics of the panel.
+
+    Company-years that these complete are written to ``completed_years``, apart from the panel.
+    """
+    base = out_dir or run_folder(spark, "panel-gaps")
+    sinks.write_parquet(fl.metric_sources(*_inputs(spark, root), years), f"{base}/metric_sources")
+    sources = spark.read.parquet(f"{base}/metric_sources")
+    sinks.write_parquet(fl.completed_years(sources), f"{base}/completed_years")
+    return fl.panel_gaps(sources)
+
+
+def restated_watch_scores(spark: SparkSession, root: str, out_dir: str | None = None, **params) -> DataFrame:
+    """Whole restatement job: every company-year scored again on its figures as last reported."""
+    path = f"{out_dir or run_folder(spark, 'restated-scores')}/panel"
+    sinks.write_parquet(panel(spark, root, **params), path)
+    stored = spark.read.parquet(path)
+    restated = fl.restated_panel(stored, read_table(spark, root, "filing_documents"), params.get("years", fl.DEFAULT_YEARS))
+    return sc.restated_scores(stored, restated)
+
+
+def comparable_companies(spark: SparkSession, root: str, k: int = 10, out_dir: str | None = None, **params) -> DataFrame:
+    """For each company-year, the companies of its industry and year closest in size."""
+    path = f"{out_dir or run_folder(spark, 'comparable-companies')}/ratios"
+    sinks.write_parquet(sc.financial_ratios(panel(spark, root, **params)), path)
+    ratios = spark.read.parquet(path)
+    return sc.comparable_companies(ratios, sc.watch_score(ratios), k)
+
+
 def analyse_panel(spark: SparkSession, panel_path: str, out_dir: str, table_prefix: str = "") -> DataFrame:
     """Whole analysis job over a panel CSV folder.
 

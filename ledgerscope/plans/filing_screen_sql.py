@@ -56,6 +56,9 @@ ranked AS (
 SELECT cik, CAST(fiscal_year AS INTEGER) AS fiscal_year, metric, tag, val FROM ranked WHERE rn = 1
 """
 
+# The same winners with the period they report.
+_WINNERS_SQL = RESOLVE_FACTS_SQL.replace("f.tag, f.val,", 'f.tag, f.val, f."end" AS period_end,').replace("metric, tag, val FROM", "metric, tag, val, period_end FROM")
+
 FACTS_TO_PANEL_SQL = f"""
 WITH resolved AS ({RESOLVE_FACTS_SQL}),
 wide AS (
@@ -264,8 +267,7 @@ SELECT r.ticker, r.fiscal_year, r.industry,
 FROM r LEFT JOIN s ON r.ticker = s.ticker AND r.fiscal_year = s.fiscal_year
 """
 
-# Figures whose first and latest filings differ; of several values filed on one date the greatest stands.
-RESTATED_FACTS_SQL = f"""
+_REPORTED_FIGURES_SQL = f"""
 WITH latest AS (
   SELECT cik, max(fetched_at) AS fetched_at FROM filing_documents GROUP BY cik
 ), cur AS (
@@ -276,12 +278,17 @@ WITH latest AS (
 ), obs AS (
   SELECT cik, e.tag AS tag, unnest(e.observations) AS o
   FROM entries WHERE e.taxonomy = 'us-gaap' AND e.unit = 'USD' AND e.tag IN (SELECT tag FROM ({METRIC_MAP_SQL}))
-), dated AS (
-  SELECT cik, tag, o."end" AS period_end, o.filed AS filed, max(o.val) AS val
-  FROM obs
-  WHERE o.fp = 'FY' AND o.form IN ('10-K', '10-K/A') AND o.val IS NOT NULL AND o.filed IS NOT NULL
-    AND o."end" IS NOT NULL
-  GROUP BY ALL
+)
+SELECT cik, tag, o.form AS form, o."end" AS period_end, o.filed AS filed, o.val AS val
+FROM obs
+WHERE o.fp = 'FY' AND o.form IN ('10-K', '10-K/A') AND o.val IS NOT NULL AND o.filed IS NOT NULL
+  AND o."end" IS NOT NULL
+"""
+
+# Figures whose first and latest filings differ; of several values filed on one date the greatest stands.
+RESTATED_FACTS_SQL = f"""
+WITH dated AS (
+  SELECT cik, tag, period_end, filed, max(val) AS val FROM ({_REPORTED_FIGURES_SQL}) GROUP BY ALL
 ), figures AS (
   SELECT cik, tag, period_end, min(filed) AS first_filed, arg_min(val, filed) AS first_val,
          max(filed) AS latest_filed, arg_max(val, filed) AS latest_val
@@ -290,3 +297,58 @@ WITH latest AS (
 SELECT *, CASE WHEN first_val <> 0 THEN (latest_val - first_val) / abs(first_val) END AS relative_change
 FROM figures WHERE first_val <> latest_val
 """
+
+PANEL_GAP_FILL_SQL = f"""
+WITH m AS ({MISSING_COMPANIES_SQL}), mm AS ({METRIC_MAP_SQL}),
+wanted AS (
+  SELECT f.cik, f.ticker, f.fiscal_year_end_month AS last_month, y.fiscal_year, k.metric
+  FROM filers f, (VALUES (2021), (2022), (2023), (2024)) y(fiscal_year), (SELECT DISTINCT metric FROM mm) k
+  WHERE f.cik NOT IN (SELECT cik FROM m)
+), gaps AS (
+  SELECT w.*, CASE WHEN v.val IS NULL THEN 'missing' ELSE 'other period' END AS problem
+  FROM wanted w LEFT JOIN ({_WINNERS_SQL}) v ON v.cik = w.cik AND v.fiscal_year = w.fiscal_year AND v.metric = w.metric
+  WHERE v.val IS NULL OR coalesce(strftime(TRY_CAST(v.period_end AS DATE), '%Y-%m'), '') <> printf('%04d-%02d', w.fiscal_year, w.last_month)
+), filled AS (
+  SELECT g.*, c.tag, c.form, c.filed, c.val,
+         row_number() OVER (PARTITION BY g.cik, g.fiscal_year, g.metric
+                            ORDER BY c.priority, c.filed DESC, c.val DESC, c.form) AS rn
+  FROM gaps g LEFT JOIN (SELECT * FROM ({_REPORTED_FIGURES_SQL}) JOIN mm USING (tag)) c
+    ON c.cik = g.cik AND c.metric = g.metric
+   AND strftime(TRY_CAST(c.period_end AS DATE), '%Y-%m') = printf('%04d-%02d', g.fiscal_year, g.last_month)
+)
+SELECT ticker, cik, fiscal_year, metric, problem, tag, form, filed, val,
+       bool_and(tag IS NOT NULL) OVER (PARTITION BY cik, fiscal_year) AS completes_year
+FROM filled WHERE rn = 1
+"""
+
+_RESTATED_SQL = f"""
+WITH latest AS (
+  SELECT cik, tag, period_end, arg_max(val, (filed, val)) AS latest FROM ({_REPORTED_FIGURES_SQL}) GROUP BY ALL
+)
+SELECT w.cik, w.fiscal_year, w.metric, w.tag, w.val AS before, coalesce(l.latest, w.val) AS val
+FROM ({_WINNERS_SQL}) w LEFT JOIN latest l ON l.cik = w.cik AND l.tag = w.tag AND l.period_end = w.period_end
+"""
+
+RESTATED_WATCH_SCORES_SQL = f"""
+WITH a AS ({SCORED_SQL}),
+b AS ({SCORED_SQL.replace(RESOLVE_FACTS_SQL, _RESTATED_SQL).replace("FROM r WHERE revenue_growth IS NOT NULL", "FROM r")}),
+n AS (SELECT cik, fiscal_year, CAST(count(*) FILTER (WHERE val <> before) AS INTEGER) AS n FROM ({_RESTATED_SQL}) GROUP BY ALL)
+SELECT a.ticker, a.fiscal_year, a.financial_watch_score, a.attention_level, b.financial_watch_score AS restated_score,
+       b.attention_level AS restated_level, n.n AS restated_metrics
+FROM a JOIN b ON a.ticker = b.ticker AND a.fiscal_year = b.fiscal_year JOIN n ON n.cik = a.cik AND n.fiscal_year = a.fiscal_year
+"""
+
+COMPARABLE_COMPANIES_SQL = f"""
+WITH p AS (SELECT * FROM ({FACTS_TO_PANEL_SQL}) WHERE assets_usd > 0 AND industry IS NOT NULL), s AS ({WATCH_SCORE_SQL}),
+r AS (
+  SELECT a.ticker, a.fiscal_year, b.ticker AS peer_ticker,
+         greatest(a.assets_usd, b.assets_usd) / least(a.assets_usd, b.assets_usd) AS size_ratio,
+         CAST(row_number() OVER (PARTITION BY a.ticker, a.fiscal_year
+              ORDER BY greatest(a.assets_usd, b.assets_usd) / least(a.assets_usd, b.assets_usd), b.ticker) AS INTEGER) AS position
+  FROM p a JOIN p b ON a.fiscal_year = b.fiscal_year AND a.industry = b.industry AND a.ticker <> b.ticker
+)
+SELECT r.ticker, r.fiscal_year, position, peer_ticker, size_ratio, x.financial_watch_score, y.financial_watch_score AS peer_watch_score
+FROM r LEFT JOIN s x ON x.ticker = r.ticker AND x.fiscal_year = r.fiscal_year
+LEFT JOIN s y ON y.ticker = r.peer_ticker AND y.fiscal_year = r.fiscal_year
+WHERE position <= 10
+"""

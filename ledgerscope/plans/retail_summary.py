@@ -66,6 +66,13 @@ def top_country_monthly(spark: SparkSession, root: str) -> DataFrame:
     return rt.top_country_monthly(clean(spark, root))
 
 
+def revenue_change_drivers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Whole revenue-bridge job: monthly revenue changes per country by new and dropped products, volume and price."""
+    path = f"{out_dir or run_folder(spark, 'revenue-drivers')}/clean_lines"
+    sinks.write_parquet(clean(spark, root).select("country", "stock_code", "month", "quantity", "revenue_parts"), path)
+    return rt.revenue_change_drivers(spark.read.parquet(path))
+
+
 def revenue_vs_peak(spark: SparkSession, root: str) -> DataFrame:
     return rt.revenue_vs_peak(rt.monthly_kpis(clean(spark, root)))
 

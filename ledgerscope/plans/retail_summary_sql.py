@@ -228,3 +228,22 @@ SELECT p.a AS stock_code_a, p.b AS stock_code_b, both_codes AS baskets_both, ca.
 FROM p JOIN c ca ON ca.stock_code = p.a JOIN c cb ON cb.stock_code = p.b, n
 WHERE both_codes * 100 >= n.baskets
 """
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH c AS (SELECT *, CAST(date_trunc('month', invoice_ts) AS DATE) AS m FROM ({CLEAN_LINES_SQL})),
+p AS (SELECT country, stock_code, m, sum(quantity) AS q, sum(revenue) AS r FROM c WHERE country IS NOT NULL GROUP BY ALL),
+months AS (SELECT CAST(unnest(generate_series(min(m) + INTERVAL 1 MONTH, max(m), INTERVAL 1 MONTH)) AS DATE) AS m FROM c),
+b AS (
+  SELECT months.m, coalesce(y.country, x.country) AS country, x.q AS q0, x.r AS r0, y.q AS q1, y.r AS r1
+  FROM months JOIN (SELECT DISTINCT country, stock_code FROM p) k ON true
+  LEFT JOIN p x ON x.country = k.country AND x.stock_code = k.stock_code AND x.m = months.m - INTERVAL 1 MONTH
+  LEFT JOIN p y ON y.country = k.country AND y.stock_code = k.stock_code AND y.m = months.m
+  WHERE x.q IS NOT NULL OR y.q IS NOT NULL
+)
+SELECT country, strftime(m, '%Y-%m') AS month, coalesce(sum(r1), 0) AS revenue,
+       coalesce(sum(r1), 0) - coalesce(sum(r0), 0) AS revenue_change,
+       coalesce(sum(r1) FILTER (WHERE q0 IS NULL), 0) AS new_products,
+       -coalesce(sum(r0) FILTER (WHERE q1 IS NULL), 0) AS dropped_products,
+       coalesce(sum((q1 - q0) * (r0 / q0)), 0) AS volume_effect, coalesce(sum((r1 / q1 - r0 / q0) * q1), 0) AS price_effect
+FROM b GROUP BY country, m
+"""

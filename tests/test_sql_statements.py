@@ -31,6 +31,10 @@ CASES = [
     (fs.scored_tables_publish, fs_sql.SCORED_TABLES_PUBLISH_SQL),
     (fs.panel_industry_peers, fs_sql.PANEL_INDUSTRY_PEERS_SQL),
     (fs.restated_facts, fs_sql.RESTATED_FACTS_SQL),
+    (fs.panel_gap_fill, fs_sql.PANEL_GAP_FILL_SQL),
+    (fs.restated_watch_scores, fs_sql.RESTATED_WATCH_SCORES_SQL),
+    (fs.comparable_companies, fs_sql.COMPARABLE_COMPANIES_SQL),
+    (rs.revenue_change_drivers, rs_sql.REVENUE_CHANGE_DRIVERS_SQL),
     (rs.products_bought_together, rs_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (fs.filing_watch_screen, fs_sql.SCORED_SQL),
     (rs.approx_top_products, rs_sql.APPROX_TOP_PRODUCTS_SQL),
