@@ -35,12 +35,14 @@ STOP_WORDS = frozenset(
 )
 LONG_WORDS, STOP_SHARE, LINK_SHARE, MUCH_TEXT = 12, 0.2, 0.5, 100
 
+# A "<" outside quotes ends a tag's attributes, so that broken tags are passed over without a search to the page's end.
+_ATTRIBUTES = r"""(?:[^"'<>]|"[^"]*"|'[^']*')*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<svg\b[^>]*/>"  # an empty drawing; other elements here cannot close themselves
-    r"|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""",
+    r"|<svg\b[^<>]*/>"  # an empty drawing; other elements here cannot close themselves
+    rf"|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+    r"|<[!?][^<>]*>"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({_ATTRIBUTES})>",
     re.S | re.I,
 )
 _BLOCKS = frozenset(
@@ -62,6 +64,9 @@ _COMPANION = (
     r"|left|links|list|main|mobile|page|post|posts|primary|right|secondary|section|signup|site|slot|top|unit|widgets|wrap|wrapper|\d+)"
 )
 _ASIDE_NAME = re.compile(rf"(?:{_COMPANION}[_-]+)*{_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|{_COMPANION}))*", re.I)
+# What readers write is never the article, however long it is.
+_READERS = re.compile(r"comment|disqus", re.I)
+_AD_LABELS = frozenset({"advertisement", "advertisements", "sponsored", "anzeige", "werbung", "publicité", "publicidad"})
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -124,8 +129,8 @@ def page_blocks(html: str) -> tuple[list[Block], dict[int, bool]]:
                 names = " ".join(n.strip("\"'") for n in _NAMES.findall(m[4])).split()
                 if name in _ASIDE and not (sections[section] and name == "header"):
                     aside = 2
-                elif name != "body" and any(map(_ASIDE_NAME.fullmatch, names)):
-                    aside = max(aside, 1)
+                elif name != "body" and (marks := [n for n in names if _ASIDE_NAME.fullmatch(n)]):
+                    aside = max(aside, 2 if any(map(_READERS.search, marks)) else 1)
                 elif name in _TEXT and (aside == 1 or trial and not aside):
                     aside, trial = 0, (name, at)
                 elif name == "form" and not aside:
@@ -147,7 +152,7 @@ def main_text(html: str | None) -> str:
     for b in blocks:
         words = b.text.lower().split()
         dense = b.linked > LINK_SHARE * len(b.text)
-        if b.aside or dense and not b.paragraph:
+        if b.aside or dense and not b.paragraph or b.text.lower() in _AD_LABELS and not b.paragraph:
             labels.append(False)
         elif not dense and len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
             labels.append(True)

@@ -2,9 +2,12 @@
 
 import re
 import textwrap
+import time
 import zlib
 from collections import Counter
 
+import pytest
+
 from ledgerscope.llm.licences import licence_matches
 from ledgerscope.llm.quality import quality_rules
 from ledgerscope.llm.shards import best_fit, fit_shards, pack_shards
@@ -77,6 +80,20 @@ def test_misleading_containers_keep_the_article():
     assert main_text(f"<article>{text}</article>{beside}") == f"Title\n{long}\nShort."
 
 
+def test_readers_comments_and_advert_labels_are_left_out():
+    long = prose(1, 130)
+    comment = f"<div id='comments'><article><p>{prose(2, 130)}</p></article></div>"
+    page = f"<article><h1>Title</h1><p>{long}</p><div>Advertisement</div><p>Short.</p>{comment}</article>{comment}"
+    assert main_text(page) == f"Title\n{long}\nShort."
+
+
+@pytest.mark.parametrize("piece", ["<div ", "a<b ", "<svg ", '<a "', "<script ", "<!"])
+def test_broken_markup_is_read_in_one_pass(piece):
+    began = time.monotonic()
+    main_text(piece * (500_000 // len(piece)))
+    assert time.monotonic() - began < 20
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain &lt;text"), (4, "u", "<p>a<!-- x"), (4, "u", "<p>a<!-- x"), (None, "u", "<div" * 3)]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
