@@ -407,25 +407,24 @@ def products_bought_together(lines: DataFrame, min_share: str = "0.01") -> DataF
     )
 
 
-def customer_measures(clean: DataFrame) -> DataFrame:
-    """Per customer: last purchase, recency days, distinct invoices and exact revenue.
-
-    Recency counts days from the last purchase date to the day after the
-    latest clean date overall, so it is at least 1.
-    """
-    latest_day = clean.agg(F.max(F.to_date("invoice_ts"))).scalar()
-    per_customer = clean.groupBy("customer_id").agg(
+def purchases(clean: DataFrame) -> DataFrame:
+    """Per customer: last purchase, distinct invoices and revenue."""
+    return clean.groupBy("customer_id").agg(
         F.max("invoice_ts").alias("last_purchase"),
-        F.count_distinct("invoice_no").alias("frequency"),
+        F.count_distinct("invoice_no").cast("bigint").alias("frequency"),
         revenue_sum().alias("monetary_total"),
     )
-    return per_customer.select(
-        "customer_id",
-        "last_purchase",
-        F.datediff(F.date_add(latest_day, 1), F.to_date("last_purchase")).cast("int").alias("recency_days"),
-        F.col("frequency").cast("bigint"),
-        "monetary_total",
-    )
+
+
+def _recency(latest: Column) -> Column:
+    """Days from the last purchase to the day after the ``latest`` purchase overall, so at least 1."""
+    return F.datediff(F.date_add(F.to_date(latest), 1), F.to_date("last_purchase")).cast("int")
+
+
+def customer_measures(clean: DataFrame) -> DataFrame:
+    """Per customer: last purchase, recency days, distinct invoices and revenue."""
+    latest = clean.agg(F.max("invoice_ts")).scalar()
+    return purchases(clean).select("customer_id", "last_purchase", _recency(latest).alias("recency_days"), "frequency", "monetary_total")
 
 
 def rfm_segment() -> Column:
@@ -445,19 +444,19 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     The three rankings share one range sort: the measures are stacked as
     (measure, key, exact key, customer) rows, ranked once (see :func:`ordinal_rank`), and
     since each measure holds exactly n rows, measure m occupies global ranks
-    m*n+1 .. (m+1)*n.
+    m*n+1 .. (m+1)*n. Recency ranks by the date itself, so that the lines are read
+    once: the latest date comes from the ranked rows.
     """
-    measures = customer_measures(clean)
-    carried = ["customer_id", "last_purchase", "recency_days", "frequency", "monetary_total"]
+    carried = ["customer_id", "last_purchase", "frequency", "monetary_total"]
 
     def measure(number: int, key: Column, exact: Column) -> Column:
         return F.struct(F.lit(number).alias("m"), key.cast("double").alias("key"), exact.cast(REVENUE_EXACT).alias("exact"))
 
-    stacked = measures.select(
+    stacked = purchases(clean).select(
         *carried,
         F.inline(
             F.array(
-                measure(0, F.col("recency_days"), F.lit(0)),
+                measure(0, -F.unix_date(F.to_date("last_purchase")), F.lit(0)),
                 measure(1, F.col("frequency"), F.lit(0)),
                 measure(2, F.col("monetary_total.total"), F.col("monetary_total.exact")),
             )
@@ -476,7 +475,7 @@ def customer_rfm(clean: DataFrame) -> DataFrame:
     return joined.select(
         "customer_id",
         "last_purchase",
-        "recency_days",
+        _recency(ranked.agg(F.max("last_purchase")).scalar()).alias("recency_days"),
         "frequency",
         F.col("monetary_total.total").alias("monetary"),
         F.col("recency_quartile").cast("int"),

@@ -130,14 +130,9 @@ def watch_score(
     )
 
 
-def _latest_year_rows(scored: DataFrame) -> DataFrame:
-    # One row: the latest scored year. Broadcasting a single row is bounded.
-    latest = scored.agg(F.max("fiscal_year").alias("fiscal_year"))
-    return scored.join(F.broadcast(latest), "fiscal_year", "left_semi")
-
-
 def _watch_order() -> list[Column]:
-    return [F.col("financial_watch_score").desc_nulls_last(), F.col("ticker").asc()]
+    """The latest year first, and within it by score, ties by ticker."""
+    return [F.col("fiscal_year").desc(), F.col("financial_watch_score").desc_nulls_last(), F.col("ticker").asc()]
 
 
 WATCH_COLUMNS = (
@@ -152,15 +147,18 @@ WATCH_COLUMNS = (
 
 def watch_list(scored: DataFrame) -> DataFrame:
     """Every latest-year scored company, numbered by score (NULL last), ties by ticker."""
-    latest = _latest_year_rows(scored).select("fiscal_year", *WATCH_COLUMNS)
-    ranked = ordinal_rank(latest, _watch_order(), "position")
-    return ranked.select("fiscal_year", F.col("position").cast("int"), *WATCH_COLUMNS)
+    ranked = ordinal_rank(scored.select("fiscal_year", *WATCH_COLUMNS), _watch_order(), "position")
+    # The latest year holds the first ranks, so it is read off the ranked rows instead of scoring twice.
+    latest = ranked.agg(F.max("fiscal_year")).scalar()
+    return ranked.where(F.col("fiscal_year") == latest).select("fiscal_year", F.col("position").cast("int"), *WATCH_COLUMNS)
 
 
 def watch_top(scored: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` rows of the watch list."""
-    latest = _latest_year_rows(scored).select(*WATCH_COLUMNS)
-    return top_k(latest, _watch_order(), k, "position").select("position", *WATCH_COLUMNS)
+    first = top_k(scored.select("fiscal_year", *WATCH_COLUMNS), _watch_order(), k, "position")
+    # Where the latest year has fewer companies, the first k rows reach into earlier years.
+    latest = F.max("fiscal_year").over(Window.partitionBy())
+    return first.withColumn("latest", latest).where("fiscal_year = latest").select("position", *WATCH_COLUMNS)
 
 
 def industry_means(scored: DataFrame) -> DataFrame:
@@ -210,18 +208,15 @@ def watch_kpis(scored: DataFrame) -> DataFrame:
     )
 
 
-def screen_coverage(panel: DataFrame, scored: DataFrame) -> DataFrame:
-    """Panel rows, scored rows, latest scored year and high-watch rows, in one aggregate."""
-    tagged = panel.select(F.lit(False).alias("is_scored"), F.lit(None).cast("int").alias("fy"),
-                          F.lit(None).cast("string").alias("lvl")).unionByName(
-        scored.select(F.lit(True).alias("is_scored"), F.col("fiscal_year").cast("int").alias("fy"),
-                      F.col("attention_level").alias("lvl"))
-    )
-    return tagged.agg(
-        F.count_if(~F.col("is_scored")).cast("bigint").alias("panel_rows"),
-        F.count_if(F.col("is_scored")).cast("bigint").alias("scored_rows"),
-        F.max("fy").cast("int").alias("latest_year"),
-        F.count_if(F.col("is_scored") & (F.col("lvl") == HIGH_WATCH)).cast("bigint").alias("high_watch_rows"),
+def screen_coverage(ratios: DataFrame) -> DataFrame:
+    """Panel rows, scored rows, latest scored year and high-watch rows, in one pass over the panel with ratios."""
+    scored = F.col("revenue_growth").isNotNull()
+    level, _ = _level(_score(DEFAULT_COMPONENTS), DEFAULT_LEVELS, DEFAULT_LOW)
+    return ratios.agg(
+        F.count(F.lit(1)).cast("bigint").alias("panel_rows"),
+        F.count_if(scored).cast("bigint").alias("scored_rows"),
+        F.max(F.when(scored, F.col("fiscal_year"))).cast("int").alias("latest_year"),
+        F.count_if(scored & (level == HIGH_WATCH)).cast("bigint").alias("high_watch_rows"),
     )
 
 

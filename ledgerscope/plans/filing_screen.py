@@ -66,9 +66,14 @@ def ingest_rejects(spark: SparkSession, root: str, years: Sequence[int] = fl.DEF
     return fl.ingest_rejects(filers, documents, fl.facts_to_panel(filers, documents, years), years)
 
 
-def ingest_audit(spark: SparkSession, root: str, years: Sequence[int] = fl.DEFAULT_YEARS) -> DataFrame:
+def ingest_audit(
+    spark: SparkSession, root: str, years: Sequence[int] = fl.DEFAULT_YEARS, out_dir: str | None = None
+) -> DataFrame:
+    """One-row counts of the ingest; the panel is stored once, as the rejects need it too."""
     filers, documents = _inputs(spark, root)
-    pnl = fl.facts_to_panel(filers, documents, years)
+    path = f"{out_dir or run_folder(spark, 'ingest-audit')}/panel"
+    sinks.write_parquet(fl.facts_to_panel(filers, documents, years), path)
+    pnl = spark.read.parquet(path)
     rejects = fl.ingest_rejects(filers, documents, pnl, years)
     return fl.ingest_audit(filers, documents, pnl, rejects, years)
 
@@ -146,8 +151,7 @@ def watch_kpis(spark: SparkSession, root: str, **params) -> DataFrame:
 
 
 def screen_coverage(spark: SparkSession, root: str, **params) -> DataFrame:
-    pnl = panel(spark, root, **params)
-    return sc.screen_coverage(pnl, sc.watch_score(sc.financial_ratios(pnl)))
+    return sc.screen_coverage(sc.financial_ratios(panel(spark, root, **params)))
 
 
 def watch_level_transitions(spark: SparkSession, root: str, **params) -> DataFrame:

@@ -216,8 +216,12 @@ def retail_document(
     source_name: str = DEFAULT_SOURCE_NAME,
     run_ts: str = DEFAULT_RUN_TS,
     k: int = 12,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    t = typed(spark, root)
+    """All retail results in one row; the typed lines are stored once and read by every part."""
+    path = f"{out_dir or run_folder(spark, 'retail-document')}/typed_lines"
+    sinks.write_parquet(typed(spark, root), path)
+    t = spark.read.parquet(path)
     c = rt.clean_lines(t)
     return _document(
         rt.retail_overview(t),
@@ -265,8 +269,10 @@ def output_checks(
     )
 
 
-def retail_output_checks(spark: SparkSession, root: str, k: int = 12) -> DataFrame:
-    t = typed(spark, root)
+def retail_output_checks(spark: SparkSession, root: str, k: int = 12, out_dir: str | None = None) -> DataFrame:
+    path = f"{out_dir or run_folder(spark, 'retail-checks')}/typed_lines"
+    sinks.write_parquet(typed(spark, root), path)
+    t = spark.read.parquet(path)
     c = rt.clean_lines(t)
     return output_checks(
         rt.retail_overview(t), rt.monthly_kpis(c), rt.top_countries(c, k), rt.segment_summary(rt.customer_rfm(c))
