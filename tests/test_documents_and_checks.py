@@ -61,7 +61,7 @@ def _rank_within(values, v, target, tol):
 
 def test_approximate_order_value_quantiles_are_within_rank_bounds(spark, root_small):
     c = rs.clean(spark, root_small).where(F.col("country").isNotNull())
-    orders = c.groupBy("country", "invoice_no").agg(F.sum("revenue_exact").cast("double").alias("v")).collect()
+    orders = c.groupBy("country", "invoice_no").agg(F.sum("revenue_parts.exact").cast("double").alias("v")).collect()
     by_country = {}
     for r in orders:
         by_country.setdefault(r.country, []).append(r.v)
