@@ -145,7 +145,7 @@ Unless required by applicable law or agreed to in writing, software is distribut
 
 
 def test_licence_texts_wrapped_at_any_width(spark):
-    rules = ["mit-text", "bsd-3-text", "gpl-3-file-header", "apache-2-file-header"]
+    rules = ["mit-text", "bsd-3-text", "gpl-3.0-file-header", "apache-2-file-header"]
     texts, want = [], set()
     for rule, text in zip(rules, (MIT, BSD, GPL, APACHE)):
         for width, sign in ((40, ""), (75, ""), (75, " * "), (10_000, "")):
@@ -156,6 +156,26 @@ def test_licence_texts_wrapped_at_any_width(spark):
     assert {(r.doc_id, r.rule, r.times) for r in got} == want
 
 
+def test_short_notices_and_identifier_lines(spark):
+    texts = [
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+        ("Released under the MIT License, see LICENSE.", "MIT"),
+        ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("/* SPDX-License-Identifier: LGPL-2.1-or-later */", "LGPL-2.1"),
+        ("Use it under the terms of the\n * GNU Affero General Public License version 3.", "AGPL-3.0"),
+        ("Data: CC0 1.0", "CC0-1.0"),
+        ("We went home, mit a friend, and the license of the car stayed.", None),
+    ]
+    got = licence_matches(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in got} == {(i, x) for i, (_, x) in enumerate(texts) if x}
+
+
+def test_own_catalogue_of_sentences(spark):
+    docs = spark.createDataFrame([(1, "This file is in the public domain.")], "doc_id long, text string")
+    got = licence_matches(docs, {"free": ["this file is in the public domain"]}, [("free", "Public domain", ["free"])]).collect()
+    assert [tuple(r) for r in got] == [(1, "Public domain", "free", 1)]
+
+
 def test_best_fit_takes_the_tightest_shard():
     assert best_fit([7, 6, 3, 3, 2], 10) == [0, 1, 0, 1, 2]
     sizes = sorted((i * 7919 % 1000 + 1 for i in range(3000)), reverse=True)
