@@ -612,26 +612,29 @@ def approx_order_value_quantiles(clean: DataFrame, accuracy: int = 10000) -> Dat
 
 
 def approx_rfm_quartiles(clean: DataFrame, accuracy: int = 100000) -> DataFrame:
-    """Monetary quartiles from approximate boundary values instead of an exact table-wide rank.
+    """Monetary quartiles from approximate boundary values instead of an exact table-wide rank."""
+    measures = customer_measures(clean).select("customer_id", F.col("monetary_total.total").alias("monetary"))
+    return approx_quartiles(measures.checkpoint(), accuracy)
 
-    The three cut values come from one mergeable quantile sketch; each customer
-    is then placed by comparing with them, which needs no sort of the customers.
+
+def approx_quartiles(measures: DataFrame, accuracy: int = 100000) -> DataFrame:
+    """Add ``monetary_quartile`` to (customer_id, monetary), in order of both.
+
+    The three cut values come from one mergeable quantile sketch, and a second
+    one finds the customer at which those tied at a cut value are parted. Each
+    customer is then placed by comparing with them, which needs no sort.
     """
-    measures = customer_measures(clean).select(
-        "customer_id", F.col("monetary_total.total").alias("monetary")
-    )
-    # The cut ranks depend on the customer count, so it is fetched first (one number).
+    m, customer = F.col("monetary"), F.col("customer_id")
     n = measures.count()
     fractions = [_boundary_fraction(k, n) for k in (1, 2, 3)]
-    cuts = measures.agg(F.percentile_approx("monetary", fractions, accuracy)).scalar()
-    m = F.col("monetary")
-    q = (
-        F.lit(1)
-        + F.when(m > cuts[0], 1).otherwise(0)
-        + F.when(m > cuts[1], 1).otherwise(0)
-        + F.when(m > cuts[2], 1).otherwise(0)
-    )
-    return measures.select("customer_id", "monetary", q.cast("int").alias("monetary_quartile"))
+    cuts = measures.agg(F.percentile_approx(m, fractions, accuracy)).first()[0]
+    if cuts is None:
+        return measures.withColumn("monetary_quartile", F.lit(1))
+    places = measures.agg(*(f(c) for c in cuts for f in (lambda c: F.count_if(m < c), lambda c: F.count_if(m == c)))).first()
+    within = [min(1.0, max(0.0, (f * n - below) / tied)) for f, below, tied in zip(fractions, places[::2], places[1::2])]
+    last = measures.agg(*(F.percentile_approx(F.when(m == c, customer), w, accuracy) for c, w in zip(cuts, within))).first()
+    above = (((m > c) | ((m == c) & (customer > i))).cast("int") for c, i in zip(cuts, last))
+    return measures.select("customer_id", "monetary", sum(above, F.lit(1)).alias("monetary_quartile"))
 
 
 def _boundary_fraction(k: int, n: int) -> float:

@@ -122,6 +122,14 @@ def quartile_of(r, n):
     return 1 if n <= 1 else max(1, math.ceil(4 * (r - 1) / (n - 1)))
 
 
+@pytest.mark.parametrize("n, tied", [(0, 0), (1, 0), (2, 2), (5, 3), (1000, 0), (1000, 600), (1000, 1000)])
+def test_approximate_quartiles_part_tied_customers(spark, n, tied):
+    measures = spark.range(n).selectExpr("id AS customer_id", f"CAST(IF(id * 7 % {n or 1} < {tied}, 5, id) AS double) AS monetary")
+    got = {(r.monetary, r.customer_id): r.monetary_quartile for r in rt.approx_quartiles(measures).collect()}
+    wrong = [r for r, key in enumerate(sorted(got), 1) if got[key] != quartile_of(r, n)]
+    assert len(got) == n and len(wrong) <= 0.01 * n
+
+
 def test_large_small_and_long_numbers_are_kept_exactly(spark):
     texts = [("1234567890123", "2.5"), ("2", "12345678901"), ("2", "0.000000001"), ("0.1234567", "1")]
     rows = rt.typed_lines(raw(spark, [line(qty=q, price=p) for q, p in texts])).collect()
