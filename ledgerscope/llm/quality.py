@@ -7,8 +7,9 @@ centre and spread of the tightest three quarters of a group, untouched by its
 junk, and texts at a large Mahalanobis distance are rejected.
 
 Concentration steps run for all groups at once. Each step is a pair of partial
-aggregates, so a source with a third of all texts is no hot spot; only one row
-per group is inverted in Python.
+aggregates, and what it finds per group is written to a table, whose size Spark then
+knows when it joins the texts with it. A source with a third of all texts is thus no
+hot spot; only one row per group is inverted in Python.
 """
 
 from __future__ import annotations
@@ -98,14 +99,14 @@ def _invert(floors: list[float]):
 
 def _peers(measured: DataFrame, min_group: int) -> DataFrame:
     """Add ``peer``: language and source, or the language, or everything where fewer than ``min_group`` texts share it."""
-    own = measured.withColumns({"narrow": F.to_json(F.struct("lang", "source")), "wide": F.to_json(F.struct("lang"))})
+    own = measured.withColumns({"narrow": F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}), "wide": F.to_json(F.struct("lang"))})
     sizes = own.groupBy("narrow", "wide").agg(F.count("*").alias("n"))
     small = sizes.where(F.col("n") < min_group).groupBy("wide").agg(F.sum("n").alias("rest"))
     names = sizes.join(small, "wide", "left").select(
         "narrow",
         F.when(F.col("n") >= min_group, F.col("narrow")).when(F.col("rest") >= min_group, F.col("wide")).otherwise("all").alias("peer"),
     )
-    return own.join(names, "narrow").drop("narrow", "wide")
+    return own.join(stored(names, "peers"), "narrow").drop("narrow", "wide")
 
 
 def typical_texts(vectors: DataFrame, share: float, steps: int) -> DataFrame:
@@ -129,7 +130,7 @@ def typical_texts(vectors: DataFrame, share: float, steps: int) -> DataFrame:
         estimate = stored(estimate, "typical")
         near = vectors.join(estimate, "peer").select("peer", "x", _distance(x, F.col("centre"), F.col("inverse")).alias("distance"))
         limits = near.groupBy("peer").agg(F.percentile_approx("distance", share, 2000).alias("limit"))
-        tight = near.join(limits, "peer").where("distance <= limit")
+        tight = near.join(stored(limits, "limits"), "peer").where("distance <= limit")
         sums = tight.groupBy("peer").agg(
             *(F.avg(x[i]).alias(f"m{i}") for i in range(d)),
             *(F.avg(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(d) for j in range(i, d)),
@@ -172,7 +173,7 @@ def quality_rules(
     measured = passed.join(estimate, "peer").withColumn("distance", _distance(F.col("x"), F.col("centre"), F.col("inverse")))
     d = len(FEATURES)
     scales = measured.groupBy("peer").agg((F.percentile_approx("distance", 0.5, 2000) / _chi_square(0.5, d)).alias("scale"))
-    judged = measured.join(scales, "peer").withColumn("distance", F.col("distance") / F.greatest("scale", F.lit(1.0)))
+    judged = measured.join(stored(scales, "scales"), "peer").withColumn("distance", F.col("distance") / F.greatest("scale", F.lit(1.0)))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     kept = judged.select(*columns, (F.col("distance") <= _chi_square(confidence, d)).alias("kept"), "distance")
     rest = counts.where("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from ledgerscope.llm.licences import licence_matches
-from ledgerscope.llm.quality import quality_rules
+from ledgerscope.llm.quality import _peers, quality_rules
 from ledgerscope.llm.shards import best_fit, fit_shards, pack_shards
 from ledgerscope.llm.web_text import extract_text, main_text
 from tests_llm_data import prose
@@ -46,6 +46,14 @@ def test_quality_of_odd_rows(spark, odd_docs, odd_texts):
     assert quality_rules(odd_docs.limit(0)).count() == 0
 
 
+def test_texts_without_source_form_their_own_group(spark):
+    rows = [("en", None)] * 5 + [("en", "tiny")] * 2 + [("en", "small")] * 3 + [("en", "large")] * 6 + [(None, "tiny")]
+    got = _peers(spark.createDataFrame(rows, "lang string, source string"), 5).distinct().collect()
+    peers = {(r.lang, r.source): r.peer for r in got}
+    assert peers["en", "tiny"] == peers["en", "small"] and peers[None, "tiny"] == "all"
+    assert len({peers["en", s] for s in (None, "tiny", "large")}) == 3
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy the best of it now.</div>%s
 <section id="comments"><p>I like the text that you wrote and the way it is made for all of us.</p></section>
@@ -231,3 +239,11 @@ def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark, root_tiny):
     changed = [f"x{i}" if i in (30, 70, 110, 150) else w for i, w in enumerate(words)]  # 176 of 216 shingles shared
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, root_tiny).collect()] == [1]
+
+
+def test_pipeline_keeps_different_texts_of_one_id(spark, root_tiny):
+    import corpus_pipeline
+
+    rows = [(1, prose(1, 80)), (1, prose(2, 80)), (1, prose(1, 80)), (2, prose(3, 80))]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), root_tiny)
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(set(rows))
