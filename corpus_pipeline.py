@@ -27,9 +27,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies, once; texts that share 80 % of their shingles are near copies."""
+    """The first document of each group of near copies, once; texts that share 80 % of their shingles are near copies.
+
+    Different texts under one doc_id all stay if one of them does, as nothing tells which of them the id means.
+    """
     kept = near_duplicates(docs, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
