@@ -30,11 +30,11 @@ NAMES = {
     "LGPL-2.1": ["gnu lesser general public license version 2 1", "gnu lesser general public license v2 1", "gnu lgpl v2 1", "lgplv2 1"],
     "LGPL-3.0": ["gnu lesser general public license version 3", "gnu lesser general public license v3 0", "gnu lgpl v3", "lgplv3"],
     "AGPL-3.0": ["gnu affero general public license version 3", "gnu affero general public license v3 0", "gnu agpl v3", "agplv3"],
-    "CC0-1.0": ["cc0 1 0", "cc0 1 0 universal", "creative commons zero v1 0 universal", "cc0 1 0 universal public domain dedication"],
-    "CC-BY-4.0": ["cc by 4 0", "creative commons attribution 4 0 international license"],
-    "CC-BY-SA-4.0": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 international license"],
-    "CC-BY-NC-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"],
-    "CC-BY-NC-ND-4.0": ["cc by nc nd 4 0", "creative commons attribution noncommercial noderivatives 4 0 international license"],
+    "CC0-1.0": ["licensed under cc0 1 0", "license cc0 1 0", "cc0 1 0 universal license", "creative commons zero v1 0 universal"],
+    "CC-BY-4.0": ["licensed under cc by 4 0", "license cc by 4 0", "creative commons attribution 4 0 international license"],
+    "CC-BY-SA-4.0": ["licensed under cc by sa 4 0", "license cc by sa 4 0", "creative commons attribution sharealike 4 0 international license"],
+    "CC-BY-NC-4.0": ["licensed under cc by nc 4 0", "license cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"],
+    "CC-BY-NC-ND-4.0": ["licensed under cc by nc nd 4 0", "license cc by nc nd 4 0", "creative commons attribution noncommercial noderivatives 4 0 international license"],
 }
 _GNU = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("lesser ", "2 1"), "LGPL-3.0": ("lesser ", "3"), "AGPL-3.0": ("affero ", "3")}
 
@@ -103,6 +103,15 @@ def marked_words(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(cut, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
 
 
+def may_hold(text: Column, sentences: dict[str, list[str]]) -> Column:
+    """Whether a text has a word that some known sentence needs; without one it can hold none of them."""
+    needed = []
+    for words in sorted((w for wordings in sentences.values() for w in wordings), key=len):
+        if not any(n in words for n in needed):
+            needed.append(max(words.split(), key=len))
+    return F.lower(text).rlike("|".join(needed))
+
+
 def known_sentences(text: Column, sentences: dict[str, list[str]]) -> Column:
     """The identifiers of the known sentences in a text, in order; of two that start together the longer counts."""
     known = {words: identifier for identifier, wordings in sentences.items() for words in wordings}
@@ -121,7 +130,7 @@ def licence_matches(
     meet no rule. Repeated rows count as one document. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    found = docs.select("doc_id", known_sentences(F.col("text"), sentences).alias("found"))
+    found = docs.where(may_hold(F.col("text"), sentences)).select("doc_id", known_sentences(F.col("text"), sentences).alias("found"))
     # Rows of one document stay apart, so that no rule is met across them.
     row = F.concat(F.lit("|"), F.concat_ws("||", "found"), F.lit("|"))
     ordered = found.where(F.size("found") > 0).groupBy("doc_id").agg(

@@ -171,7 +171,7 @@ def test_short_notices_and_identifier_lines(spark):
         ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
         ("/* SPDX-License-Identifier: LGPL-2.1-or-later */", "LGPL-2.1"),
         ("Use it under the terms of the\n * GNU Affero General Public License version 3.", "AGPL-3.0"),
-        ("Data: CC0 1.0", "CC0-1.0"),
+        ("License: CC0 1.0", "CC0-1.0"),
         ("We went home, mit a friend, and the license of the car stayed.", None),
     ]
     got = licence_matches(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")).collect()
