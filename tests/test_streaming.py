@@ -49,6 +49,18 @@ def test_clean_sink_restart_neither_loses_nor_repeats(spark):
     assert [(r.InvoiceNo, r.reason) for r in q] == [("C9", "cancellation")]
 
 
+def test_streams_read_tables_landed_as_folders_of_files(spark):
+    land, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    table = spark.createDataFrame(lines(1, 9), RAW)
+    table.repartition(3).write.parquet(f"{land}/invoice_lines.parquet")
+    table.limit(0).write.parquet(f"{land}/other.parquet")
+    got = sj.invoice_stream_clean_sink(spark, land, out_dir=f"{out}/clean")
+    assert sorted(r.invoice_no for r in got.collect()) == [str(i) for i in range(1, 10)]
+    assert [r.orders for r in sj.invoice_stream_monthly_kpis(spark, land, out_dir=f"{out}/monthly").collect()] == [9]
+    table.limit(2).coalesce(1).write.parquet(f"{land}/invoice_lines-2.parquet")
+    assert sj.invoice_stream_clean_sink(spark, land, out_dir=f"{out}/clean").count() == 11
+
+
 def test_monthly_stream_counts_late_lines_in_their_month(spark):
     land, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
     arrivals(spark, land, 1, lines(1, 4, ts="2024-03-05 10:00:00", ingested=dt.datetime(2024, 3, 5, 11)))
