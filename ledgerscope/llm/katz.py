@@ -4,16 +4,16 @@
              = weight of v * P(w)                          otherwise
 
 Good-Turing discounts free mass for unseen pairs, and the weight of every context v
-makes its probabilities sum to exactly one. P(w) of a frequent word follows its count.
-All other words, unknown ones included, share what is left equally, so that a task can
-tell P(w) of any word without asking for its count.
+makes its probabilities sum to exactly one. P(w) follows the count of w, with one added
+to every count; all unknown words together count as one more word.
 
 Pairs are counted in a table partitioned by key. Pairs of two frequent words take four
 bytes there and on the way to it. A frequent context with a rare word is placed by the
-word, and a rare context by itself, along with its own count and weight, so no partition
-grows with a frequent word. The table grows with the corpus. What every task holds does
-not: the frequent words with their weights, and the pairs that each make up at least
-one in 2^14 tokens, which it scores where it reads the text.
+word, along with the word's own count, and a rare context by itself, so no partition
+grows with a frequent word. Partitions of rare contexts get the counts of the rare words
+seen there from the partitions of these words. The table grows with the corpus. What every
+task holds does not: the frequent words with their weights, and the pairs that each make
+up at least one in 2^14 tokens, which it scores where it reads the text.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,9 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.texts import WordHashes, lower_words, stored
 
 WORD_BITS, DISCOUNTED = 18, 5
-PAIR_BITS, FREQUENT_WORDS = 2 * WORD_BITS, (1 << WORD_BITS) - 2
+PAIR_BITS, FREQUENT_WORDS = 2 * WORD_BITS, (1 << WORD_BITS) - 3
 HOT_PAIRS = 1 << 14
-SUMS, FREQUENT, RARE_WORD, RARE_CONTEXT = range(4)
+SUMS, FREQUENT, RARE_WORD, RARE_CONTEXT, WORD_COUNTS = range(5)
 _TOKENS = 300_000  # tokens packed at a time
 _PART_BYTES = 16e6  # of text for each partition of the count table
 _SLICES = 64  # of the frequent contexts, when their sums are added up
@@ -42,6 +43,13 @@ BEGIN, END = (np.uint64(WordHashes()[mark]) for mark in (b"\nbegin", b"\nend"))
 _SPREAD = 0x9E3779B97F
 _GATHER = pow(_SPREAD, -1, 1 << PAIR_BITS)
 _RARE = np.uint32(1 << 31)  # marks the code of a rare word; other codes are places among the frequent words
+_LEAST_HASH = np.uint64(1 << 33)  # of a word, so that no hash looks like a place among the frequent words
+_OWN = np.uint64((1 << WORD_BITS) - 1)  # stands in place of the context in the key of a rare word's own count
+
+
+def _codes(words: np.ndarray) -> np.ndarray:
+    """Short codes, in the same order, of frequent words given by place and rare words given by hash."""
+    return np.where(words < _LEAST_HASH, words, (words >> np.uint64(33)) | np.uint64(_RARE)).astype(np.uint32)
 
 
 def _scrambled(pairs: np.ndarray, factor: int) -> np.ndarray:
@@ -59,7 +67,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.nd
         for start in range(0, len(batch), 200):
             for *row, text in zip(*(c.to_pylist() for c in batch.slice(start, 200).columns)):
                 rows.append(row)
-                parts.append(np.append(hashes.of(lower_words(text)), END))
+                parts.append(np.append(np.maximum(hashes.of(lower_words(text)), _LEAST_HASH), END))
                 held += len(parts[-1])
             if held >= _TOKENS:
                 yield rows, np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
@@ -108,7 +116,6 @@ class Model:
     words: np.ndarray  # frequent words in ascending order, with both marks
     counts: np.ndarray
     single: np.ndarray | None = None  # log P(w) of each frequent word
-    rare: float = 0.0  # log P(w) of any other word
     ratios: np.ndarray | None = None  # discount by count
     mass: np.ndarray | None = None  # what the discounted counts of each frequent context are divided by
     weight: np.ndarray | None = None  # log back-off weight of each frequent context
@@ -116,39 +123,33 @@ class Model:
     hot_gains: np.ndarray | None = None
 
     def __post_init__(self):
-        usual = self.words != BEGIN
-        types = self.types - int((self.counts > 0).sum())
-        self.single = np.where(usual, self.base(self.counts), -np.inf)
-        left = self.tokens - int(self.counts.sum()) + types + 1
-        self.rare = float(np.log10(left / (types + 1)) - np.log10(self.tokens + self.types + 1.0))
+        self.single = np.where(self.words != BEGIN, self.base(self.counts), -np.inf)
 
     def base(self, counts: np.ndarray) -> np.ndarray:
+        """log P(w) of words by count."""
         return np.log10(counts + 1.0) - np.log10(self.tokens + self.types + 1.0)
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         return counts * np.where(counts <= DISCOUNTED, self.ratios[np.minimum(counts, DISCOUNTED)], 1.0)
 
-    def single_of(self, codes: np.ndarray) -> np.ndarray:
-        return np.where(codes < _RARE, self.single[np.where(codes < _RARE, codes, 0)], self.rare)
-
     def pairs(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple]]:
-        """Codes of tokens and contexts, frequent pairs, and (kind, tokens, keys, codes) of all pairs by kind.
+        """Codes of tokens and contexts, frequent pairs, and (kind, tokens, keys, words) of all pairs by kind.
 
         The leading bits of a key name its partition.
         """
         at, usual = _found(self.words, tokens)
-        codes = np.where(usual, at, (tokens & np.uint64(_RARE - 1)).astype(np.int64) | int(_RARE)).astype(np.uint32)
+        words = np.where(usual, at.astype(np.uint64), tokens)
+        codes = _codes(words)
         begin = np.searchsorted(self.words, BEGIN)
         first = np.concatenate([[True], tokens[:-1] == END])
         contexts = np.where(first, np.uint32(begin), np.concatenate([codes[:1], codes[:-1]]))
         known = contexts < _RARE
         both, word, context = (np.flatnonzero(x) for x in (known & usual, known & ~usual, ~known))
         pairs = _scrambled((contexts[both].astype(np.uint64) << np.uint64(WORD_BITS)) | codes[both], _SPREAD)
-        low = np.uint64((1 << WORD_BITS) - 1)
         return codes, contexts, pairs, [
             (FREQUENT, both, pairs << np.uint64(64 - PAIR_BITS), None),
-            (RARE_WORD, word, (tokens[word] & ~low) | contexts[word], None),
-            (RARE_CONTEXT, context, tokens[context - 1], codes[context]),
+            (RARE_WORD, word, (tokens[word] & ~_OWN) | contexts[word], None),
+            (RARE_CONTEXT, context, tokens[context - 1], words[context]),
         ]
 
     def back_off(self, count: np.ndarray, kept: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,18 +163,20 @@ class Model:
     def frequent_pairs(self, part: int, keys: np.ndarray) -> np.ndarray:
         return keys.astype(np.uint64) | np.uint64((part >> (self.part_bits - PAIR_BITS + 32)) << 32)
 
-    def contexts_and_singles(self, kind: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray | float]:
-        """Contexts of pairs whose context is frequent, and log P(w) of their words."""
-        mask = (1 << WORD_BITS) - 1
+    def contexts_and_singles(self, kind: int, keys: np.ndarray, held: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Contexts of pairs whose context is frequent, and log P(w) of their words.
+
+        ``held`` and ``counts`` are all keys and counts of the partition.
+        """
         if kind == RARE_WORD:
-            return (keys & np.uint64(mask)).astype(np.int64), self.rare
+            return (keys & _OWN).astype(np.int64), self.base(counts[np.searchsorted(held, keys | _OWN)])
         pairs = _scrambled(keys, _GATHER).astype(np.int64)
-        return pairs >> WORD_BITS, self.single[pairs & mask]
+        return pairs >> WORD_BITS, self.single[pairs & int(_OWN)]
 
-    def gains(self, kind: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """What seen pairs of frequent contexts add to the back-off score."""
-        contexts, single = self.contexts_and_singles(kind, keys)
-        return np.log10(self.discounted(counts) / self.mass[contexts]) - self.weight[contexts] - single
+    def gains(self, kind: int, at: np.ndarray, held: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What the seen pairs at some places of a partition add to the back-off score."""
+        contexts, single = self.contexts_and_singles(kind, held[at], held, counts)
+        return np.log10(self.discounted(counts[at]) / self.mass[contexts]) - self.weight[contexts] - single
 
 
 def _packed(kind: int, keys: np.ndarray) -> np.ndarray:
@@ -207,13 +210,16 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def _bytes(codes: np.ndarray | None) -> bytes:
-    return b"" if codes is None else codes.astype("<u4").tobytes()
+    return b"" if codes is None else codes.tobytes()
 
 
 def _count(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, _ in text_chunks(batches):
-            for kind, _, keys, codes in model.pairs(tokens)[3]:
+            short, _, _, kinds = model.pairs(tokens)
+            for kind, _, keys, codes in kinds:
+                if kind == RARE_WORD:
+                    keys = np.concatenate([keys, tokens[short >= _RARE] | _OWN])
                 keys, codes, counts = _counted(keys, codes, None)
                 cuts = np.searchsorted(keys >> np.uint64(64 - model.part_bits), np.arange((1 << model.part_bits) + 1, dtype=np.uint64))
                 yield _batch([
@@ -230,7 +236,7 @@ def _joined(table: pa.Table, column: str, of_type: str) -> np.ndarray:
 
 def _merge(key: tuple, table: pa.Table) -> pa.Table:
     kind, part = (k.as_py() for k in key)
-    codes = _joined(table, "codes", "<u4") if kind == RARE_CONTEXT else None
+    codes = _joined(table, "codes", "<u8") if kind == RARE_CONTEXT else None
     keys, codes, counts = _counted(_joined(table, "keys", "<u4" if kind == FREQUENT else "<u8"), codes, _joined(table, "counts", "<u4"))
     return pa.Table.from_batches([_batch([(kind, part, keys.tobytes(), _bytes(codes), counts.tobytes())], _COUNTS)])
 
@@ -241,8 +247,16 @@ _TIMES = ", ".join(f"n{r} bigint" for r in range(1, DISCOUNTED + 2))
 def _times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many pairs of a partition occur once, twice and so on."""
     for batch in batches:
-        counts = (np.frombuffer(c, "<i8") for c in batch.column("counts").to_pylist())
-        yield _batch([tuple(np.bincount(np.minimum(c, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1].tolist()) for c in counts], _TIMES)
+        for kind, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("kind", "keys", "counts"))):
+            counts = np.frombuffer(counts, "<i8")
+            if kind == RARE_WORD:
+                counts = counts[_pairs_only(np.frombuffer(keys, "<u8"))]
+            yield _batch([tuple(np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1].tolist())], _TIMES)
+
+
+def _pairs_only(keys: np.ndarray) -> np.ndarray:
+    """Which keys of rare words are pairs, not the words' own counts."""
+    return (keys & _OWN) != _OWN
 
 
 def _frequent_rows(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -257,10 +271,10 @@ def _context_rows(model: Model):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind, keys, counts in _frequent_rows(model, batches):
-            contexts, single = model.contexts_and_singles(kind, keys)
+            pairs = _pairs_only(keys) if kind == RARE_WORD else slice(None)
+            contexts, single = model.contexts_and_singles(kind, keys[pairs], keys, counts)
             seen, at = np.unique(contexts, return_inverse=True)
-            single = np.broadcast_to(10.0**single, len(at))
-            sums = np.stack([np.bincount(at, w, len(seen)) for w in (counts, model.discounted(counts), single)], axis=1)
+            sums = np.stack([np.bincount(at, w, len(seen)) for w in (counts[pairs], model.discounted(counts[pairs]), 10.0**single)], axis=1)
             cuts = np.searchsorted(seen, np.arange(_SLICES + 1) * ((1 << WORD_BITS) // _SLICES))
             yield _batch([
                 (i, seen[a:b].astype("<i4").tobytes(), sums[a:b].astype("<f8").tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a
@@ -280,12 +294,43 @@ def _context_sums(key: tuple, table: pa.Table) -> pa.Table:
 def _hot_pairs(model: Model, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind, keys, counts in _frequent_rows(model, batches):
-            hot = counts >= least
-            yield _batch(list(zip(keys[hot].tolist(), model.gains(kind, keys[hot], counts[hot]).view(np.int64).tolist())), "pair bigint, gain bigint")
+            hot = np.flatnonzero(counts >= least)
+            yield _batch(list(zip(keys[hot].tolist(), model.gains(kind, hot, keys, counts).view(np.int64).tolist())), "pair bigint, gain bigint")
 
     return run
 
 
+_ASKED_WORDS = "part int, asking int, words binary, counts binary"
+
+
+def _asked_words(part_bits: int):
+    """The own counts of rare words, and the rare words seen after rare contexts, both sent to the words' partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, part, keys, codes, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if kind == RARE_WORD:
+                    keys = np.frombuffer(keys, "<u8")
+                    own = ~_pairs_only(keys)
+                    yield _batch([(part, None, keys[own].tobytes(), np.frombuffer(counts, "<i8")[own].tobytes())], _ASKED_WORDS)
+                elif kind == RARE_CONTEXT:
+                    after = np.frombuffer(codes, "<u8")
+                    after = np.unique(after[after >= _LEAST_HASH] | _OWN)
+                    cuts = np.searchsorted(after >> np.uint64(64 - part_bits), np.arange((1 << part_bits) + 1, dtype=np.uint64)).tolist()
+                    yield _batch([(p, part, after[a:b].tobytes(), b"") for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a], _ASKED_WORDS)
+
+    return run
+
+
+def _word_answers(table: pa.Table) -> pa.Table:
+    """Rows of the count table that tell each asking partition the counts of its words."""
+    rows = list(zip(*(table.column(c).to_pylist() for c in ("asking", "words", "counts"))))
+    words, counts = next((np.frombuffer(w, "<u8"), np.frombuffer(n, "<i8")) for asking, w, n in rows if asking is None)
+    return pa.Table.from_batches([_batch([
+        (WORD_COUNTS, asking, w, b"", counts[np.searchsorted(words, np.frombuffer(w, "<u8"))].tobytes()) for asking, w, _ in rows if asking is not None
+    ], _COUNTS)])
+
+
 def frequent_words(texts: DataFrame, most: int, part_bits: int) -> Model:
     """Totals of all words, and the most frequent ones: at most ``most``, all down to some count."""
     words = stored(texts.select("text").mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
@@ -322,7 +367,8 @@ def train(texts: DataFrame, part_bits: int, most: int = FREQUENT_WORDS) -> tuple
     least = max(1, ceil(model.tokens / HOT_PAIRS))
     hot = table.where(F.col("kind") == FREQUENT).mapInArrow(_hot_pairs(model, least), "pair bigint, gain bigint").toPandas().sort_values("pair")
     model.hot_pairs, model.hot_gains = hot.pair.to_numpy(np.int64).astype(np.uint64), hot.gain.to_numpy(np.int64).view(np.float64)
-    return model, table
+    asked = table.where(F.col("kind").isin(RARE_WORD, RARE_CONTEXT)).mapInArrow(_asked_words(part_bits), _ASKED_WORDS)
+    return model, table.unionByName(asked.groupBy("part").applyInArrow(_word_answers, _COUNTS))
 
 
 _REQUESTS = "part int, kind int, first bigint, ids array<bigint>, sizes binary, keys binary, codes binary"
@@ -343,7 +389,7 @@ def _requests(model: Model):
             both = kinds[0][1]
             sums = np.stack([
                 np.bincount(who, minlength=n), np.bincount(who[usual], counts > 0, n), np.bincount(who[usual], model.base(counts), n),
-                np.bincount(who, model.single_of(codes), n) + np.bincount(who[known], model.weight[contexts[known]], n)
+                np.bincount(who[usual], model.base(counts), n) + np.bincount(who[known], model.weight[contexts[known]], n)
                 + np.bincount(who[both[hot]], model.hot_gains[at[hot]], n),
             ], axis=1)
             out = [(number % parts, SUMS, first, [i for _, i in rows], b"", sums.astype("<f8").tobytes(), b"")]
@@ -357,18 +403,26 @@ def _requests(model: Model):
                 for p, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
                     if b > a:
                         sizes = np.bincount(own[a:b], minlength=n).astype("<u4").tobytes()
-                        out.append((p, kind, first, [], sizes, keys[a:b].tobytes(), _bytes(None if after is None else after[order[a:b]])))
+                        out.append((p, kind, first, [], sizes, keys[a:b].tobytes(), _bytes(None if after is None else _codes(after[order[a:b]]))))
             yield _batch(out, _REQUESTS)
 
     return run
 
 
-def _rare_contexts(model: Model, contexts: np.ndarray, codes: np.ndarray, counts: np.ndarray):
-    """A function from contexts and codes to (known, base score, score to add) of each."""
+def _rare_contexts(model: Model, contexts: np.ndarray, after: np.ndarray, counts: np.ndarray, rare: np.ndarray, rare_counts: np.ndarray):
+    """A function from contexts and codes to (known, base score, score to add) of each.
+
+    ``rare`` and ``rare_counts`` are the rare words seen after the contexts and their own counts.
+    """
+    usual = after < _LEAST_HASH
+    log_single = np.zeros(len(after))
+    log_single[usual] = model.single[after[usual].astype(np.int64)]
+    log_single[~usual] = model.base(rare_counts[np.searchsorted(rare, after[~usual] | _OWN)])
+    codes = _codes(after)
     firsts = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])) if len(contexts) else np.zeros(0, np.int64)
     words, place = contexts[firsts], np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(contexts))))
     total, kept, single = (
-        np.bincount(place, w, len(firsts)) for w in (counts, model.discounted(counts), 10.0 ** model.single_of(codes))
+        np.bincount(place, w, len(firsts)) for w in (counts, model.discounted(counts), 10.0**log_single)
     )
     mass, weight = model.back_off(total, kept, single)
     pairs = (place.astype(np.uint64) << np.uint64(32)) | codes
@@ -379,10 +433,11 @@ def _rare_contexts(model: Model, contexts: np.ndarray, codes: np.ndarray, counts
         seen &= known
         score = np.zeros(len(asked))
         score[known] = weight[at[known]]
-        score[seen] = np.log10(model.discounted(counts[found[seen]]) / mass[at[seen]]) - model.single_of(after[seen])
+        score[seen] = np.log10(model.discounted(counts[found[seen]]) / mass[at[seen]]) - log_single[found[seen]]
         own = np.zeros(len(asked))
         own[known] = total[at[known]]
-        return known, model.base(own), score
+        base = model.base(own)
+        return known, base, base + score
 
     return answer
 
@@ -393,17 +448,21 @@ _ANSWERS = "first bigint, kind int, ids array<bigint>, steps binary, sums binary
 def _answer(model: Model):
     """Per message to a partition, packed: which of its rows get something, and what is added to each.
 
-    Rare contexts add known tokens, base score and score; other pairs add to the score only.
+    Rare contexts add known tokens, base score and score, for themselves and for the pair;
+    other pairs add to the score only.
     """
 
     def run(key: tuple, asked: pa.Table, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
-        held = {k: [np.zeros(0, t) for t in ("<u8", "<u4", "<i8")] for k in (FREQUENT, RARE_WORD, RARE_CONTEXT)}
+        held = {k: [np.zeros(0, t) for t in ("<u8", "<u8", "<i8")] for k in (FREQUENT, RARE_WORD, RARE_CONTEXT)}
+        told = table.filter(pc.equal(table.column("kind"), WORD_COUNTS))
+        words, _, numbers = _counted(_joined(told, "keys", "<u8"), None, _joined(told, "counts", "<i8"))
+        table = table.filter(pc.not_equal(table.column("kind"), WORD_COUNTS))
         for i, kind in enumerate(table.column("kind").to_pylist()):
             keys, codes, counts = (table.column(c)[i].as_buffer() for c in ("keys", "codes", "counts"))
             keys = model.frequent_pairs(part, np.frombuffer(keys, "<u4")) if kind == FREQUENT else np.frombuffer(keys, "<u8")
-            held[kind] = [keys, np.frombuffer(codes, "<u4"), np.frombuffer(counts, "<i8")]
-        rare, answers = _rare_contexts(model, *held[RARE_CONTEXT]), []
+            held[kind] = [keys, np.frombuffer(codes, "<u8"), np.frombuffer(counts, "<i8")]
+        rare, answers = _rare_contexts(model, *held[RARE_CONTEXT], words, numbers), []
         for i, (kind, first) in enumerate(zip(asked.column("kind").to_pylist(), asked.column("first").to_pylist())):
             sizes, keys, codes = (asked.column(c)[i].as_buffer() for c in ("sizes", "keys", "codes"))
             if kind == SUMS:
@@ -416,7 +475,7 @@ def _answer(model: Model):
             else:
                 keys = model.frequent_pairs(part, np.frombuffer(keys, "<u4")) if kind == FREQUENT else np.frombuffer(keys, "<u8")
                 at, seen = _found(held[kind][0], keys)
-                who, values = who[seen], [model.gains(kind, keys[seen], held[kind][2][at[seen]])]
+                who, values = who[seen], [model.gains(kind, at[seen], held[kind][0], held[kind][2])]
             own, at = np.unique(who, return_inverse=True)
             if len(own):
                 sums = np.stack([np.bincount(at, v, len(own)) for v in values])
@@ -449,7 +508,7 @@ def katz_scores(docs: DataFrame, folds: int = 7, held_out: int = 2, frequent: in
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (single
     words with one added to each count) and score. A row is held out if crc32 of its
     doc_id as text leaves ``held_out`` when divided by ``folds``; rows without
-    doc_id are not. At most ``frequent`` words have a P(w) of their own. A null text
+    doc_id are not. Every task holds at most ``frequent`` words. A null text
     has only its end token. Repeated rows count and are scored each; other columns
     are ignored.
     """

@@ -1,6 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
-from math import floor, log2, log10
+from math import log10
 
 import numpy as np
 import pytest
@@ -24,7 +24,7 @@ def rows():
     return [(i, " ".join(phrases[(i * k + k * k) % 40] for k in range(1, 9)) + f" only{i} here{i % 90}") for i in range(300)]
 
 
-def plain_model(texts, most):
+def plain_model(texts):
     """P(w | v) as a function of two words, with one dictionary per context."""
     words = Counter(t for text in texts for t in tokens(text))
     pairs = defaultdict(Counter)
@@ -33,18 +33,10 @@ def plain_model(texts, most):
         for v, w in zip(["begin", *own], own):
             pairs[v][w] += 1
     total, types = sum(words.values()), len(words)
-    levels = Counter(floor(log2(n) * 16) for n in words.values())
-    taken, lowest = 0, 10**9
-    for level in sorted(levels, reverse=True):
-        taken += levels[level]
-        if taken > most:
-            break
-        lowest = level
-    usual = {w for w, n in words.items() if w is None or floor(log2(n) * 16) >= lowest}
-    left = 1 - sum(words[w] + 1 for w in usual) / (total + types + 1)
+    total, types = sum(words.values()), len(words)
 
     def single(w):
-        return (words[w] + 1) / (total + types + 1) if w in usual else left / (types - len(usual) + 1)
+        return (words[w] + 1) / (total + types + 1)
 
     times = Counter(n for after in pairs.values() for n in after.values())
     ratios = discounts([times[r] for r in range(1, DISCOUNTED + 2)])
@@ -64,7 +56,7 @@ def plain_model(texts, most):
 
 @pytest.mark.parametrize("most", [100_000, 60])
 def test_scores_equal_a_plain_model(spark, rows, most):
-    words, total, types, pairs, chance = plain_model([text for i, text in rows if not held(i)], most)
+    words, total, types, pairs, chance = plain_model([text for i, text in rows if not held(i)])
     for v in [*list(pairs)[:20], b"unknown"]:
         # All known words and one unknown word.
         assert abs(sum(chance(v, w) for w in [*words, b"unknown"]) - 1) < 1e-9
