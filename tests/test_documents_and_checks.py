@@ -99,6 +99,11 @@ def test_kmeans_segments_cover_each_customer_once(spark, root_small):
     assert [r.m for r in means] == sorted(r.m for r in means)
 
 
+def test_clustering_starts_from_stored_purchases(spark, root_small):
+    files = rs.rfm_kmeans_segments(spark, root_small).inputFiles()
+    assert files and all("/purchases/" in f for f in files)
+
+
 def test_pressure_matches_what_if_levels_and_guidance_is_per_level(spark, root_tiny):
     p = {(r.profile_id, r.scenario_id): r for r in mw.scenario_pressure(spark, root_tiny).collect()}
     w = {(r.profile_id, r.scenario_id): r.pressure_level for r in mw.margin_what_if(spark, root_tiny).collect()}
