@@ -1,18 +1,17 @@
 """Set returned units against the sales they reverse: the latest sale first.
 
-Per customer and product, sales and returns work like a stack. Its height after each
-event follows from running sums alone: a return cannot take it below zero, so the
-height is the running sum less its lowest point so far. A sale lies between two heights,
-and what is left of it is what lies below the lowest height that follows. So the
-matching needs window sums, no loop over lines.
-
-Windows run per day first. What earlier and later days do to the stack comes from one
-row per day, so a customer and product with very many lines still fill many tasks.
+Per customer and product, sales and returns work like a stack. A sale loses units where
+the running sum of what follows it falls below zero: as many as the sum falls, at most
+its own. So the matching needs window sums, no loop over lines.
+
+Windows run per day first. What later days do to the stack comes from one row per day, so
+a customer and product with very many lines still fill many tasks. Lines of products that
+a customer never returned need no windows at all, see :func:`up_to_last_return`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import money_round
@@ -24,10 +23,6 @@ _LARGEST = 1e24
 _GROUP = ("customer_id", "stock_code")
 
 
-def _in_place() -> WindowSpec:
-    return Window.partitionBy(*_GROUP, "day").orderBy("place")
-
-
 def stock_movements(lines: DataFrame) -> DataFrame:
     """Valid sales and usable returns of typed lines, with signed ``units``.
 
@@ -49,68 +44,87 @@ def stock_movements(lines: DataFrame) -> DataFrame:
     )
 
 
+def _same_group(left: DataFrame, right: DataFrame, *more: str) -> Column:
+    """Join condition on customer and product, where a missing product code equals another."""
+    same = left["stock_code"].eqNullSafe(right["stock_code"])
+    for name in ("customer_id", *more):
+        same &= left[name] == right[name]
+    return same
+
+
+def up_to_last_return(movements: DataFrame) -> DataFrame:
+    """Movements up to the last return of their customer and product: no return takes units of any other sale."""
+    last = movements.where("is_return").groupBy(*_GROUP).agg(F.max("invoice_ts").alias("last_return"))
+    # Returned products are looked up by hash, so that the sales need no sort.
+    return movements.join(last.hint("shuffle_hash"), _same_group(movements, last) & (movements["invoice_ts"] <= last["last_return"]), "left_semi")
+
+
 def _day_stacks(movements: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Movements with their day's running ``sum`` and its lowest point, and a row per day with the stack around it."""
+    """Movements with the sum ``after`` them on their day and its ``peak`` at later ones, and a row per day with the same of later days."""
     # Sales come before returns of the same time, and the dearest of them ends on top.
-    order = Window.partitionBy(*_GROUP, "day").orderBy("invoice_ts", "is_return", "unit_price")
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    # Equal rows may change places from one sort to the next, so they are numbered once.
-    running = movements.withColumns({"place": F.row_number().over(order), "sum": F.sum("units").over(order.rowsBetween(*so_far))})
-    running = running.withColumn("low", F.min("sum").over(_in_place().rowsBetween(*so_far)))
-    days = running.groupBy(*_GROUP, "day").agg(F.sum("units").alias("total"), F.min("sum").alias("day_low"))
-    earlier = Window.partitionBy(*_GROUP).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*_GROUP).orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    latest_first = Window.partitionBy(*_GROUP, "day").orderBy(F.desc("invoice_ts"), F.desc("is_return"), F.desc("unit_price"))
+    later = (Window.unboundedPreceding, -1)
     zero = F.lit(0).cast(UNITS)
+    lines = movements.withColumn("after", F.coalesce(F.sum("units").over(latest_first.rowsBetween(*later)), zero))
+    lines = lines.withColumn("peak", F.max("after").over(latest_first.rowsBetween(*later)))
+    later_days = Window.partitionBy(*_GROUP).orderBy(F.desc("day")).rowsBetween(*later)
     days = (
-        days.withColumn("before", F.coalesce(F.sum("total").over(earlier), zero))
-        .withColumn("floor", F.least(F.min(F.col("before") + F.col("day_low")).over(earlier), zero))
-        .withColumn("least_height", F.greatest(F.col("before") - F.col("floor") + F.col("day_low"), zero))
-        .withColumn("later_height", F.min("least_height").over(later))
+        lines.groupBy(*_GROUP, "day")
+        .agg(F.sum("units").alias("total"), F.max("after").alias("day_peak"))
+        .withColumn("after_day", F.coalesce(F.sum("total").over(later_days), zero))
+        .withColumn("later_peak", F.max(F.col("after_day") + F.col("day_peak")).over(later_days))
     )
-    return running, days
+    return lines, days
 
 
 def returned_sales(movements: DataFrame) -> DataFrame:
     """Every sale with ``taken``, the units of it that were returned later."""
-    running, days = _day_stacks(movements)
-    heights = running.join(days.select(*_GROUP, "day", "before", "floor", "later_height"), [*_GROUP, "day"]).withColumn(
-        "height", F.col("before") + F.col("sum") - F.least("floor", F.col("before") + F.col("low"))
-    )
-    lowest = F.least(F.min("height").over(_in_place().rowsBetween(1, Window.unboundedFollowing)), F.col("later_height"))  # null where nothing follows
-    left = F.greatest(F.coalesce(lowest, F.col("height")) - (F.col("height") - F.col("units")), F.lit(0).cast(UNITS))
-    return heights.withColumn("taken", (F.col("units") - F.least(left, F.col("units"))).cast(UNITS)).where(~F.col("is_return"))
+    lines, days = _day_stacks(movements)
+    days = days.select(*_GROUP, "day", (F.col("later_peak") - F.col("after_day")).cast(UNITS).alias("later_days_peak"))
+    sales = lines.where(~F.col("is_return"))
+    # The sum from a sale to a later line is what follows the sale less what follows that line.
+    fall = (F.greatest("peak", "later_days_peak") - F.col("after")).cast(UNITS)  # null where nothing follows
+    taken = F.least(F.greatest(fall, F.lit(0).cast(UNITS)), F.col("units"))
+    return sales.join(days, _same_group(sales, days, "day")).select(*(sales[c] for c in movements.columns), taken.alias("taken"))
 
 
 def unmatched_returns(movements: DataFrame) -> DataFrame:
     """Units returned beyond all sales made before, per customer and product that has any."""
     _, days = _day_stacks(movements)
-    deepest = F.min(F.col("before") + F.col("day_low"))
-    return days.groupBy(*_GROUP).agg((-deepest).cast("double").alias("unmatched_units")).where("unmatched_units > 0")
+    beyond = F.max(F.col("after_day") + F.col("day_peak")) - F.sum("total")
+    return days.groupBy(*_GROUP).agg(beyond.cast("double").alias("unmatched_units")).where("unmatched_units > 0")
 
 
-def monthly_net_revenue(sales: DataFrame) -> DataFrame:
-    """Per month of sale: revenue, the units returned of it at any time, and what is left."""
-    # An untouched or wholly returned sale keeps its landed quantity, so that both cancel out exactly.
+def monthly_net_revenue(returned: DataFrame, sales: DataFrame | None = None) -> DataFrame:
+    """Per month of sale: revenue, the units returned of it at any time, and what is left.
+
+    ``returned`` comes from :func:`returned_sales`. Where it lacks sales that nothing was
+    taken from, ``sales`` holds all of them.
+    """
+    month = F.trunc("day", "month").alias("month")
+    sold = (returned if sales is None else sales).select(month, line_revenue().alias("sold")).groupBy("month").agg(revenue_sum("sold").alias("sold"))
+    # A wholly returned sale keeps its landed quantity, so that both cancel out exactly.
     whole = F.col("taken") == F.col("units")
-    parts = sales.withColumns({
-        "month": F.date_format("invoice_ts", "yyyy-MM"),
-        "returned_exact": F.when(whole, F.col("quantity_exact")).otherwise(F.col("taken").try_cast("decimal(38,16)")),
-        "returned": F.when(whole, F.col("quantity")).otherwise(F.col("taken").cast("double")),
-    })
-    months = (
-        parts.withColumns({"sold": line_revenue(), "back": line_revenue("returned")})
+    back = (
+        returned.where("taken > 0")
+        .withColumns({
+            "returned_exact": F.when(whole, F.col("quantity_exact")).otherwise(F.col("taken").try_cast("decimal(38,16)")),
+            "returned": F.when(whole, F.col("quantity")).otherwise(F.col("taken").cast("double")),
+        })
+        .select(month, "taken", line_revenue("returned").alias("back"))
         .groupBy("month")
-        .agg(revenue_sum("sold").alias("sold"), revenue_sum("back").alias("back"), F.sum("taken").cast("double").alias("returned_units"))
+        .agg(revenue_sum("back").alias("back"), F.sum("taken").cast("double").alias("units"))
     )
 
     def cents(exact, large):
         return F.when(large == 0, money_round(exact)).otherwise(exact.cast("double") + large)
 
-    sold, back = F.col("sold"), F.col("back")
-    return months.select(
-        "month",
-        cents(sold["exact"], sold["large"]).alias("gross_revenue"),
-        "returned_units",
-        cents(back["exact"], back["large"]).alias("returned_revenue"),
-        F.greatest(cents(sold["exact"] - back["exact"], sold["large"] - back["large"]), F.lit(0.0)).alias("net_revenue"),
+    none, sold_sum = F.lit(0.0), F.col("sold")
+    exact, large = F.coalesce(F.col("back")["exact"], F.lit(0).cast("decimal(38,13)")), F.coalesce(F.col("back")["large"], none)
+    return sold.join(back, "month", "left").select(
+        F.date_format("month", "yyyy-MM").alias("month"),
+        cents(sold_sum["exact"], sold_sum["large"]).alias("gross_revenue"),
+        F.coalesce("units", none).alias("returned_units"),
+        cents(exact, large).alias("returned_revenue"),
+        F.greatest(cents(sold_sum["exact"] - exact, sold_sum["large"] - large), none).alias("net_revenue"),
     )

@@ -60,6 +60,22 @@ def test_returns_take_the_latest_sales_first(spark):
     assert computed(rn.stock_movements(typed)) == by_stack(typed.collect())
 
 
+def test_only_lines_up_to_the_last_return_are_matched(spark):
+    def line(number, code, units, day, price="2"):
+        return (number, code, units, f"2024-{day} 10:00:00", price, "1", "UK")
+
+    never_returned = [line("1", "A", "3", "01-05"), line("2", "A", "4", "02-05")]
+    after_the_return = [line("3", "B", "9", "03-01"), line("4", None, "1", "04-09")]
+    matched = [line("5", "B", "5", "01-09"), line("6", "B", "2", "02-01", "3"), line("C7", "B", "-4", "02-01"), line("8", None, "1", "01-31"), line("C9", None, "-3", "02-02")]
+    typed = rt.parse_once(rt.typed_lines(spark.createDataFrame(never_returned + after_the_return + matched, RAW)))
+    movements = rn.stock_movements(typed)
+    part = rn.up_to_last_return(movements)
+    assert sorted(r.quantity for r in part.collect()) == sorted(float(r[2]) for r in matched)
+    months = rn.monthly_net_revenue(rn.returned_sales(part), movements.where("not is_return")).collect()
+    unmatched = {(r.customer_id, r.stock_code): r.unmatched_units for r in rn.unmatched_returns(part).collect()}
+    assert ({r.month: tuple(r)[1:] for r in months}, unmatched) == computed(movements) == by_stack(typed.collect())
+
+
 @pytest.mark.parametrize("folder", ["root_small", "root_odd"])
 def test_returns_of_the_landed_lines(spark, request, folder):
     root = request.getfixturevalue(folder)
